@@ -16,10 +16,9 @@ rebuilds it, so everything runs in the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from opinio.functions.text import WORD_CHAR, array_literal, col_, split_digits
+from opinio.functions.text import WORD_CHAR
 
 # English number words: 0-19, then the tens (index = tens digit).
 ONES = ["zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine",
@@ -39,87 +38,108 @@ ORDINAL_PATTERN = _B + r"[0-9]+(?i:st|nd|rd|th)" + _E
 CARDINAL_PATTERN = _B + r"[0-9]+(?:[.,][0-9]+)?" + _E
 
 
-def _words(table, idx: Column) -> Column:
-    return F.element_at(array_literal(table), idx + 1)
+def sql_string(s: str) -> str:
+    """A Spark SQL string literal."""
+    return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _under_thousand(g: Column) -> Column:
+def _sql_array(values) -> str:
+    return "array(" + ", ".join(sql_string(v) for v in values) + ")"
+
+
+ONES_SQL = _sql_array(ONES)
+TENS_SQL = _sql_array(TENS)
+
+# The spelling is emitted as SQL text: the expression has a few thousand
+# nodes, and one parse in the JVM is far cheaper than building it node by
+# node from Python.
+
+
+_names = iter(range(10**9))
+
+
+def _let(value: str, body) -> str:
+    """Evaluate ``value`` once and use it in ``body(var)`` (a one-element transform)."""
+    var = f"v{next(_names)}"
+    return f"element_at(transform(array({value}), {var} -> {body(var)}), 1)"
+
+
+def _under_thousand_sql(g: str) -> str:
     """Words for an integer 1..999 (empty for 0): 240 -> 'two hundred and forty'."""
-    h = F.floor(g / 100).cast("int")
-    r = (g % 100).cast("int")
-    tens = F.concat(_words(TENS, F.floor(r / 10).cast("int")),
-                    F.when(r % 10 > 0, F.concat(F.lit("-"), _words(ONES, r % 10))).otherwise(F.lit("")))
-    rest = F.when(r < 20, _words(ONES, r)).otherwise(tens)
-    return F.concat(
-        F.when(h > 0, F.concat(_words(ONES, h), F.lit(" hundred"))).otherwise(F.lit("")),
-        F.when((h > 0) & (r > 0), F.lit(" and ")).otherwise(F.lit("")),
-        F.when(r > 0, rest).otherwise(F.lit("")))
-
-
-def cardinal_words(digits: Column) -> Column:
+    def body(v):
+        h, r = f"{v}.h", f"{v}.r"
+        tens = (f"concat(element_at({TENS_SQL}, cast({r} div 10 as int) + 1), "
+                f"case when {r} % 10 > 0 then concat('-', element_at({ONES_SQL}, {r} % 10 + 1)) else '' end)")
+        rest = f"case when {r} < 20 then element_at({ONES_SQL}, {r} + 1) else {tens} end"
+        return (f"concat(case when {h} > 0 then concat(element_at({ONES_SQL}, {h} + 1), ' hundred') else '' end, "
+                f"case when {h} > 0 and {r} > 0 then ' and ' else '' end, "
+                f"case when {r} > 0 then {rest} else '' end)")
+    return _let(f"named_struct('h', cast(({g}) div 100 as int), 'r', cast(({g}) % 100 as int))", body)
+
+
+def cardinal_sql(digits: str) -> str:
     """Words for a string of at most 18 ASCII digits (leading zeros ignored)."""
-    padded = F.lpad(digits, MAX_DIGITS, "0")
-    groups = [F.substring(padded, 3 * k + 1, 3).cast("int") for k in range(6)]
-    scaled = [F.when(g > 0, F.concat(_under_thousand(g), F.lit(" " + scale)))
-              for g, scale in zip(groups[:5], SCALES)]
-    head = F.concat_ws(", ", *scaled)
-    units = groups[5]
-    sep = F.when(units < 100, F.lit(" and ")).otherwise(F.lit(", "))
-    return (F.when(head == "", F.when(units > 0, _under_thousand(units)).otherwise(F.lit("zero")))
-            .when(units == 0, head)
-            .otherwise(F.concat(head, sep, _under_thousand(units))))
-
-
-def ordinal_of(words: Column) -> Column:
+    def with_padded(p):
+        groups = [f"cast(substring({p}, {3 * k + 1}, 3) as int)" for k in range(6)]
+        scaled = [f"case when {g} > 0 then concat({_under_thousand_sql(g)}, ' {scale}') end"
+                  for g, scale in zip(groups[:5], SCALES)]
+        head = "concat_ws(', ', " + ", ".join(scaled) + ")"
+
+        def with_parts(v):
+            units = _under_thousand_sql(f"{v}.u")
+            return (f"case when {v}.head = '' then (case when {v}.u > 0 then {units} else 'zero' end) "
+                    f"when {v}.u = 0 then {v}.head "
+                    f"else concat({v}.head, case when {v}.u < 100 then ' and ' else ', ' end, {units}) end")
+        return _let(f"named_struct('head', {head}, 'u', {groups[5]})", with_parts)
+    return _let(f"lpad({digits}, {MAX_DIGITS}, '0')", with_padded)
+
+
+def ordinal_sql(words: str) -> str:
     """Make the last word of a spelled number ordinal ('twenty-one' -> 'twenty-first')."""
-    out = F.concat(words, F.lit("th"))
-    out = F.when(words.endswith("y"), F.concat(F.regexp_replace(words, "y$", "ie"), F.lit("th"))).otherwise(out)
+    out = f"concat({words}, 'th')"
+    out = f"case when {words} like '%y' then concat(regexp_replace({words}, 'y$', 'ie'), 'th') else {out} end"
     for plain, ordinal in IRREGULAR_ORDINALS.items():
-        out = F.when(words.rlike(f"(?<![a-z]){plain}$"),
-                     F.regexp_replace(words, f"{plain}$", ordinal)).otherwise(out)
+        out = (f"case when {words} rlike {sql_string('(?<![a-z])' + plain + '$')} "
+               f"then regexp_replace({words}, {sql_string(plain + '$')}, {sql_string(ordinal)}) else {out} end")
     return out
 
 
-def _leading_digits(m: Column) -> Column:
-    return F.regexp_extract(m, "^[0-9]+", 0)
+_WHOLE = "regexp_extract(m, '^[0-9]+', 0)"
+
+
+def _spell_ordinals_sql(matches: str) -> str:
+    cards = (f"transform({matches}, m -> case when length({_WHOLE}) <= {MAX_DIGITS} "
+             f"then {cardinal_sql(_WHOLE)} end)")
+    return f"zip_with({matches}, {cards}, (m, c) -> case when c is null then m else {ordinal_sql('c')} end)"
 
 
-def _spell_ordinals(matches: Column) -> Column:
-    cards = F.transform(matches, lambda m: F.when(F.length(_leading_digits(m)) <= MAX_DIGITS,
-                                                   cardinal_words(_leading_digits(m))))
-    return F.zip_with(matches, cards, lambda m, c: F.when(c.isNull(), m).otherwise(ordinal_of(c)))
+def _spell_cardinals_sql(matches: str) -> str:
+    frac = "regexp_extract(m, '[.,]([0-9]+)$', 1)"
+    frac_words = (f"array_join(transform(regexp_extract_all({frac}, '[0-9]', 0), "
+                  f"x -> element_at({ONES_SQL}, cast(x as int) + 1)), ' ')")
+    return (f"transform({matches}, m -> case when length({_WHOLE}) > {MAX_DIGITS} then m "
+            f"else concat({cardinal_sql(_WHOLE)}, case when {frac} != '' then concat(' point ', {frac_words}) "
+            f"else '' end) end)")
 
 
-def _spell_cardinals(matches: Column) -> Column:
-    def one(m):
-        whole = _leading_digits(m)
-        frac = F.regexp_extract(m, "[.,]([0-9]+)$", 1)
-        frac_words = F.array_join(
-            F.transform(F.regexp_extract_all(frac, F.lit("[0-9]"), 0),
-                        lambda d: _words(ONES, d.cast("int"))), " ")
-        spelled = F.concat(cardinal_words(whole),
-                           F.when(frac != "", F.concat(F.lit(" point "), frac_words)).otherwise(F.lit("")))
-        return F.when(F.length(whole) > MAX_DIGITS, m).otherwise(spelled)
-    return F.transform(matches, one)
+def _replace_matches_sql(text: str, pattern: str, spell_all) -> str:
+    """SQL rebuilding ``text`` with its regex matches replaced by ``spell_all(matches)``."""
+    pat = sql_string(pattern)
+    pieces = f"split({text}, {pat}, -1)"
+    spelled = spell_all(f"regexp_extract_all({text}, {pat}, 0)")
+    rebuilt = f"array_join(zip_with({pieces}, {spelled}, (p, s) -> concat(coalesce(p, ''), coalesce(s, ''))), '')"
+    return f"case when {text} rlike {pat} then {rebuilt} else {text} end"
 
 
-def _replace_matches(text: Column, pattern: str, spell_all) -> Column:
-    """Rebuild ``text`` with its regex matches replaced by ``spell_all(matches)``."""
-    pieces = F.split(text, pattern, -1)
-    spelled = spell_all(F.regexp_extract_all(text, F.lit(pattern), 0))
-    rebuilt = F.array_join(
-        F.zip_with(pieces, spelled, lambda p, m: F.concat(F.coalesce(p, F.lit("")), F.coalesce(m, F.lit("")))), "")
-    return F.when(text.rlike(pattern), rebuilt).otherwise(text)
+SPLIT_DIGITS_PATTERN = r"(?<=[0-9])(?=[A-Za-z])|(?<=[A-Za-z])(?=[0-9])"
 
 
-def spell_ordinals(c) -> Column:
-    """Pass 1. ``c`` should be a plain column: it is read three times."""
-    return _replace_matches(col_(c), ORDINAL_PATTERN, _spell_ordinals)
+def spell_ordinals_sql(text: str) -> str:
+    return _replace_matches_sql(text, ORDINAL_PATTERN, _spell_ordinals_sql)
 
 
-def spell_cardinals(c) -> Column:
-    """Pass 3. ``c`` should be a plain column: it is read three times."""
-    return _replace_matches(col_(c), CARDINAL_PATTERN, _spell_cardinals)
+def spell_cardinals_sql(text: str) -> str:
+    return _replace_matches_sql(text, CARDINAL_PATTERN, _spell_cardinals_sql)
 
 
 def spell_numbers_df(df, cols):
@@ -131,7 +151,8 @@ def spell_numbers_df(df, cols):
     """
     cols = list(cols)
     df = df.withColumn("__texts", F.array(*[F.col(c) for c in cols]))
-    df = df.withColumn("__texts", F.transform("__texts", spell_ordinals))
-    df = df.withColumn("__texts", F.transform("__texts", split_digits))
-    df = df.withColumn("__texts", F.transform("__texts", spell_cardinals))
+    df = df.withColumn("__texts", F.expr(f"transform(__texts, t -> {spell_ordinals_sql('t')})"))
+    df = df.withColumn("__texts", F.expr(
+        f"transform(__texts, t -> regexp_replace(t, {sql_string(SPLIT_DIGITS_PATTERN)}, ' '))"))
+    df = df.withColumn("__texts", F.expr(f"transform(__texts, t -> {spell_cardinals_sql('t')})"))
     return df.withColumns({c: F.col("__texts")[i] for i, c in enumerate(cols)}).drop("__texts")

@@ -125,8 +125,14 @@ def random_split(spark: SparkSession, root: str) -> DataFrame:
 
 
 def split_corpus(spark: SparkSession, root: str) -> DataFrame:
-    """The labelled corpus with its stratified 80/20 ``split``."""
-    return sp.stratified_split(cp.labelled(spark, root), "review_id", "label", 0.2, SEED)
+    """The labelled corpus with its stratified 80/20 ``split``.
+
+    The labelled corpus is checkpointed first: the split counts classes and
+    ranks rows, and later stages read it several times.
+    """
+    from opinio.session import cut_lineage
+    corpus = cut_lineage(cp.labelled(spark, root))
+    return sp.stratified_split(corpus, "review_id", "label", 0.2, SEED)
 
 
 def stratified_split(spark: SparkSession, root: str) -> DataFrame:
