@@ -63,3 +63,12 @@ def cut_lineage(df):
     """Materialize ``df`` with a reliable checkpoint in the shared folder."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def ship_by_value(*module_names: str) -> None:
+    """Pickle functions of these modules by value when they are sent to
+    executors (for Python UDF code that executors cannot import)."""
+    import sys
+    from pyspark import cloudpickle
+    for name in module_names:
+        cloudpickle.register_pickle_by_value(sys.modules[name])
