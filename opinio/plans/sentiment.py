@@ -225,3 +225,178 @@ def top_terms_importance(spark: SparkSession, root: str, trees: int = 100, depth
     imp = spark.createDataFrame(list(zip(terms, [float(x) for x in model.featureImportances.toArray()])),
                                 "term string, weight double")
     return top_terms(imp, order="high").select("rank", "term", F.col("weight").alias("importance"))
+
+
+# --- hashed-feature model -------------------------------------------------
+
+def hashed_corpus(spark: SparkSession, root: str) -> DataFrame:
+    """Non-blank combined reviews with length labels and word2 tokens minus stop words."""
+    from opinio.plans.corpus import stop_lists
+    from opinio.plans.sequences import length_labelled
+    stops, negators = stop_lists(spark, root)
+    words = set(stops) | set(negators)
+    lookup = tx.map_literal({w: True for w in sorted(words)}, "boolean")
+    df = length_labelled(spark, root).where(tx.is_nonblank("review_text"))
+    toks = F.filter(tx.tokenize_word2("review_text"), lambda t: ~F.map_contains_key(lookup, t))
+    return df.withColumn("tokens", toks).withColumn("label", F.col("sentiment"))
+
+
+def hashed_features(spark: SparkSession, root: str, buckets: int = 10000) -> DataFrame:
+    """Unsigned hashed word counts in 10,000 buckets, unit length, no IDF."""
+    df = fe.hashed_features(hashed_corpus(spark, root), "tokens", buckets)
+    return df.select("review_id", "features")
+
+
+def _hashed_pipeline(buckets: int = 10000):
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import NaiveBayes
+    from pyspark.ml.feature import HashingTF, Normalizer
+    return Pipeline(stages=[HashingTF(inputCol="tokens", outputCol="tf", numFeatures=buckets),
+                            Normalizer(inputCol="tf", outputCol="features", p=2.0),
+                            NaiveBayes(featuresCol="features", labelCol="label", smoothing=1.0,
+                                       modelType="multinomial")])
+
+
+def hashed_split(spark: SparkSession, root: str) -> DataFrame:
+    from opinio.operators import sampling as sp
+    corpus = cut_lineage(hashed_corpus(spark, root))
+    sample = cut_lineage(sp.sample_fraction(corpus, "review_id", 0.1, 42))
+    return sp.random_split(sample, "review_id", 0.2, 42)
+
+
+def train_hashed_nb(spark: SparkSession, root: str) -> DataFrame:
+    """10% sample, 80/20 split, hashed features, Naive Bayes with a learned
+    prior; writes the classification report and confusion matrix."""
+    data = cut_lineage(hashed_split(spark, root))
+    model = _hashed_pipeline().fit(data.where(F.col("split") == "train"))
+    pred = (model.transform(data.where(F.col("split") == "test"))
+            .withColumn("prediction", F.col("prediction").cast("int")))
+    out = pred.select("review_id", F.col("label").cast("int"), "prediction")
+    write_table(ev.classification_report(out), new_output_path(spark, "hashed_nb_report"))
+    write_table(ev.confusion_matrix(out), new_output_path(spark, "hashed_nb_confusion"))
+    return out
+
+
+# --- tuning ---------------------------------------------------------------
+
+ALPHAS = (0.1, 1.0, 5.0)
+MAX_NGRAMS = (2, 3)
+
+
+def cross_validate_nb(docs: DataFrame, k: int = 3, alphas=ALPHAS, max_ngrams=MAX_NGRAMS,
+                      min_df: int = MIN_DF) -> DataFrame:
+    """Mean, min and max held-out macro F1 per (max_ngram, alpha).
+
+    All folds and settings run in one plan: every (fold, n-gram length)
+    context is a grouping key, so vocabularies, IDF, norms and class sums
+    of all contexts come from the same shuffles. ``docs`` has review_id,
+    label, fold and grams (up to the longest n-gram).
+    """
+    tf = (docs.select("review_id", "label", "fold", F.explode("grams").alias("term"))
+          .groupBy("review_id", "label", "fold", "term").agg(F.count(F.lit(1)).alias("tf"))
+          .withColumn("n_tok", F.size(F.split("term", " "))))
+    contexts = F.explode(F.array(*[F.struct(F.lit(f).alias("cf"), F.lit(n).alias("cn"))
+                                   for f in range(k) for n in max_ngrams])).alias("ctx")
+    occ = (tf.select("*", contexts).select("*", "ctx.cf", "ctx.cn").drop("ctx")
+           .where(F.col("n_tok") <= F.col("cn")).withColumn("train", F.col("fold") != F.col("cf")))
+    fold_sizes = dict(docs.groupBy("fold").count().collect())
+    n_train = F.lit(None).cast("long")
+    for f in range(k):
+        n_train = F.when(F.col("cf") == f, F.lit(sum(v for g, v in fold_sizes.items() if g != f))).otherwise(n_train)
+    ctx_keys = ["cf", "cn"]
+    vocab = (occ.where("train").groupBy(*ctx_keys, "term").agg(F.count(F.lit(1)).alias("doc_count"))
+             .where(F.col("doc_count") >= min_df)
+             .withColumn("idf", F.log((1 + n_train) / (1 + F.col("doc_count"))) + 1))
+    w = occ.join(vocab.select(*ctx_keys, "term", "idf"), ctx_keys + ["term"])
+    w = w.withColumn("__w", F.col("tf") * F.col("idf"))
+    w = w.withColumn("weight", F.col("__w") / F.sqrt(F.sum(F.col("__w") ** 2).over(
+        Window.partitionBy(*ctx_keys, "review_id")))).drop("__w")
+    w = cut_lineage(w)
+    train = w.where("train")
+    sum_ct = train.groupBy(*ctx_keys, "term").agg(
+        *[F.sum(F.when(F.col("label") == c, F.col("weight")).otherwise(0.0)).alias(f"ct{c}") for c in (0, 1)])
+    sum_c = train.groupBy(*ctx_keys).agg(
+        *[F.sum(F.when(F.col("label") == c, F.col("weight")).otherwise(0.0)).alias(f"c{c}") for c in (0, 1)])
+    v = vocab.groupBy(*ctx_keys).agg(F.count(F.lit(1)).alias("V"))
+    held = (w.where(~F.col("train")).join(sum_ct, ctx_keys + ["term"], "left")
+            .join(F.broadcast(sum_c), ctx_keys).join(F.broadcast(v), ctx_keys)
+            .withColumn("alpha", F.explode(F.array(*[F.lit(a) for a in alphas]))))
+    ll = lambda c: F.log((F.coalesce(F.col(f"ct{c}"), F.lit(0.0)) + F.col("alpha"))
+                         / (F.col(f"c{c}") + F.col("alpha") * F.col("V")))
+    sums = held.groupBy(*ctx_keys, "alpha", "review_id").agg(
+        *[F.sum(F.col("weight") * ll(c)).alias(f"s{c}") for c in (0, 1)])
+    held_docs = (docs.select("review_id", "label", F.col("fold").alias("cf"))
+                 .withColumn("cn", F.explode(F.array(*[F.lit(n) for n in max_ngrams])))
+                 .withColumn("alpha", F.explode(F.array(*[F.lit(a) for a in alphas]))))
+    pred = (held_docs.join(sums, ctx_keys + ["alpha", "review_id"], "left")
+            .withColumn("prediction", F.when(F.coalesce("s1", F.lit(0.0)) > F.coalesce("s0", F.lit(0.0)), 1)
+                        .otherwise(0).cast("int")))
+    sc = ev.scores(ev.confusion_matrix(pred, ctx_keys + ["alpha"]), ctx_keys + ["alpha"], averages=("macro",))
+    per_setting = sc.groupBy(F.col("cn").cast("int").alias("max_ngram"), F.col("alpha").cast("double")).agg(
+        F.avg("f1").alias("mean_macro_f1"), F.min("f1").alias("min_macro_f1"), F.max("f1").alias("max_macro_f1"))
+    # Six settings: the ranking window is bounded.
+    best = Window.orderBy(F.col("mean_macro_f1").desc(), F.col("alpha"), F.col("max_ngram"))
+    return per_setting.withColumn("best", F.row_number().over(best) == 1)
+
+
+def tune_naive_bayes(spark: SparkSession, root: str) -> DataFrame:
+    """Three-fold grid search (longest n-gram x smoothing) by mean macro F1;
+    the best setting is refitted on all training rows and saved."""
+    from opinio.operators import sampling as sp
+    docs = featurized(spark, root, stem=True, hi=max(MAX_NGRAMS)).where(F.col("split") == "train")
+    docs = cut_lineage(sp.stratified_folds(docs, "review_id", "label", 3, 42))
+    result = cut_lineage(cross_validate_nb(docs))
+    top = result.where("best").first()
+    feats, model, _ = _nb(spark, root, stem=True, hi=int(top["max_ngram"]), alpha=float(top["alpha"]))
+    write_table(model, new_output_path(spark, "tuned_nb_model"))
+    return result.select("max_ngram", "alpha", "mean_macro_f1", "min_macro_f1", "max_macro_f1", "best")
+
+
+# --- stemming and model persistence -----------------------------------------
+
+def stem_corpus(spark: SparkSession, root: str) -> DataFrame:
+    """Tokens of the cleaned combined text replaced by their stems, through a
+    dictionary built once per distinct token and joined back."""
+    from opinio.operators.small import join_dimension
+    from opinio.operators.stemming import stem_dictionary
+    from opinio.plans.corpus import cleaned
+    corpus = cleaned(spark, root, "final").select(
+        "review_id", tx.tokenize_whitespace(tx.combine_text("positive_review", "negative_review")).alias("tokens"))
+    occ = corpus.select("review_id", F.posexplode("tokens").alias("pos", "token"))
+    dictionary = stem_dictionary(occ)
+    stemmed = join_dimension(occ, dictionary, "token", "inner")
+    out = stemmed.groupBy("review_id").agg(F.array_sort(F.collect_list(F.struct("pos", "stem"))).alias("__p"))
+    out = out.select("review_id", F.transform("__p", lambda p: p["stem"]).alias("stems"))
+    return (corpus.join(out, "review_id", "left")
+            .select("review_id", F.coalesce("stems", F.array().cast("array<string>")).alias("stems")))
+
+
+def model_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    """Save and reload a fitted text model and an image head; report whether
+    scoring after the reload matches scoring before it."""
+    from pyspark.ml import PipelineModel
+    from pyspark.ml.classification import LogisticRegressionModel
+    from opinio.plans.images import _score, fit_image_head
+    rows = []
+    data = cut_lineage(hashed_split(spark, root))
+    text_model = _hashed_pipeline().fit(data.where(F.col("split") == "train"))
+    path = new_output_path(spark, "roundtrip_text_model")
+    text_model.write().save(path)
+    reloaded = PipelineModel.load(path)
+    from pyspark.ml.functions import vector_to_array
+
+    def compare(name, before, after, key):
+        b = before.select(key, vector_to_array("probability")[1].alias("p0"), F.col("prediction").alias("y0"))
+        a = after.select(key, vector_to_array("probability")[1].alias("p1"), F.col("prediction").alias("y1"))
+        j = b.join(a, key)
+        return j.agg(F.lit(name).alias("model"), F.count(F.lit(1)).alias("rows"),
+                     F.max(F.abs(F.col("p0") - F.col("p1"))).alias("max_abs_diff"),
+                     F.bool_and(F.col("y0") == F.col("y1")).alias("predictions_equal"))
+
+    rows.append(compare("hashed_naive_bayes", text_model.transform(data), reloaded.transform(data), "review_id"))
+    head, emb = fit_image_head(spark, root)
+    hpath = new_output_path(spark, "roundtrip_image_head")
+    head.write().save(hpath)
+    head2 = LogisticRegressionModel.load(hpath)
+    rows.append(compare("image_head", head.transform(emb), head2.transform(emb), "image_id"))
+    return rows[0].unionByName(rows[1])
