@@ -207,3 +207,10 @@ def score_uploaded_images(spark: SparkSession, root: str) -> DataFrame:
     decided = (scored.withColumn("label", F.when(F.col("prediction") == 1, "Airplane").otherwise("Not Airplane"))
                .withColumn("confidence", 100 * F.greatest(F.col("probability"), 1 - F.col("probability"))))
     return decided.select("path", "label", "confidence", "probability", "prediction")
+
+
+# --- reference SQL (DuckDB, tables as views under their names) --------------
+
+EXAMPLES_PER_CLASS_SQL = (
+    "SELECT class_id, CAST(row_number() OVER (PARTITION BY class_id ORDER BY image_id) AS INTEGER) AS position, "
+    "image_id FROM image_samples WHERE split = 'train' QUALIFY position <= 5")

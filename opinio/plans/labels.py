@@ -164,3 +164,46 @@ def assign_batches(spark: SparkSession, root: str, size: int = 64, epochs=(1, 2,
     src = sp.assign_batches(train, "image_id", size, epochs, shuffle=False)
     shf = sp.assign_batches(train, "image_id", size, epochs, shuffle=True, seed=SEED)
     return src.unionByName(shf)
+
+
+def label_balance(spark: SparkSession, root: str) -> DataFrame:
+    """After cleaning and deduplication: reviews per lexicon label, their
+    share, and the mean supplied-text word counts of each kind."""
+    labelled = cp.labelled(spark, root)
+    counts = labelled.groupBy("label").agg(
+        F.count(F.lit(1)).alias("n_reviews"),
+        F.avg("pos_word_count").alias("mean_pos_words"), F.avg("neg_word_count").alias("mean_neg_words"))
+    from pyspark.sql import Window
+    # One row per label: the totals window is bounded.
+    return counts.select(F.col("label").alias("sentiment"), "n_reviews",
+                         (F.col("n_reviews") / F.sum("n_reviews").over(Window.partitionBy())).alias("share"),
+                         "mean_pos_words", "mean_neg_words")
+
+
+# --- reference SQL (DuckDB, tables as views under their names) --------------
+
+def _length_label_sql() -> str:
+    from opinio.plans.reviews import COERCE_WORD_COUNTS_SQL
+    return ("SELECT review_id, CAST(CASE WHEN pos_count_supplied >= neg_count_supplied THEN 1 ELSE 0 END AS INTEGER) "
+            f"AS label FROM ({COERCE_WORD_COUNTS_SQL})")
+
+
+LABEL_BY_LENGTH_SQL = _length_label_sql()
+
+LABEL_ONE_VS_REST_SQL = ("SELECT image_id, split, CAST(CASE WHEN class_id IS NULL THEN NULL WHEN class_id = 0 "
+                         "THEN 1 ELSE 0 END AS INTEGER) AS label FROM image_samples")
+
+SAMPLE_N_SQL = ("SELECT review_id, CAST(row_number() OVER (ORDER BY md5('42:' || review_id), review_id) AS INTEGER) "
+                "AS rank FROM hotel_reviews QUALIFY rank <= 5000")
+
+SAMPLE_FRACTION_SQL = ("WITH n AS (SELECT round_even(0.1 * count(*), 0) AS k FROM hotel_reviews) "
+                       "SELECT review_id FROM hotel_reviews, n "
+                       "QUALIFY row_number() OVER (ORDER BY md5('42:' || review_id), review_id) <= n.k")
+
+ASSIGN_BATCHES_SQL = (
+    "WITH t AS (SELECT image_id FROM image_samples WHERE split = 'train'), e AS (SELECT unnest([1, 2, 3]) AS epoch) "
+    "SELECT 'source' AS mode, CAST(epoch AS INTEGER) AS epoch, image_id, "
+    "CAST((row_number() OVER (PARTITION BY epoch ORDER BY image_id) - 1) // 64 AS INTEGER) AS batch FROM t, e "
+    "UNION ALL SELECT 'shuffle', CAST(epoch AS INTEGER), image_id, "
+    "CAST((row_number() OVER (PARTITION BY epoch ORDER BY md5('42:' || epoch || ':' || image_id), image_id) - 1) // 64 "
+    "AS INTEGER) FROM t, e")

@@ -289,3 +289,154 @@ def nationality_scores(spark: SparkSession, root: str) -> DataFrame:
     med = pf.exact_median(pf.value_counts(df, "score", ["nationality"]), ["nationality"])
     return stats.join(med, "nationality", "left").select(
         "nationality", "reviews", "scored", "mean_score", F.col("median").alias("median_score"))
+
+
+# --- reference SQL (DuckDB, tables as views under their names) --------------
+
+# White space as Python's str.split() sees it, in RE2 syntax.
+_WS = r"[\s\x{0B}\x{1c}-\x{1f}\x{85}\p{Z}]"
+_TOKEN = r"[^\s\x{0B}\x{1c}-\x{1f}\x{85}\p{Z}]+"
+
+
+def _trim_sql(x: str) -> str:
+    return f"regexp_replace({x}, '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+def _count_sql(x: str) -> str:
+    t = _trim_sql(f"replace({x}, ',', '')")
+    return f"CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+') THEN TRY_CAST({t} AS BIGINT) END"
+
+
+def _date_sql(x: str) -> str:
+    return (f"CASE WHEN regexp_full_match({x}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') "
+            f"THEN CAST(try_strptime({x}, '%m/%d/%Y') AS DATE) "
+            f"WHEN regexp_full_match({x}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+            f"THEN CAST(try_strptime({x}, '%Y-%m-%d') AS DATE) END")
+
+
+def _null_counts_sql() -> str:
+    from pyspark.sql import types as T
+    from opinio.sources.reviews import RAW_SCHEMA
+    aggs, rows = [], []
+    for f in RAW_SCHEMA.fields:
+        c = f'"{f.name}"'
+        empty = f"{c} IS NULL OR {c} = ''" if isinstance(f.dataType, T.StringType) else f"{c} IS NULL"
+        aggs.append(f'count(*) FILTER (WHERE {c} IS NULL) AS "n_{f.name}", '
+                    f'count(*) FILTER (WHERE {empty}) AS "e_{f.name}"')
+        rows.append(f"SELECT '{f.name}' AS column_name, \"n_{f.name}\" AS nulls, \"e_{f.name}\" AS nulls_or_empty FROM c")
+    return (f"WITH c AS (SELECT {', '.join(aggs)} FROM hotel_reviews), u AS ({' UNION ALL '.join(rows)}) "
+            "SELECT column_name, nulls, nulls_or_empty, "
+            "CAST(row_number() OVER (ORDER BY nulls DESC, column_name) AS INTEGER) AS rank FROM u")
+
+
+NULL_COUNTS_SQL = _null_counts_sql()
+
+MEAN_LENGTH_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, avg(length({c})) AS mean_skip_null, "
+    f"coalesce(avg(coalesce(length({c}), 0)), 0.0) AS mean_null_zero FROM hotel_reviews"
+    for c in ("Positive_Review", "Negative_Review"))
+
+COERCE_WORD_COUNTS_SQL = (
+    f"SELECT review_id, {_count_sql('Review_Total_Positive_Word_Counts')} AS pos_count_supplied, "
+    f"{_count_sql('Review_Total_Negative_Word_Counts')} AS neg_count_supplied FROM hotel_reviews")
+
+COMBINE_TEXT_SQL = ("SELECT review_id, coalesce(Positive_Review, '') || ' ' || coalesce(Negative_Review, '') "
+                    "AS review_text FROM hotel_reviews")
+
+DROP_BLANK_SQL = f"SELECT * FROM ({COMBINE_TEXT_SQL}) WHERE regexp_matches(review_text, '[^{_WS[1:-1]}]')"
+
+TOKENIZE_WHITESPACE_SQL = (f"SELECT review_id, regexp_extract_all(review_text, '{_TOKEN}') AS tokens "
+                           f"FROM ({COMBINE_TEXT_SQL})")
+
+TOKENIZE_WORD2_SQL = (r"SELECT review_id, regexp_extract_all(lower(review_text), '[\p{L}\p{N}_]{2,}') AS tokens "
+                      f"FROM ({COMBINE_TEXT_SQL})")
+
+_PUNCT = r"[!-/:-@\[-`{-~]"
+
+NORMALIZE_TEXT_SQL = (
+    f"SELECT review_id, regexp_replace(lower(coalesce(Positive_Review, '')), '{_PUNCT}', '', 'g') AS positive_review, "
+    f"regexp_replace(lower(coalesce(Negative_Review, '')), '{_PUNCT}', '', 'g') AS negative_review FROM hotel_reviews")
+
+
+def _split_digits_sql(x: str) -> str:
+    once = f"regexp_replace({x}, '([0-9])([A-Za-z])', '\\1 \\2', 'g')"
+    return f"regexp_replace({once}, '([A-Za-z])([0-9])', '\\1 \\2', 'g')"
+
+
+_POS = "coalesce(Positive_Review, '')"
+_NEG = "coalesce(Negative_Review, '')"
+SPLIT_DIGITS_SQL = (f"SELECT review_id, {_split_digits_sql(_POS)} AS positive_review, "
+                    f"{_split_digits_sql(_NEG)} AS negative_review FROM hotel_reviews")
+
+BLANK_PLACEHOLDERS_SQL = (
+    "SELECT review_id, coalesce(Positive_Review, '') AS positive_review, "
+    f"CASE WHEN lower({_trim_sql('Negative_Review')}) IN ('no negative', 'nan') THEN '' "
+    "ELSE coalesce(Negative_Review, '') END AS negative_review FROM hotel_reviews")
+
+
+def _kept_tokens_sql(x: str) -> str:
+    return (f"array_to_string(list_filter(regexp_extract_all(lower(coalesce({x}, '')), '{_TOKEN}'), "
+            "lambda t: NOT list_contains(sw.words, t)), ' ')")
+
+
+REMOVE_STOP_WORDS_SQL = (
+    "WITH sw AS (SELECT list(word) AS words FROM stop_words WHERE NOT negator) "
+    f"SELECT review_id, {_kept_tokens_sql('Positive_Review')} AS positive_review, "
+    f"{_kept_tokens_sql('Negative_Review')} AS negative_review FROM hotel_reviews, sw")
+
+
+def _merged_sql(x: str) -> str:
+    spaced = f"array_to_string(regexp_extract_all(lower(coalesce({x}, '')), '{_TOKEN}'), ' ')"
+    return f"regexp_replace({spaced}, '(^| )(' || ng.alt || ')( )([^ ]+)', '\\1\\2_\\4', 'g')"
+
+
+MERGE_NEGATIONS_SQL = (
+    "WITH ng AS (SELECT string_agg(word, '|' ORDER BY length(word) DESC, word) AS alt FROM stop_words WHERE negator) "
+    f"SELECT review_id, {_merged_sql('Positive_Review')} AS positive_review, "
+    f"{_merged_sql('Negative_Review')} AS negative_review FROM hotel_reviews, ng")
+
+_REVIEW_KEY = ", ".join(['"Hotel_Address"', '"Additional_Number_of_Scoring"', '"Review_Date"', '"Average_Score"',
+                         '"Hotel_Name"', '"Reviewer_Nationality"', '"Negative_Review"',
+                         '"Review_Total_Negative_Word_Counts"', '"Total_Number_of_Reviews"', '"Positive_Review"',
+                         '"Review_Total_Positive_Word_Counts"', '"Total_Number_of_Reviews_Reviewer_Has_Given"',
+                         '"Reviewer_Score"', '"Tags"', '"days_since_review"', '"lat"', '"lng"'])
+
+DEDUP_KEEP_FIRST_SQL = ("SELECT min(review_id) AS review_id, arg_min(source_file, review_id) AS source_file, "
+                        f"count(*) - 1 AS copies FROM hotel_reviews GROUP BY {_REVIEW_KEY}")
+
+NATIONALITY_SCORES_SQL = (
+    f"WITH firsts AS (SELECT arg_min(Reviewer_Nationality, review_id) AS nat, arg_min(Reviewer_Score, review_id) AS score "
+    f"FROM hotel_reviews GROUP BY {_REVIEW_KEY}), "
+    f"t AS (SELECT CASE WHEN {_trim_sql('nat')} IS NULL OR {_trim_sql('nat')} = '' THEN 'unknown' "
+    f"ELSE {_trim_sql('nat')} END AS nationality, score FROM firsts) "
+    "SELECT nationality, count(*) AS reviews, count(score) AS scored, avg(score) AS mean_score, "
+    "median(score) AS median_score FROM t GROUP BY nationality")
+
+PARSE_REVIEW_DATES_SQL = (
+    f"SELECT review_id, {_date_sql('Review_Date')} AS review_date, {_date_sql('Review_Date')} IS NOT NULL AS valid, "
+    f"TRY_CAST(NULLIF(regexp_extract({_trim_sql('days_since_review')}, '^([0-9]+)', 1), '') AS INTEGER) "
+    "AS days_since_review_n FROM hotel_reviews")
+
+FEED_LATENESS_SQL = (
+    f"WITH firsts AS (SELECT min(review_id) AS review_id FROM hotel_reviews GROUP BY {_REVIEW_KEY}), "
+    f"r AS (SELECT h.review_id, h.arrived_at, {_date_sql('h.Review_Date')} AS d, f.review_id IS NULL AS redelivered "
+    "FROM hotel_reviews h LEFT JOIN firsts f ON h.review_id = f.review_id) "
+    "SELECT CAST(date_trunc('month', arrived_at) AS DATE) AS month, count(*) AS lines, "
+    "count(*) FILTER (WHERE d IS NOT NULL AND epoch(arrived_at) - epoch(CAST(d AS TIMESTAMP)) > 30 * 86400) AS late, "
+    "count(*) FILTER (WHERE d IS NULL) AS bad_date, count(*) FILTER (WHERE redelivered) AS redelivered "
+    "FROM r GROUP BY 1")
+
+
+def _words_sql(x: str) -> str:
+    return f"CAST(len(regexp_extract_all(coalesce({x}, ''), '{_TOKEN}')) AS BIGINT)"
+
+
+STANDARDIZE_REVIEWS_SQL = (
+    "SELECT review_id, Hotel_Address AS address, Additional_Number_of_Scoring AS scoring_extra, "
+    f"{_date_sql('Review_Date')} AS review_date, Average_Score AS avg_score, Hotel_Name AS hotel_name, "
+    f"Reviewer_Nationality AS reviewer_nationality, {_words_sql('Negative_Review')} AS neg_word_count, "
+    f"Total_Number_of_Reviews AS total_reviews, {_words_sql('Positive_Review')} AS pos_word_count, "
+    "Total_Number_of_Reviews_Reviewer_Has_Given AS total_reviews_by_reviewer, Reviewer_Score AS reviewer_score, "
+    "Tags AS tags, days_since_review, lat AS latitude, lng AS longitude, "
+    "coalesce(Negative_Review, '') AS negative_review, coalesce(Positive_Review, '') AS positive_review "
+    "FROM hotel_reviews")

@@ -107,3 +107,77 @@ def learning_curves(spark: SparkSession, root: str) -> DataFrame:
 
 def early_stop_epoch(spark: SparkSession, root: str) -> DataFrame:
     return ev.early_stop(latest_history(read_table(spark, root, "epoch_history")), 3)
+
+
+# --- reference SQL (DuckDB, tables as views under their names) --------------
+
+_SCORE = "coalesce(logit, logits[2] - logits[1])"
+_VALID = f"{_SCORE} IS NOT NULL AND NOT isnan({_SCORE})"
+_KEPT = (f"kept AS (SELECT *, {_SCORE} AS z FROM prediction_log "
+         "QUALIFY row_number() OVER (PARTITION BY run, epoch, split, item_id ORDER BY logged_at, log_id) = 1), "
+         "valid AS (SELECT *, CASE WHEN logit IS NOT NULL THEN 1 / (1 + exp(-z)) > 0.5 "
+         "ELSE logits[2] > logits[1] END AS yhat FROM kept WHERE z IS NOT NULL AND NOT isnan(z))")
+
+DECIDE_SQL = (
+    f"WITH s AS (SELECT log_id, logit, logits, {_SCORE} AS z FROM prediction_log WHERE {_VALID}), "
+    "p AS (SELECT *, 1 / (1 + exp(-z)) AS probability FROM s) "
+    "SELECT log_id, probability, "
+    "CAST(CASE WHEN (logit IS NOT NULL AND probability > 0.5) OR (logit IS NULL AND logits[2] > logits[1]) "
+    "THEN 1 ELSE 0 END AS INTEGER) AS prediction, "
+    "CAST(CASE WHEN (logit IS NOT NULL AND probability >= 0.5) OR (logit IS NULL AND logits[2] >= logits[1]) "
+    "THEN 1 ELSE 0 END AS INTEGER) AS prediction_inclusive, "
+    "CASE WHEN (logit IS NOT NULL AND probability > 0.5) OR (logit IS NULL AND logits[2] > logits[1]) "
+    "THEN 'Airplane' ELSE 'Not Airplane' END AS name, 100 * greatest(probability, 1 - probability) AS confidence FROM p")
+
+CONFUSION_MATRIX_SQL = (
+    f"WITH {_KEPT}, g AS (SELECT DISTINCT run, epoch, split FROM valid), "
+    "c AS (SELECT * FROM (VALUES (0, 0), (0, 1), (1, 0), (1, 1)) t(label, prediction)), "
+    "n AS (SELECT run, epoch, split, label, CAST(yhat AS INTEGER) AS prediction, count(*) AS cnt FROM valid "
+    "GROUP BY ALL) "
+    "SELECT g.run, g.epoch, g.split, CAST(c.label AS INTEGER) AS label, CAST(c.prediction AS INTEGER) AS prediction, "
+    "coalesce(n.cnt, 0) AS count FROM g CROSS JOIN c LEFT JOIN n ON g.run = n.run AND g.epoch = n.epoch "
+    "AND g.split = n.split AND c.label = n.label AND c.prediction = n.prediction")
+
+CONFUSION_RATES_SQL = (
+    f"SELECT run, epoch, split, label, prediction, count / NULLIF(sum(count) OVER "
+    f"(PARTITION BY run, epoch, split, label), 0) AS rate FROM ({CONFUSION_MATRIX_SQL})")
+
+_CELLS = (f"t AS (SELECT run, epoch, split, sum(count) FILTER (WHERE label = 1 AND prediction = 1) AS tp, "
+          "sum(count) FILTER (WHERE label = 0 AND prediction = 1) AS fp, "
+          "sum(count) FILTER (WHERE label = 1 AND prediction = 0) AS fn, "
+          f"sum(count) FILTER (WHERE label = 0 AND prediction = 0) AS tn FROM ({CONFUSION_MATRIX_SQL}) GROUP BY ALL)")
+
+
+def _div(a: str, b: str) -> str:
+    return f"coalesce(CAST({a} AS DOUBLE) / NULLIF({b}, 0), 0.0)"
+
+
+CLASSIFICATION_SCORES_SQL = (
+    f"WITH {_CELLS}, s AS (SELECT *, {_div('tp + tn', 'tp + fp + fn + tn')} AS acc, "
+    f"{_div('tp', 'tp + fp')} AS p1, {_div('tp', 'tp + fn')} AS r1, {_div('2 * tp', '2 * tp + fp + fn')} AS f1, "
+    f"{_div('tn', 'tn + fn')} AS p0, {_div('tn', 'tn + fp')} AS r0, {_div('2 * tn', '2 * tn + fn + fp')} AS f0 FROM t) "
+    "SELECT run, epoch, split, 'binary' AS average, acc AS accuracy, p1 AS precision, r1 AS recall, f1 FROM s "
+    "UNION ALL SELECT run, epoch, split, 'macro', acc, (p0 + p1) / 2, (r0 + r1) / 2, (f0 + f1) / 2 FROM s")
+
+
+def _softplus(x: str) -> str:
+    return f"(greatest({x}, 0) + ln(1 + exp(-abs({x}))))"
+
+
+LOG_LOSS_SQL = (
+    f"WITH {_KEPT}, w AS (SELECT unnest([1.0, 9.0]) AS pos_weight) "
+    "SELECT run, epoch, split, CAST(pos_weight AS DOUBLE) AS pos_weight, "
+    f"avg(pos_weight * label * {_softplus('-z')} + (1 - label) * {_softplus('z')}) AS loss "
+    "FROM valid, w GROUP BY ALL")
+
+EPOCH_METRICS_FROM_LOG_SQL = (
+    f"WITH {_KEPT}, s AS (SELECT run, epoch, split, avg({_softplus('z')} - label * z) AS loss, "
+    "100 * avg(CASE WHEN CAST(yhat AS INTEGER) = label THEN 1.0 ELSE 0.0 END) AS acc, "
+    "count(*) FILTER (WHERE label = 1 AND yhat) AS tp, count(*) FILTER (WHERE label = 0 AND yhat) AS fp, "
+    "count(*) FILTER (WHERE label = 1 AND NOT yhat) AS fn FROM valid GROUP BY ALL), "
+    f"m AS (SELECT run, epoch, split, loss, acc, {_div('tp', 'tp + fp')} AS prec, {_div('tp', 'tp + fn')} AS rec, "
+    f"{_div('2 * tp', '2 * tp + fp + fn')} AS f1 FROM s) "
+    "SELECT run, epoch, " + ", ".join(
+        f"max({m}) FILTER (WHERE split = '{sp}') AS {sp}_{m}"
+        for m, sp in [(m, sp) for m in ("loss", "acc", "prec", "rec", "f1") for sp in ("train", "test")])
+    + " FROM m GROUP BY run, epoch")
