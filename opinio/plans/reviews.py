@@ -138,9 +138,9 @@ tokenize_sequence = _tokenized("sequence")
 
 def ngrams(spark: SparkSession, root: str) -> DataFrame:
     """1- to 3-grams of the cleaned combined review text."""
-    corpus = cp.cleaned(spark, root, "final")
-    toks = tx.tokenize_whitespace(tx.combine_text("positive_review", "negative_review"))
-    return corpus.select("review_id", tx.ngrams(toks, 1, 3).alias("grams"))
+    corpus = cp.cleaned(spark, root, "final").withColumn(
+        "__tokens", tx.tokenize_whitespace(tx.combine_text("positive_review", "negative_review")))
+    return corpus.select("review_id", tx.ngrams("__tokens", 1, 3).alias("grams"))
 
 
 def coerce_word_counts(spark: SparkSession, root: str) -> DataFrame:

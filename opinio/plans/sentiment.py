@@ -20,10 +20,12 @@ TOP_N = 20
 def featurized(spark: SparkSession, root: str, stem: bool = False, hi: int = 3) -> DataFrame:
     """Split, labelled corpus with 1..hi-grams of the combined cleaned text."""
     corpus = lb.split_corpus(spark, root).select("review_id", "review_text", "label", "split")
-    toks = tx.tokenize_whitespace("review_text")
+    # Tokens are their own projection: the n-gram expression reads them
+    # several times and must not re-tokenize per gram.
+    corpus = corpus.withColumn("__tokens", tx.tokenize_whitespace("review_text"))
     if stem:
-        toks = stem_tokens(toks)
-    return corpus.withColumn("grams", tx.ngrams(toks, 1, hi))
+        corpus = corpus.withColumn("__tokens", stem_tokens("__tokens"))
+    return corpus.withColumn("grams", tx.ngrams("__tokens", 1, hi)).drop("__tokens")
 
 
 class TextFeatures:
@@ -34,7 +36,7 @@ class TextFeatures:
         train = self.docs.where(F.col("split") == "train")
         self.n_train = train.count()
         self.vocab = cut_lineage(fe.with_idf(fe.term_vocabulary(train, "grams", min_df), self.n_train))
-        self.weights = fe.tfidf(self.docs, self.vocab)
+        self.weights = cut_lineage(fe.tfidf(self.docs, self.vocab))
 
     def train_weights(self):
         ids = self.docs.where(F.col("split") == "train").select("review_id")
@@ -46,7 +48,8 @@ def _nb(spark, root, stem=False, hi=3, alpha=1.0):
     model = cut_lineage(bayes.fit(feats.train_weights(), feats.docs.where(F.col("split") == "train"),
                                   feats.vocab, alpha, (0.5, 0.5)))
     scored = bayes.score(feats.weights, feats.docs.select("review_id", "split", "label"), model)
-    return feats, model, scored.select("review_id", "split", "label", "prediction", "probability")
+    scored = cut_lineage(scored.select("review_id", "split", "label", "prediction", "probability"))
+    return feats, model, scored
 
 
 def term_vocabulary(spark: SparkSession, root: str) -> DataFrame:
