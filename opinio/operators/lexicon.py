@@ -61,42 +61,52 @@ def _shift(arr: Column, d: int) -> Column:
 
 
 def score_columns(df: DataFrame, text_cols: dict, lexicon: Lexicon) -> DataFrame:
-    """Add one score column per ``{output: text_column}``."""
+    """Add one score column per ``{output: text_column}``.
+
+    Each stage is one projection for all texts, so intermediate arrays stay
+    attributes (not re-evaluated per token) and the plan is analysed a few
+    times rather than once per column and step.
+    """
     vmap, rmap = lexicon.valence_map(), lexicon.role_map()
-    for out, src in text_cols.items():
-        t = f"__{out}"
-        df = df.withColumn(f"{t}_tok", F.coalesce(F.regexp_extract_all(col_(src), F.lit(TOKEN), 0),
-                                                  F.array().cast("array<string>")))
-        df = df.withColumn(f"{t}_norm", F.transform(
-            f"{t}_tok", lambda x: F.lower(F.regexp_replace(x, rf"^{ASCII_PUNCT}+|{ASCII_PUNCT}+$", ""))))
-        df = df.withColumn(f"{t}_up", F.transform(
-            f"{t}_tok", lambda x: (F.upper(x) == x) & (F.lower(x) != x)))
-        df = df.withColumn(f"{t}_role", F.transform(f"{t}_norm", lambda x: F.try_element_at(rmap, x)))
-        df = df.withColumns({
-            f"{t}_val": F.transform(f"{t}_norm", lambda x: F.try_element_at(vmap, x)),
-            f"{t}_capdiff": F.exists(f"{t}_up", lambda x: x) & F.exists(f"{t}_up", lambda x: ~x),
-            f"{t}_but": F.array_position(F.col(f"{t}_role"), "contrast").cast("int"),
-        })
-        n = F.size(f"{t}_tok")
+    outs = list(text_cols)
+    t = {out: f"__{out}" for out in outs}
+    df = df.withColumns({f"{t[o]}_tok": F.coalesce(F.regexp_extract_all(col_(text_cols[o]), F.lit(TOKEN), 0),
+                                                   F.array().cast("array<string>")) for o in outs})
+    df = df.withColumns({f"{t[o]}_norm": F.transform(
+        f"{t[o]}_tok", lambda x: F.lower(F.regexp_replace(x, rf"^{ASCII_PUNCT}+|{ASCII_PUNCT}+$", "")))
+        for o in outs})
+    stage = {}
+    for o in outs:
+        stage[f"{t[o]}_up"] = F.transform(f"{t[o]}_tok", lambda x: (F.upper(x) == x) & (F.lower(x) != x))
+        stage[f"{t[o]}_role"] = F.transform(f"{t[o]}_norm", lambda x: F.try_element_at(rmap, x))
+        stage[f"{t[o]}_val"] = F.transform(f"{t[o]}_norm", lambda x: F.try_element_at(vmap, x))
+    df = df.withColumns(stage)
+    stage = {}
+    for o in outs:
+        up, role = F.col(f"{t[o]}_up"), F.col(f"{t[o]}_role")
+        n = F.size(f"{t[o]}_tok")
         zipped = F.arrays_zip(
-            F.col(f"{t}_val").alias("v"), F.col(f"{t}_up").alias("up"),
-            _shift(F.col(f"{t}_role"), 1).alias("r1"), _shift(F.col(f"{t}_role"), 2).alias("r2"),
-            _shift(F.col(f"{t}_role"), 3).alias("r3"),
-            F.array_repeat(F.col(f"{t}_capdiff"), n).alias("cap"),
-            F.array_repeat(F.col(f"{t}_but"), n).alias("but"),
+            F.col(f"{t[o]}_val").alias("v"), up.alias("up"),
+            _shift(role, 1).alias("r1"), _shift(role, 2).alias("r2"), _shift(role, 3).alias("r3"),
+            F.array_repeat(F.exists(up, lambda x: x) & F.exists(up, lambda x: ~x), n).alias("cap"),
+            F.array_repeat(F.array_position(role, "contrast").cast("int"), n).alias("but"),
             F.sequence(F.lit(1), F.greatest(n, F.lit(1))).alias("pos"))
-        df = df.withColumn(f"{t}_z", F.filter(zipped, lambda z: z["v"].isNotNull()))
-        df = df.withColumn(f"{t}_sum", F.aggregate(
-            F.transform(f"{t}_z", _token_valence), F.lit(0.0).cast("double"), lambda acc, x: acc + x))
-        s = F.col(f"{t}_sum")
-        bangs = F.least(F.regexp_count(col_(src), F.lit("!")), F.lit(EXCLAIM_MAX)) * EXCLAIM
-        qs = F.regexp_count(col_(src), F.lit(r"\?"))
+        stage[f"{t[o]}_z"] = F.filter(zipped, lambda z: z["v"].isNotNull())
+    df = df.withColumns(stage)
+    df = df.withColumns({f"{t[o]}_sum": F.aggregate(
+        F.transform(f"{t[o]}_z", _token_valence), F.lit(0.0).cast("double"), lambda acc, x: acc + x)
+        for o in outs})
+    stage = {}
+    for o in outs:
+        src, s = col_(text_cols[o]), F.col(f"{t[o]}_sum")
+        bangs = F.least(F.regexp_count(src, F.lit("!")), F.lit(EXCLAIM_MAX)) * EXCLAIM
+        qs = F.regexp_count(src, F.lit(r"\?"))
         qamp = F.when(qs > 3, F.lit(QUESTION_MANY)).when(qs > 1, qs * QUESTION).otherwise(F.lit(0.0))
         emph = F.coalesce(bangs + qamp, F.lit(0.0))
         s2 = F.when(s > 0, s + emph).when(s < 0, s - emph).otherwise(s)
-        df = df.withColumn(out, F.round(s2 / F.sqrt(s2 * s2 + NORM_ALPHA), 4))
-        df = df.drop(*[c for c in df.columns if c.startswith(f"{t}_")])
-    return df
+        stage[o] = F.round(s2 / F.sqrt(s2 * s2 + NORM_ALPHA), 4)
+    df = df.withColumns(stage)
+    return df.drop(*[c for c in df.columns if any(c.startswith(f"{t[o]}_") for o in outs)])
 
 
 def _token_valence(z) -> Column:

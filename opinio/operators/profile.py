@@ -93,23 +93,33 @@ def exact_median(counts: DataFrame, by=()) -> DataFrame:
           + F.max(F.when(covers(hi_pos), F.col("value"))).cast("double")) / 2).alias("median"))
 
 
-def numeric_summary(df: DataFrame, cols, by=None, all_label: str = "all") -> DataFrame:
-    """min, max, exact median and mean per column, overall and per ``by`` value."""
-    parts = []
-    for c in cols:
-        base = df.select(F.col(c).alias("v"),
-                         (F.col(by).cast("string") if by else F.lit(None).cast("string")).alias("label"))
-        groups = [F.lit(all_label)] + ([F.col("label")] if by else [])
-        exploded = base.select("v", F.explode(F.array(*groups)).alias("label"))
-        stats = exploded.groupBy("label").agg(F.min("v").alias("min"), F.max("v").alias("max"),
-                                              F.avg("v").alias("mean"))
-        med = exact_median(value_counts(exploded, "v", ["label"]), ["label"])
-        parts.append(stats.join(med, "label", "left").select(F.lit(c).alias("column_name"), "label",
-                                                             "min", "max", "median", "mean"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def numeric_summary(df: DataFrame, cols, by=None, all_label: str = "all", labels=None) -> DataFrame:
+    """min, max, exact median and mean per column, overall and per ``by`` value.
+
+    One pass: every (column, group, value) is counted once, map-side combined,
+    and all four statistics come from the value counts.
+    """
+    groups = [F.lit(all_label)] + ([F.col(by).cast("string")] if by else [])
+    long = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"),
+                                                    F.col(c).cast("double").alias("v")) for c in cols])).alias("r"),
+                     F.explode(F.array(*groups)).alias("label")).select("r.*", "label")
+    keys = ["column_name", "label"]
+    counts = value_counts(long, "v", keys)
+    stats = counts.groupBy(*keys).agg(F.min("value").alias("min"), F.max("value").alias("max"),
+                                      (F.sum(F.col("value") * F.col("cnt")) / F.sum("cnt")).alias("mean"))
+    med = exact_median(counts, keys)
+    out = stats.join(med, keys, "left")
+    if by:
+        # Groups with no non-null values still get a row, with null statistics.
+        if labels is not None:
+            grid = df.sparkSession.createDataFrame([(all_label,)] + [(str(x),) for x in labels], "label string")
+        else:
+            present = df.select(F.col(by).cast("string").alias("label")).distinct()
+            grid = present.union(df.sparkSession.range(1).select(F.lit(all_label).alias("label")))
+        grid = grid.select("label", F.explode(F.array(*[F.lit(c) for c in cols])).alias("column_name"))
+        out = grid.join(out, keys, "left")
+    return out.select("column_name", "label", F.col("min").cast("long"), F.col("max").cast("long"),
+                      "median", "mean")
 
 
 def histogram(df: DataFrame, cols, bins: int = 20) -> DataFrame:

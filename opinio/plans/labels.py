@@ -106,7 +106,8 @@ def clean_reviews_from_kept(kept: DataFrame, stops, negators) -> DataFrame:
 
 
 def word_count_summary(spark: SparkSession, root: str) -> DataFrame:
-    return pf.numeric_summary(cp.labelled(spark, root), ["pos_word_count", "neg_word_count"], by="label")
+    return pf.numeric_summary(cp.labelled(spark, root), ["pos_word_count", "neg_word_count"], by="label",
+                              labels=[0, 1])
 
 
 def sample_n(spark: SparkSession, root: str, n: int = 5000) -> DataFrame:

@@ -31,11 +31,12 @@ def featurized(spark: SparkSession, root: str, stem: bool = False, hi: int = 3)
 class TextFeatures:
     """Vocabulary and TF-IDF weights fitted on the training rows of a corpus."""
 
-    def __init__(self, docs: DataFrame, min_df: int = MIN_DF):
+    def __init__(self, docs: DataFrame, min_df: int = MIN_DF, with_ids: bool = False):
         self.docs = cut_lineage(docs)
         train = self.docs.where(F.col("split") == "train")
         self.n_train = train.count()
-        self.vocab = cut_lineage(fe.with_idf(fe.term_vocabulary(train, "grams", min_df), self.n_train))
+        vocab = fe.term_vocabulary(train, "grams", min_df, with_ids=with_ids)
+        self.vocab = cut_lineage(fe.with_idf(vocab, self.n_train))
         self.weights = cut_lineage(fe.tfidf(self.docs, self.vocab))
 
     def train_weights(self):
@@ -53,7 +54,7 @@ def _nb(spark, root, stem=False, hi=3, alpha=1.0):
 
 
 def term_vocabulary(spark: SparkSession, root: str) -> DataFrame:
-    feats = TextFeatures(featurized(spark, root))
+    feats = TextFeatures(featurized(spark, root), with_ids=True)
     return feats.vocab.select("term", "term_id", "doc_count")
 
 
@@ -155,7 +156,7 @@ def train_sentiment_nb(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _vectors(feats: TextFeatures) -> tuple:
-    terms_idf = feats.vocab.orderBy("term_id").select("term", "idf")
+    terms_idf = feats.vocab.orderBy("term").select("term", "idf")
     rows = terms_idf.collect() if feats.vocab.count() <= 5_000_000 else None
     if rows is None:
         raise ValueError("vocabulary too large for MLlib vectors")

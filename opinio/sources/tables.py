@@ -31,7 +31,9 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "err
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if fmt == "csv":
-        writer.option("header", header).option("escape", '"').option("encoding", "UTF-8").csv(path)
+        # Spark's CSV writer trims values unless told not to; texts keep their spaces.
+        (writer.option("header", header).option("escape", '"').option("encoding", "UTF-8")
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     else:
         writer.format(fmt).save(path)
     return path
