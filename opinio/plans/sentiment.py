@@ -165,6 +165,40 @@ def _vectors(feats: TextFeatures) -> tuple:
     return terms, vec
 
 
+def fit_input(df: DataFrame) -> DataFrame:
+    """Training rows for an iterative MLlib fit, spread over at least as
+    many partitions as the cluster has task slots.
+
+    Small corpora arrive in one partition after adaptive coalescing, which
+    would run every tree level or optimizer pass as a single task; large
+    inputs already hold more partitions and are left as they are.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        df = df.repartition(slots)
+    return df
+
+
+# Forest settings that change only how trees are grown, not which trees:
+# node ids cached between levels, and room to split more nodes per pass.
+FOREST_SPEED = dict(cacheNodeIds=True, maxMemoryInMB=1024)
+
+
+def _forest(trees: int, depth: int, seed: int = 42):
+    from pyspark.ml.classification import RandomForestClassifier
+    return RandomForestClassifier(featuresCol="features", labelCol="label", weightCol="weight",
+                                  numTrees=trees, maxDepth=depth, featureSubsetStrategy="sqrt",
+                                  seed=seed, **FOREST_SPEED)
+
+
+def _logistic(total_weight: float, c: float, max_iter: int):
+    """L2 logistic regression in the C form: regParam = 1 / (C * sum of weights)."""
+    from pyspark.ml.classification import LogisticRegression
+    return LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight",
+                              regParam=1.0 / (c * total_weight), elasticNetParam=0.0,
+                              standardization=False, maxIter=max_iter, tol=1e-8)
+
+
 def _balanced(df: DataFrame) -> DataFrame:
     """weight = N / (2 * n_class) on training rows."""
     w = Window.partitionBy()
@@ -180,15 +214,11 @@ def _prob1(col: str = "probability"):
 
 def train_sentiment_lr(spark: SparkSession, root: str, c: float = 10.0, max_iter: int = 1000) -> DataFrame:
     """Class-balanced L2 logistic regression (C = 10) on the same features."""
-    from pyspark.ml.classification import LogisticRegression
     feats = TextFeatures(featurized(spark, root, stem=True))
     terms, vec = _vectors(feats)
-    train = _balanced(vec.where(F.col("split") == "train"))
+    train = fit_input(_balanced(vec.where(F.col("split") == "train")))
     total_weight = train.agg(F.sum("weight")).first()[0]
-    lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight",
-                            regParam=1.0 / (c * total_weight), elasticNetParam=0.0,
-                            standardization=False, maxIter=max_iter, tol=1e-8)
-    model = lr.fit(train)
+    model = _logistic(total_weight, c, max_iter).fit(train)
     model.write().save(new_output_path(spark, "sentiment_lr_model"))
     scored = (model.transform(vec).withColumn("probability", _prob1())
               .withColumn("prediction", F.when(F.col("probability") > 0.5, 1).otherwise(0).cast("int")))
@@ -201,13 +231,10 @@ def train_sentiment_lr(spark: SparkSession, root: str, c: float = 10.0, max_iter
 
 def train_sentiment_rf(spark: SparkSession, root: str, trees: int = 100, depth: int = 30) -> DataFrame:
     """Class-balanced random forest of 100 trees on the same features."""
-    from pyspark.ml.classification import RandomForestClassifier
     feats = TextFeatures(featurized(spark, root, stem=True))
     terms, vec = _vectors(feats)
-    train = _balanced(vec.where(F.col("split") == "train"))
-    rf = RandomForestClassifier(featuresCol="features", labelCol="label", weightCol="weight",
-                                numTrees=trees, maxDepth=depth, featureSubsetStrategy="sqrt", seed=42)
-    model = rf.fit(train)
+    train = fit_input(_balanced(vec.where(F.col("split") == "train")))
+    model = _forest(trees, depth).fit(train)
     model.write().save(new_output_path(spark, "sentiment_rf_model"))
     imp = spark.createDataFrame(list(zip(terms, [float(x) for x in model.featureImportances.toArray()])),
                                 "term string, weight double")
@@ -219,13 +246,10 @@ def train_sentiment_rf(spark: SparkSession, root: str, trees: int = 100, depth:
 
 def top_terms_importance(spark: SparkSession, root: str, trees: int = 100, depth: int = 30) -> DataFrame:
     """The 20 terms with the highest importance in the sentiment forest."""
-    from pyspark.ml.classification import RandomForestClassifier
     feats = TextFeatures(featurized(spark, root, stem=True))
     terms, vec = _vectors(feats)
-    train = _balanced(vec.where(F.col("split") == "train"))
-    model = RandomForestClassifier(featuresCol="features", labelCol="label", weightCol="weight",
-                                   numTrees=trees, maxDepth=depth, featureSubsetStrategy="sqrt",
-                                   seed=42).fit(train)
+    train = fit_input(_balanced(vec.where(F.col("split") == "train")))
+    model = _forest(trees, depth).fit(train)
     imp = spark.createDataFrame(list(zip(terms, [float(x) for x in model.featureImportances.toArray()])),
                                 "term string, weight double")
     return top_terms(imp, order="high").select("rank", "term", F.col("weight").alias("importance"))
@@ -356,6 +380,161 @@ def tune_naive_bayes(spark: SparkSession, root: str) -> DataFrame:
     return result.select("max_ngram", "alpha", "mean_macro_f1", "min_macro_f1", "max_macro_f1", "best")
 
 
+# Settings searched for the vector models, in the order ties are broken.
+# (C, iteration cap) for logistic regression; (trees, depth) for forests,
+# where depth None means as deep as MLlib allows.
+LOGISTIC_GRID = ((0.1, 1000), (0.1, 2000), (1.0, 1000), (1.0, 2000), (10.0, 1000), (10.0, 2000))
+FOREST_GRID = ((50, None), (50, 10), (100, None), (100, 10))
+MAX_FOREST_DEPTH = 30
+
+
+def macro_f1(pred: DataFrame) -> float:
+    """Plain mean of both classes' F1 for (label, prediction) rows."""
+    return float(ev.scores(ev.confusion_matrix(pred), averages=("macro",)).first()["f1"])
+
+
+def _predicted(model, rows: DataFrame) -> DataFrame:
+    return model.transform(rows).select("label", F.col("prediction").cast("int").alias("prediction"))
+
+
+def context_vectors(docs: DataFrame, fold: int, hi: int) -> tuple:
+    """Training and held-out vectors of one cross-validation context.
+
+    Folds other than ``fold`` fit the vocabulary and IDF; ``fold`` is held
+    out. Terms are limited to ``hi`` tokens, so one n-gram column serves
+    every n-gram length of the grid.
+    """
+    split = F.when(F.col("fold") == fold, "test").otherwise("train")
+    grams = F.filter("grams", lambda g: F.size(F.split(g, " ")) <= hi)
+    feats = TextFeatures(docs.select("review_id", "label", split.alias("split"), grams.alias("grams")))
+    _, vec = _vectors(feats)
+    vec = cut_lineage(vec.select("review_id", "label", "split", "features"))
+    train = cut_lineage(fit_input(_balanced(vec.where(F.col("split") == "train"))))
+    return train, vec.where(F.col("split") == "test")
+
+
+def _logistic_chain(train, held, total_weight, c, caps) -> dict:
+    """Held-out macro F1 for one C over increasing iteration caps.
+
+    A fit that converges before its cap is the same model under every
+    larger cap (the optimizer path is deterministic), so larger caps are
+    fitted only when the smaller one ran out of iterations.
+    """
+    out = {}
+    for i, cap in enumerate(caps):
+        model = _logistic(total_weight, c, cap).fit(train)
+        out[("logistic_regression", (c, cap))] = f1 = macro_f1(_predicted(model, held))
+        if model.summary.totalIterations < cap - 1:
+            for larger in caps[i + 1:]:
+                out[("logistic_regression", (c, larger))] = f1
+            break
+    return out
+
+
+def _forest_score(train, held, trees, depth) -> dict:
+    model = _forest(trees, depth or MAX_FOREST_DEPTH).fit(train)
+    return {("random_forest", (trees, depth)): macro_f1(_predicted(model, held))}
+
+
+def cross_validate_vector_models(docs: DataFrame, k: int = 3, max_ngrams=MAX_NGRAMS,
+                                 logistic_grid=LOGISTIC_GRID, forest_grid=FOREST_GRID,
+                                 parallelism: int = 4) -> dict:
+    """Per-fold held-out macro F1 of every logistic and forest setting,
+    keyed by (model, longest n-gram, setting).
+
+    Each (fold, n-gram length) context fits its features once; its model
+    settings are fitted concurrently as separate Spark jobs, the way a
+    parallel cross-validator does.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+    caps_by_c = {}
+    for c, cap in logistic_grid:
+        caps_by_c.setdefault(c, []).append(cap)
+    per_fold = {}
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        for hi in max_ngrams:
+            for fold in range(k):
+                train, held = context_vectors(docs, fold, hi)
+                total_weight = train.agg(F.sum("weight")).first()[0]
+                jobs = [pool.submit(_logistic_chain, train, held, total_weight, c, sorted(caps))
+                        for c, caps in caps_by_c.items()]
+                jobs += [pool.submit(_forest_score, train, held, t, d) for t, d in forest_grid]
+                for job in jobs:
+                    for (family, key), f1 in job.result().items():
+                        per_fold.setdefault((family, hi, key), []).append(f1)
+                train.unpersist()
+    return per_fold
+
+
+TUNING_SCHEMA = ("model string, max_ngram int, alpha double, c double, max_iter int, trees int, "
+                 "max_depth int, mean_macro_f1 double, min_macro_f1 double, max_macro_f1 double, "
+                 "best boolean, test_macro_f1 double")
+
+
+def tune_sentiment_models(spark: SparkSession, root: str) -> DataFrame:
+    """Three-fold grid search for the three text models, then a refit of each
+    model's best setting on all training rows.
+
+    Naive Bayes searches longest n-gram x smoothing, logistic regression
+    n-gram x C x iteration cap, the forest n-gram x trees x depth (depth
+    null: unlimited, capped at MLlib's 30). Settings are ranked by mean
+    held-out macro F1 (ties: the shorter n-gram, then grid order). The best
+    of each model is refitted on the training rows, saved, and scored on
+    the test rows (``test_macro_f1``).
+    """
+    from opinio.operators import sampling as sp
+    docs = featurized(spark, root, stem=True, hi=max(MAX_NGRAMS)).where(F.col("split") == "train")
+    docs = cut_lineage(sp.stratified_folds(docs.select("review_id", "label", "grams"), "review_id", "label", 3, 42))
+
+    rows = []
+    for r in cross_validate_nb(docs).collect():
+        rows.append(dict(model="naive_bayes", max_ngram=r["max_ngram"], alpha=r["alpha"],
+                         mean_macro_f1=r["mean_macro_f1"], min_macro_f1=r["min_macro_f1"],
+                         max_macro_f1=r["max_macro_f1"], order=(r["max_ngram"], ALPHAS.index(r["alpha"]))))
+    for (family, hi, key), f1s in cross_validate_vector_models(docs).items():
+        row = dict(model=family, max_ngram=hi, mean_macro_f1=sum(f1s) / len(f1s),
+                   min_macro_f1=min(f1s), max_macro_f1=max(f1s))
+        if family == "logistic_regression":
+            row.update(c=key[0], max_iter=key[1], order=(hi, LOGISTIC_GRID.index(key)))
+        else:
+            row.update(trees=key[0], max_depth=key[1], order=(hi, FOREST_GRID.index(key)))
+        rows.append(row)
+
+    best = {}
+    for row in rows:
+        cur = best.get(row["model"])
+        if cur is None or (-row["mean_macro_f1"], row["order"]) < (-cur["mean_macro_f1"], cur["order"]):
+            best[row["model"]] = row
+    for family, row in best.items():
+        row["test_macro_f1"] = _refit_best(spark, root, family, row)
+
+    cols = [c.split()[0] for c in TUNING_SCHEMA.split(", ")]
+    out = [tuple(row is best[row["model"]] if c == "best" else row.get(c) for c in cols) for row in rows]
+    return spark.createDataFrame(out, TUNING_SCHEMA)
+
+
+def _refit_best(spark: SparkSession, root: str, family: str, setting: dict) -> float:
+    """Refit one tuned setting on all training rows, save it, and return its
+    macro F1 on the test rows."""
+    hi = setting["max_ngram"]
+    if family == "naive_bayes":
+        _, model, scored = _nb(spark, root, stem=True, hi=hi, alpha=setting["alpha"])
+        write_table(model, new_output_path(spark, "tuned_nb_model"))
+        return macro_f1(scored.where(F.col("split") == "test"))
+    feats = TextFeatures(featurized(spark, root, stem=True, hi=hi))
+    _, vec = _vectors(feats)
+    train = fit_input(_balanced(vec.where(F.col("split") == "train")))
+    if family == "logistic_regression":
+        total_weight = train.agg(F.sum("weight")).first()[0]
+        model = _logistic(total_weight, setting["c"], setting["max_iter"]).fit(train)
+        name = "tuned_lr_model"
+    else:
+        model = _forest(setting["trees"], setting["max_depth"] or MAX_FOREST_DEPTH).fit(train)
+        name = "tuned_rf_model"
+    model.write().save(new_output_path(spark, name))
+    return macro_f1(_predicted(model, vec.where(F.col("split") == "test")))
+
+
 # --- stemming and model persistence -----------------------------------------
 
 def stem_corpus(spark: SparkSession, root: str) -> DataFrame:
