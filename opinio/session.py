@@ -9,13 +9,9 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution (coalescing and skew-join
 # splitting), UTC timestamps, Arrow batches for the few Python steps.
-# Text cleaning and lexicon scoring cost far more CPU per byte than the
-# shuffles feeding them, so small shuffle outputs are coalesced no further
-# than 256 KB partitions; large shuffles are unaffected.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
