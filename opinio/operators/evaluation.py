@@ -173,3 +173,34 @@ def early_stop(history: DataFrame, patience: int = 3, loss: str = "test_loss") -
     return (stops.join(best, "run", "left")
             .select("run", F.col("stop_epoch").cast("int"), "stopped",
                     F.col("__b.epoch").cast("int").alias("best_epoch"), F.col("__b")[loss].alias("best_loss")))
+
+
+def macro_f1(pred: DataFrame, label: str = "label", prediction: str = "prediction") -> float:
+    """Plain mean of both classes' F1 (a zero denominator gives 0)."""
+    p = pred.select(F.col(label).cast("int").alias("label"), F.col(prediction).cast("int").alias("prediction"))
+    return float(scores(confusion_matrix(p), averages=("macro",)).first()["f1"])
+
+
+try:
+    from pyspark.ml.evaluation import Evaluator
+    from pyspark.ml.param.shared import HasLabelCol, HasPredictionCol
+
+    class MacroF1Evaluator(Evaluator, HasLabelCol, HasPredictionCol):
+        """Macro F1 for MLlib tuning (``CrossValidator``, ``TrainValidationSplit``).
+
+        MLlib's multiclass ``f1`` weights classes by size; model selection
+        here ranks settings by the unweighted mean of the two classes' F1.
+        Larger is better.
+        """
+
+        def __init__(self, labelCol: str = "label", predictionCol: str = "prediction"):
+            super().__init__()
+            self._set(labelCol=labelCol, predictionCol=predictionCol)
+
+        def _evaluate(self, dataset: DataFrame) -> float:
+            return macro_f1(dataset, self.getLabelCol(), self.getPredictionCol())
+
+        def isLargerBetter(self) -> bool:
+            return True
+except ImportError:
+    MacroF1Evaluator = None

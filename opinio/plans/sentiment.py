@@ -388,9 +388,7 @@ FOREST_GRID = ((50, None), (50, 10), (100, None), (100, 10))
 MAX_FOREST_DEPTH = 30
 
 
-def macro_f1(pred: DataFrame) -> float:
-    """Plain mean of both classes' F1 for (label, prediction) rows."""
-    return float(ev.scores(ev.confusion_matrix(pred), averages=("macro",)).first()["f1"])
+macro_f1 = ev.macro_f1
 
 
 def _predicted(model, rows: DataFrame) -> DataFrame:

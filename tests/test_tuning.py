@@ -49,3 +49,28 @@ def test_macro_f1_by_hand(spark):
     assert abs(st.macro_f1(pred) - (2 / 3 + 1 / 2) / 2) < 1e-12
     only_ones = spark.createDataFrame([(1, 1), (1, 1)], "label int, prediction int")
     assert st.macro_f1(only_ones) == 0.5
+
+
+def test_macro_f1_evaluator_in_cross_validator(spark):
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.linalg import Vectors, VectorUDT
+    from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
+    from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+    from opinio.operators.evaluation import MacroF1Evaluator
+
+    ev = MacroF1Evaluator()
+    pred = spark.createDataFrame([(1, 1.0), (1, 1.0), (1, 0.0), (0, 0.0), (0, 1.0)], "label int, prediction double")
+    assert abs(ev.evaluate(pred) - (2 / 3 + 1 / 2) / 2) < 1e-12
+    # Made-up points: class 1 has a positive first coordinate.
+    rows = [(Vectors.dense([x, 1.0]), 1.0 if x > 0 else 0.0, i % 3)
+            for i, x in enumerate([-3.0, -2.0, -1.5, -1.0, -0.5, 0.5, 1.0, 1.5, 2.0, 3.0, -2.5, 2.5])]
+    schema = StructType([StructField("features", VectorUDT()), StructField("label", DoubleType()),
+                         StructField("fold", IntegerType())])
+    data = spark.createDataFrame(rows, schema)
+    lr = LogisticRegression()
+    grid = ParamGridBuilder().addGrid(lr.regParam, [0.01, 100.0]).build()
+    cv = CrossValidator(estimator=lr, estimatorParamMaps=grid, evaluator=ev, foldCol="fold", numFolds=3)
+    model = cv.fit(data)
+    assert len(model.avgMetrics) == 2
+    assert model.avgMetrics[0] >= model.avgMetrics[1]
+    assert model.avgMetrics[0] > 0.9
