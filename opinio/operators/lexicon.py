@@ -60,6 +60,53 @@ def _shift(arr: Column, d: int) -> Column:
     return F.slice(F.concat(pad, arr), 1, F.size(arr))
 
 
+def raw_tokens(text) -> Column:
+    """White-space separated tokens of a text as written; null text gives none."""
+    return F.coalesce(F.regexp_extract_all(col_(text), F.lit(TOKEN), 0), F.array().cast("array<string>"))
+
+
+def normalized_tokens(tokens) -> Column:
+    """Tokens lowercased with ASCII punctuation stripped at both ends: the
+    form looked up in the lexicon."""
+    return F.transform(col_(tokens), lambda x: F.lower(F.regexp_replace(x, rf"^{ASCII_PUNCT}+|{ASCII_PUNCT}+$", "")))
+
+
+def coverage(df: DataFrame, text_cols, lexicon: Lexicon) -> DataFrame:
+    """Per text column: reviews, reviews with any token, reviews with at
+    least one valenced lexicon word, tokens and valenced tokens, with shares.
+
+    All columns are measured in one pass and one global aggregate whose
+    partial sums combine map-side; the single result row is then unpivoted
+    to one row per column.
+    """
+    vmap = lexicon.valence_map()
+    cols = list(text_cols)
+    per_row = {}
+    for i, c in enumerate(cols):
+        toks = normalized_tokens(raw_tokens(c))
+        per_row[f"__n{i}"] = F.size(toks)
+        per_row[f"__h{i}"] = F.size(F.filter(toks, lambda x: F.map_contains_key(vmap, x)))
+    sizes = df.select(*[e.alias(k) for k, e in per_row.items()])
+    aggs = [F.count(F.lit(1)).alias("__reviews")]
+    for i in range(len(cols)):
+        n, h = F.col(f"__n{i}"), F.col(f"__h{i}")
+        aggs += [F.count(F.when(n > 0, 1)).alias(f"__rt{i}"), F.count(F.when(h > 0, 1)).alias(f"__rl{i}"),
+                 F.coalesce(F.sum(n), F.lit(0)).cast("long").alias(f"__nt{i}"),
+                 F.coalesce(F.sum(h), F.lit(0)).cast("long").alias(f"__lt{i}")]
+    totals = sizes.agg(*aggs)
+    rows = F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col("__reviews").alias("n_reviews"),
+                 F.col(f"__rt{i}").alias("reviews_with_tokens"), F.col(f"__rl{i}").alias("reviews_with_lexicon_word"),
+                 F.col(f"__nt{i}").alias("n_tokens"), F.col(f"__lt{i}").alias("lexicon_tokens"))
+        for i, c in enumerate(cols)]))
+    out = totals.select(rows.alias("r")).select("r.*")
+    return out.select(
+        "column_name", "n_reviews", "reviews_with_tokens", "reviews_with_lexicon_word",
+        F.try_divide(F.col("reviews_with_lexicon_word").cast("double"), F.col("reviews_with_tokens")).alias("review_share"),
+        "n_tokens", "lexicon_tokens",
+        F.try_divide(F.col("lexicon_tokens").cast("double"), F.col("n_tokens")).alias("token_share"))
+
+
 def score_columns(df: DataFrame, text_cols: dict, lexicon: Lexicon) -> DataFrame:
     """Add one score column per ``{output: text_column}``.
 
@@ -70,11 +117,8 @@ def score_columns(df: DataFrame, text_cols: dict, lexicon: Lexicon) -> DataFrame
     vmap, rmap = lexicon.valence_map(), lexicon.role_map()
     outs = list(text_cols)
     t = {out: f"__{out}" for out in outs}
-    df = df.withColumns({f"{t[o]}_tok": F.coalesce(F.regexp_extract_all(col_(text_cols[o]), F.lit(TOKEN), 0),
-                                                   F.array().cast("array<string>")) for o in outs})
-    df = df.withColumns({f"{t[o]}_norm": F.transform(
-        f"{t[o]}_tok", lambda x: F.lower(F.regexp_replace(x, rf"^{ASCII_PUNCT}+|{ASCII_PUNCT}+$", "")))
-        for o in outs})
+    df = df.withColumns({f"{t[o]}_tok": raw_tokens(text_cols[o]) for o in outs})
+    df = df.withColumns({f"{t[o]}_norm": normalized_tokens(f"{t[o]}_tok") for o in outs})
     stage = {}
     for o in outs:
         stage[f"{t[o]}_up"] = F.transform(f"{t[o]}_tok", lambda x: (F.upper(x) == x) & (F.lower(x) != x))

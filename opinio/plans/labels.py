@@ -40,6 +40,17 @@ def label_combined(spark: SparkSession, root: str) -> DataFrame:
                          F.when(tx.is_nonblank("__text"), label).cast("int").alias("label_blank_null"))
 
 
+def lexicon_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """How much of the cleaned corpus the sentiment lexicon can see: per
+    review text, the share of non-empty reviews with at least one valenced
+    lexicon word and the share of tokens that are such words. Reviews with
+    no lexicon word score 0 and fall to the label's default side, so low
+    coverage means labels decided by the threshold rather than the text."""
+    from opinio.operators.lexicon import coverage
+    corpus = cp.cleaned(spark, root, "final")
+    return coverage(corpus, ["positive_review", "negative_review"], cp.lexicon(spark, root))
+
+
 def _length_label(df: DataFrame) -> DataFrame:
     lab = F.when(F.col("pos_count_supplied") >= F.col("neg_count_supplied"), 1).otherwise(0)
     return df.withColumn("label", F.coalesce(lab, F.lit(0)).cast("int"))

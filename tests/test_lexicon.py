@@ -28,3 +28,52 @@ def test_scores(spark, text, score):
 def test_null_text_scores_zero(spark):
     df = spark.createDataFrame([(1, None)], "id long, t string")
     assert score_columns(df, {"s": "t"}, Lexicon(ROWS)).first()["s"] == 0.0
+
+
+def _brute_coverage(texts, valence):
+    import re
+    import string
+    reviews = with_tokens = with_word = tokens = hits = 0
+    for t in texts:
+        reviews += 1
+        toks = [w.strip(string.punctuation).lower() for w in re.findall(r"[^\s\x1c-\x1f]+", t or "")]
+        n = len(toks)
+        h = sum(1 for w in toks if w in valence)
+        with_tokens += n > 0
+        with_word += h > 0
+        tokens += n
+        hits += h
+    return reviews, with_tokens, with_word, tokens, hits
+
+
+def test_coverage_matches_brute_force(spark):
+    from opinio.operators.lexicon import coverage
+    # Made-up texts, with null, empty, blank, punctuation-only and capitals.
+    texts = ["Great room, GOOD view!", "the room", None, "", "   ", "...", "not bad but noisy",
+             "very very", "clean\tclean\nclean", "terrible!!! terrible?"]
+    other = ["good", None, "", "room", "bad", "x", "y", "z", "good good", "meh"]
+    df = spark.createDataFrame(list(zip(texts, other)), "a string, b string")
+    lex = Lexicon(ROWS)
+    got = {r["column_name"]: r for r in coverage(df, ["a", "b"], lex).collect()}
+    for col, values in (("a", texts), ("b", other)):
+        reviews, with_tokens, with_word, tokens, hits = _brute_coverage(values, lex.valence)
+        r = got[col]
+        assert (r["n_reviews"], r["reviews_with_tokens"], r["reviews_with_lexicon_word"],
+                r["n_tokens"], r["lexicon_tokens"]) == (reviews, with_tokens, with_word, tokens, hits)
+        assert r["review_share"] == pytest.approx(with_word / with_tokens)
+        assert r["token_share"] == pytest.approx(hits / tokens)
+
+
+def test_lexicon_coverage_job_on_odd_tables(spark):
+    from opinio.plans import corpus as cp
+    from opinio.plans.labels import lexicon_coverage
+    from tests.conftest import data_dir
+    root = data_dir("odd")
+    rows = lexicon_coverage(spark, root).collect()
+    n = cp.cleaned(spark, root, "final").count()
+    assert sorted(r["column_name"] for r in rows) == ["negative_review", "positive_review"]
+    for r in rows:
+        assert r["n_reviews"] == n
+        assert r["reviews_with_lexicon_word"] <= r["reviews_with_tokens"] <= r["n_reviews"]
+        assert r["lexicon_tokens"] <= r["n_tokens"]
+        assert r["token_share"] is None or 0.0 <= r["token_share"] <= 1.0
