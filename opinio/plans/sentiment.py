@@ -255,6 +255,42 @@ def top_terms_importance(spark: SparkSession, root: str, trees: int = 100, depth
     return top_terms(imp, order="high").select("rank", "term", F.col("weight").alias("importance"))
 
 
+def sentiment_model_summary(spark: SparkSession, root: str) -> DataFrame:
+    """The three text models side by side on one shared feature build.
+
+    Stemmed 1-3-gram TF-IDF fitted once on the training rows feeds Naive
+    Bayes (even prior), class-balanced logistic regression (C 10) and a
+    class-balanced forest of 100 trees; an always-majority baseline (the
+    commonest training label, ties 1) completes the table. One row per model:
+    test accuracy and macro precision, recall and F1, the training macro F1,
+    and the train-minus-test F1 gap.
+    """
+    feats, _, nb_scored = _nb(spark, root, stem=True)
+    _, vec = _vectors(feats)
+    vec = cut_lineage(vec.select("review_id", "label", "split", "features"))
+    train = cut_lineage(fit_input(_balanced(vec.where(F.col("split") == "train"))))
+    total_weight = train.agg(F.sum("weight")).first()[0]
+    logistic = _logistic(total_weight, 10.0, 1000).fit(train)
+    forest = _forest(100, 30).fit(train)
+    counts = dict(nb_scored.where(F.col("split") == "train").groupBy("label").count().collect())
+    majority = 1 if counts.get(1, 0) >= counts.get(0, 0) else 0
+
+    def rows(name, df):
+        return df.select(F.lit(name).alias("model"), "split", F.col("label").cast("int").alias("label"),
+                         F.col("prediction").cast("int").alias("prediction"))
+
+    preds = (rows("naive_bayes", nb_scored)
+             .unionByName(rows("logistic_regression", logistic.transform(vec)))
+             .unionByName(rows("random_forest", forest.transform(vec)))
+             .unionByName(rows("majority", nb_scored.withColumn("prediction", F.lit(majority)))))
+    s = ev.scores(ev.confusion_matrix(preds, ["model", "split"]), ["model", "split"], averages=("macro",))
+    test = s.where(F.col("split") == "test").select("model", "accuracy", "precision", "recall", "f1")
+    train_f1 = s.where(F.col("split") == "train").select("model", F.col("f1").alias("train_f1"))
+    return (test.join(train_f1, "model", "left")
+            .select("model", "accuracy", "precision", "recall", "f1", "train_f1",
+                    (F.col("train_f1") - F.col("f1")).alias("f1_gap")))
+
+
 # --- hashed-feature model -------------------------------------------------
 
 def hashed_corpus(spark: SparkSession, root: str) -> DataFrame:
