@@ -166,12 +166,14 @@ def _vectors(feats: TextFeatures) -> tuple:
 
 
 def fit_input(df: DataFrame) -> DataFrame:
-    """Training rows for an iterative MLlib fit, spread over at least as
-    many partitions as the cluster has task slots.
+    """Training rows for a forest fit, spread over at least as many
+    partitions as the cluster has task slots.
 
     Small corpora arrive in one partition after adaptive coalescing, which
-    would run every tree level or optimizer pass as a single task; large
-    inputs already hold more partitions and are left as they are.
+    would grow every tree level as a single task; large inputs already hold
+    more partitions and are left as they are. Logistic regression does
+    little work per pass, so its input keeps its partitioning: more tasks
+    there only add per-iteration overhead.
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < slots:
@@ -216,7 +218,7 @@ def train_sentiment_lr(spark: SparkSession, root: str, c: float = 10.0, max_iter
     """Class-balanced L2 logistic regression (C = 10) on the same features."""
     feats = TextFeatures(featurized(spark, root, stem=True))
     terms, vec = _vectors(feats)
-    train = fit_input(_balanced(vec.where(F.col("split") == "train")))
+    train = _balanced(vec.where(F.col("split") == "train"))
     total_weight = train.agg(F.sum("weight")).first()[0]
     model = _logistic(total_weight, c, max_iter).fit(train)
     model.write().save(new_output_path(spark, "sentiment_lr_model"))
@@ -268,10 +270,10 @@ def sentiment_model_summary(spark: SparkSession, root: str) -> DataFrame:
     feats, _, nb_scored = _nb(spark, root, stem=True)
     _, vec = _vectors(feats)
     vec = cut_lineage(vec.select("review_id", "label", "split", "features"))
-    train = cut_lineage(fit_input(_balanced(vec.where(F.col("split") == "train"))))
+    train = cut_lineage(_balanced(vec.where(F.col("split") == "train")))
     total_weight = train.agg(F.sum("weight")).first()[0]
     logistic = _logistic(total_weight, 10.0, 1000).fit(train)
-    forest = _forest(100, 30).fit(train)
+    forest = _forest(100, 30).fit(fit_input(train))
     counts = dict(nb_scored.where(F.col("split") == "train").groupBy("label").count().collect())
     majority = 1 if counts.get(1, 0) >= counts.get(0, 0) else 0
 
@@ -443,7 +445,7 @@ def context_vectors(docs: DataFrame, fold: int, hi: int) -> tuple:
     feats = TextFeatures(docs.select("review_id", "label", split.alias("split"), grams.alias("grams")))
     _, vec = _vectors(feats)
     vec = cut_lineage(vec.select("review_id", "label", "split", "features"))
-    train = cut_lineage(fit_input(_balanced(vec.where(F.col("split") == "train"))))
+    train = cut_lineage(_balanced(vec.where(F.col("split") == "train")))
     return train, vec.where(F.col("split") == "test")
 
 
@@ -466,7 +468,7 @@ def _logistic_chain(train, held, total_weight, c, caps) -> dict:
 
 
 def _forest_score(train, held, trees, depth) -> dict:
-    model = _forest(trees, depth or MAX_FOREST_DEPTH).fit(train)
+    model = _forest(trees, depth or MAX_FOREST_DEPTH).fit(fit_input(train))
     return {("random_forest", (trees, depth)): macro_f1(_predicted(model, held))}
 
 
@@ -557,13 +559,13 @@ def _refit_best(spark: SparkSession, root: str, family: str, setting: dict) -> f
         return macro_f1(scored.where(F.col("split") == "test"))
     feats = TextFeatures(featurized(spark, root, stem=True, hi=hi))
     _, vec = _vectors(feats)
-    train = fit_input(_balanced(vec.where(F.col("split") == "train")))
+    train = _balanced(vec.where(F.col("split") == "train"))
     if family == "logistic_regression":
         total_weight = train.agg(F.sum("weight")).first()[0]
         model = _logistic(total_weight, setting["c"], setting["max_iter"]).fit(train)
         name = "tuned_lr_model"
     else:
-        model = _forest(setting["trees"], setting["max_depth"] or MAX_FOREST_DEPTH).fit(train)
+        model = _forest(setting["trees"], setting["max_depth"] or MAX_FOREST_DEPTH).fit(fit_input(train))
         name = "tuned_rf_model"
     model.write().save(new_output_path(spark, name))
     return macro_f1(_predicted(model, vec.where(F.col("split") == "test")))
