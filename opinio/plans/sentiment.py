@@ -498,7 +498,6 @@ def cross_validate_vector_models(docs: DataFrame, k: int = 3, max_ngrams=MAX_NGR
                 for job in jobs:
                     for (family, key), f1 in job.result().items():
                         per_fold.setdefault((family, hi, key), []).append(f1)
-                train.unpersist()
     return per_fold
 
 
