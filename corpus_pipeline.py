@@ -17,7 +17,7 @@ from opinio.llm.vocabulary import tokenizer_file
 from opinio.session import new_output_path
 
 #: Near copies share this percentage of their n-grams of so many words.
-N_GRAM_WORDS, SIMILAR_PERCENT = 5, 80
+N_GRAM_WORDS, SIMILAR_PERCENT = 5, 90
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -85,11 +85,13 @@ def plan(band: int, percent: int) -> tuple[int, int, bool]:
     low, high = max(1, math.ceil(BAND ** band - 1e-6)), math.ceil(BAND ** (band + 1) - 1e-6)
     differ = high * (100 - percent) // percent
     nearly_empty = lambda m: m * (1 + low / m) * math.exp(-low / m)
+    enough = lambda m: nearly_empty(m) + 2 * math.sqrt(nearly_empty(m))
     spare = 0
-    while differ and spare < 1 + 2 * nearly_empty(differ + 1 + spare) and spare < differ:
+    while spare < differ and spare < enough(differ + 1 + spare):
         spare += 1
     exact, halved = differ + 1 + spare, differ // 2 + 1
-    if differ and exact + EMPTY_COST * nearly_empty(exact) > high + halved + EMPTY_COST * nearly_empty(halved):
+    cost = exact + EMPTY_COST * max(0, enough(exact) - spare)
+    if differ and cost > high + halved + EMPTY_COST * nearly_empty(halved):
         return halved, 0, True
     return exact, spare, False
 
