@@ -36,6 +36,8 @@ BAND = 1.5
 EMPTY_COST = 200
 #: N-grams in a block of a family.
 BLOCK = 100_000
+#: Texts whose n-grams a task holds at once.
+ROWS_AT_ONCE = 1000
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -153,8 +155,12 @@ def similar_documents(docs: DataFrame, size: int, percent: int) -> DataFrame:
     linked with nothing. Rows that repeat are near copies of each other.
     N-grams are compared by 64-bit hashes.
     """
-    def sign(batches):
+    def parts(batches):
         for batch in batches:
+            yield from (batch.iloc[at:at + ROWS_AT_ONCE] for at in range(0, len(batch), ROWS_AT_ONCE))
+
+    def sign(batches):
+        for batch in parts(batches):
             sets = n_gram_sets(batch["text"].tolist(), size)
             yield pd.DataFrame({"doc_id": batch["doc_id"], "n": [len(s) for s in sets], "same": [set_id(s) for s in sets],
                                 "signatures": [signatures(s, percent).astype(np.int64) if len(s) else [] for s in sets]})
@@ -171,7 +177,7 @@ def similar_documents(docs: DataFrame, size: int, percent: int) -> DataFrame:
     wanted = members.join(blocks, "root").select("root", "same", "first_id", "blocks")
 
     def gather(batches):
-        for batch in batches:
+        for batch in parts(batches):
             sets = n_gram_sets(batch["text"].tolist(), size)
             found = batch[["root", "same", "blocks"]].assign(grams=[s.tobytes() for s in sets])
             yield found[np.array([set_id(s) for s in sets], np.int64) == found["same"].to_numpy()]

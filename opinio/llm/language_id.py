@@ -25,8 +25,8 @@ TRAINING_TEXTS, TRAINING_CHARACTERS = 3000, 1500
 BUCKETS = 1 << 18
 #: Words of one language in a row in the code-switched training sequences, and steps of the fit.
 SPAN, SPANS, STEPS = 24, 4, 40
-#: Words that are labelled at once.
-WORDS_AT_ONCE = 1_000_000
+#: Words that are labelled at once, and distinct words that are scored at once.
+WORDS_AT_ONCE, DISTINCT_AT_ONCE = 250_000, 20_000
 letters = re.compile(r"[^\W\d_]+").findall
 
 
@@ -144,9 +144,14 @@ def fit(texts: list[str], labels: list[str]) -> Model:
 
 
 def fit_on(labelled: DataFrame) -> Model:
-    """Fit on a bounded sample of ``labelled`` (doc_id, text, lang): the rows whose hashed doc_id is smallest."""
-    sample = (labelled.where("text is not null and lang is not null")
-              .select(F.xxhash64("doc_id").alias("at"), F.substring("text", 1, TRAINING_CHARACTERS).alias("text"), F.col("lang").cast("string").alias("lang"))
+    """Fit on a bounded sample of ``labelled`` (doc_id, text, lang): the rows whose hashed doc_id is smallest.
+
+    Only about twice as many rows as are taken reach the driver's selection.
+    """
+    usable = labelled.where("text is not null and lang is not null")
+    share = min(1.0, 2 * TRAINING_TEXTS / max(1, usable.count()))
+    sample = (usable.withColumn("at", F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40))).where(F.col("at") < int(share * (1 << 40)))
+              .select("at", F.substring("text", 1, TRAINING_CHARACTERS).alias("text"), F.col("lang").cast("string").alias("lang"))
               .orderBy("at", "text").limit(TRAINING_TEXTS).collect())
     return fit([r["text"] for r in sample], [r["lang"] for r in sample])
 
@@ -163,7 +168,8 @@ def label_texts(texts: list[str], model: Model) -> tuple[list[str], list[float]]
     if not number or not model.labels:
         return names, chances
     distinct = list(number)
-    by_word = np.concatenate([word_scores(distinct[at:at + 100_000], model.weights) for at in range(0, len(distinct), 100_000)])
+    by_word = np.concatenate([word_scores(distinct[at:at + DISTINCT_AT_ONCE], model.weights)
+                              for at in range(0, len(distinct), DISTINCT_AT_ONCE)])
     order = sorted((i for i in range(len(texts)) if len(codes[i])), key=lambda i: -len(codes[i]))
     while order:
         total, n = 0, 0

@@ -21,7 +21,7 @@ from opinio.llm.vocabulary import pre_tokens, tokenizer_file
 VOCABULARY_FILE = "byte_bpe_50k.json"
 TOKEN_LIMIT = 512
 #: Merged pre-tokens that a task remembers; beyond that it starts afresh.
-REMEMBERED = 2_000_000
+REMEMBERED = 600_000
 
 
 def token_counts_of(tokenizer: Tokenizer, words: list[str]) -> list[int]:
