@@ -148,6 +148,11 @@ def repeated_runs(suffixes: DataFrame) -> DataFrame:
     return array.mapInPandas(scan, "host string, head string")
 
 
+def pack(blocks: list[tuple[int, str]]) -> bytes:
+    """``blocks`` in few bytes; those that state another role keep their place but not their text."""
+    return zlib.compress(json.dumps([(k, "" if k == STATED else t) for k, t in blocks], ensure_ascii=False).encode("utf-8", "surrogatepass"), 1)
+
+
 def main_text(blocks: list[tuple[int, str]], repeated: set[tuple[int, int]]) -> str:
     """Text of the blocks that aren't boilerplate; ``repeated`` has (place, start) of the runs to remove."""
     kept = []
@@ -173,7 +178,7 @@ def extract(pages: DataFrame) -> DataFrame:
 
     def parse(batches):
         for batch in batches:
-            packed = [zlib.compress(json.dumps(stretches(blocks_of(page or "")), ensure_ascii=False).encode("utf-8", "surrogatepass"), 1) for page in batch["html"]]
+            packed = [pack(stretches(blocks_of(page or ""))) for page in batch["html"]]
             yield batch[["row", "page_id", "url"]].assign(blocks=packed)
 
     def outside(batches):
@@ -186,7 +191,8 @@ def extract(pages: DataFrame) -> DataFrame:
     path = new_output_path(pages.sparkSession, "suffixes")
     rows.select("row", "host", "html").mapInPandas(outside, "host string, head string, suffix string, row long, place int, start int").write.parquet(path)
     suffixes = pages.sparkSession.read.parquet(path)
-    runs = (suffixes.join(repeated_runs(suffixes), ["host", "head"]).groupBy("row")
+    run = F.xxhash64("host", "head").alias("run")
+    runs = (suffixes.select(run, "row", "place", "start").join(repeated_runs(suffixes).select(run), "run").groupBy("row")
             .agg(F.collect_list(F.struct("place", "start")).alias("repeated")))
 
     @F.pandas_udf("string")
