@@ -12,25 +12,24 @@ from pyspark.sql import functions as F
 
 from opinio.functions.text import col_
 
-# (suffix pattern, replacement), tried in order; the first rule that
-# matches with a stem of at least three characters wins.
+# (least letters before the suffix, suffix pattern, replacement), tried in
+# order; the first rule that fits wins.
 SUFFIX_RULES = [
-    (r"sses$", "ss"), (r"ies$", "i"), (r"ational$", "ate"), (r"tional$", "tion"),
-    (r"iveness$", "ive"), (r"fulness$", "ful"), (r"ousness$", "ous"), (r"ization$", "ize"),
-    (r"ation$", "ate"), (r"ingly$", ""), (r"edly$", ""), (r"ing$", ""), (r"ed$", ""),
-    (r"ly$", ""), (r"ness$", ""), (r"ment$", ""), (r"s$", ""),
+    (0, r"sses$", "ss"), (2, r"ies$", "i"), (3, r"ational$", "ate"), (3, r"tional$", "tion"),
+    (3, r"iveness$", "ive"), (3, r"fulness$", "ful"), (3, r"ousness$", "ous"), (3, r"ization$", "ize"),
+    (3, r"ation$", "ate"), (3, r"ingly$", ""), (3, r"edly$", ""), (3, r"eed$", "ee"),
+    (2, r"([^aeiouylsz])\1(?:ed|ing)$", "$1"), (3, r"ing$", ""), (3, r"(?<!e)ed$", ""),
+    (3, r"(?<=[cdeghklmnrt])ly$", ""), (3, r"ness$", ""), (3, r"ment$", ""),
+    (2, r"(?<=[^aeiou])y$", "i"), (3, r"(?<![sui])s$", ""),
 ]
 
 
 def stem(token) -> Column:
+    """The token without its suffix. The letters before the suffix decide whether a rule fits, so ``station`` stays whole."""
     t = col_(token)
     out = t
-    for pattern, repl in reversed(SUFFIX_RULES):
-        candidate = F.regexp_replace(t, pattern, repl)
-        ok = t.rlike(pattern) & (F.length(candidate) >= 3) & ~t.rlike(r"ss$|us$|is$")
-        if pattern in (r"sses$",):
-            ok = t.rlike(pattern)
-        out = F.when(ok, candidate).otherwise(out)
+    for least, pattern, repl in reversed(SUFFIX_RULES):
+        out = F.when(t.rlike(f"^.{{{least},}}{pattern}"), F.regexp_replace(t, pattern, repl)).otherwise(out)
     return out
 
 

@@ -4,6 +4,7 @@ uploads and scoring."""
 
 from __future__ import annotations
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -157,7 +158,6 @@ def fit_image_head(spark: SparkSession, root: str):
 
 
 def _score(model, df):
-    from pyspark.ml.functions import vector_to_array
     out = model.transform(df).withColumn("probability", vector_to_array("probability")[1])
     return out.withColumn("prediction", F.when(F.col("probability") > 0.5, 1).otherwise(0).cast("int"))
 
@@ -172,7 +172,7 @@ def train_image_head(spark: SparkSession, root: str) -> DataFrame:
     scored = _score(model, emb)
     from opinio.plans.training import epoch_metrics, store_history
     hist_in = scored.select(F.lit("image-head").alias("run"), F.lit(1).alias("epoch"), "split", "label",
-                            "prediction", F.log(F.col("probability") / (1 - F.col("probability"))).alias("z"))
+                            "prediction", vector_to_array("rawPrediction")[1].alias("z"))
     store_history(spark, epoch_metrics(hist_in))
     return scored.where(F.col("split") == "test").select("image_id", "label", "probability", "prediction")
 

@@ -90,10 +90,10 @@ def latest_history(history: DataFrame) -> DataFrame:
 
 
 def store_history(spark: SparkSession, history: DataFrame, path: str | None = None) -> DataFrame:
-    """Write a metric history partitioned by run and read it back from storage."""
+    """Write a metric history partitioned by run and read it back with the types it was written with."""
     path = path or new_output_path(spark, "metric_history")
     write_table(history, path, partition_by=["run"])
-    return spark.read.parquet(path)
+    return spark.read.schema(history.schema).parquet(path).select(*history.columns)
 
 
 def metric_history_latest(spark: SparkSession, root: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,14 +72,8 @@ MODEL_COLUMNS = ["negative_review", "positive_review", "neg_word_count", "pos_wo
                  "avg_score", "reviewer_score"]
 
 
-def _require(path: str) -> None:
-    if "://" not in path and not os.path.exists(path):
-        raise FileNotFoundError(f"review feed not found: {path}")
-
-
 def read_reviews(spark: SparkSession, path: str, columns=None) -> DataFrame:
     """Read landed review rows (Parquet) with the declared raw schema."""
-    _require(path)
     df = spark.read.schema(RAW_SCHEMA).parquet(path)
     return df.select(*columns) if columns else df
 
@@ -91,7 +84,6 @@ def read_reviews_csv(spark: SparkSession, path: str, columns=None, multiline: bo
 
     ``na_tokens`` turns the usual spreadsheet missing markers into nulls.
     """
-    _require(path)
     schema = T.StructType(REVIEW_FIELDS)
     df = (spark.read.schema(schema).option("header", True).option("escape", '"')
           .option("multiLine", multiline).csv(path))

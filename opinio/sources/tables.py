@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -12,11 +10,8 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str, columns=None) -> DataFrame:
-    """Read one table; a missing local path is an error before Spark starts."""
-    path = table_path(root, name)
-    if "://" not in path and not os.path.exists(path):
-        raise FileNotFoundError(f"input table not found: {path}")
-    df = spark.read.parquet(path)
+    """Read one table, from any path that Spark reads."""
+    df = spark.read.parquet(table_path(root, name))
     return df.select(*columns) if columns else df
 
 

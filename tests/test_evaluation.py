@@ -52,3 +52,9 @@ def test_early_stop(spark):
     assert out["a"]["best_loss"] == pytest.approx(0.3)
     assert (out["b"]["stop_epoch"], out["b"]["stopped"], out["b"]["best_epoch"]) == (3, False, 3)
     assert not math.isnan(out["b"]["best_loss"])
+
+
+def test_stored_history_keeps_run_names(spark):
+    from opinio.plans.training import store_history
+    history = spark.createDataFrame([("007", 1, 0.5), ("012", 2, 0.4)], "run string, epoch int, loss double")
+    assert sorted(map(tuple, store_history(spark, history).collect())) == [("007", 1, 0.5), ("012", 2, 0.4)]

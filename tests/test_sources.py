@@ -4,6 +4,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from opinio.sources.reviews import REVIEW_COLUMNS, read_reviews, read_reviews_csv
@@ -30,7 +31,7 @@ def test_csv_round_trip_keeps_multiline_and_quotes(spark):
 
 
 def test_missing_input_is_an_error(spark):
-    with pytest.raises(FileNotFoundError):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         read_reviews(spark, "/nonexistent/folder/hotel_reviews.parquet")
 
 

@@ -60,3 +60,12 @@ def test_running_profile_matches_batch(spark):
     lengths = raw.agg(F.avg(F.length("Positive_Review"))).first()[0]
     assert abs(prof["Positive_Review"]["mean_length"] - lengths) < 1e-9
     assert prof["Average_Score"]["nonblank"] is None
+
+
+def test_feed_stored_as_a_folder_gives_the_same_rows(spark, tmp_path):
+    from opinio.plans import streams
+    root = data_dir("sf0.001")
+    spark.read.parquet(f"{root}/hotel_reviews.parquet").repartition(3).write.parquet(str(tmp_path / "hotel_reviews.parquet"))
+    for job in (streams.ingest_reviews_incremental, streams.review_profile_running):
+        one, many = job(spark, root), job(spark, str(tmp_path))
+        assert 0 < one.count() == many.count()
