@@ -11,6 +11,9 @@ For them half the segments do, each listed also with any one element deleted,
 which still finds a partner that differs by one there. The cheaper way is
 chosen for each band. Spare segments let a set leave out its nearly empty ones.
 
+Most sets have too many n-grams of their own to have a partner at all; they are
+left out first.
+
 Sets that share a segment form families, and within a family the sets are
 compared exactly, in blocks.
 """
@@ -23,7 +26,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from opinio.llm.components import connected_components
@@ -146,6 +149,30 @@ def compare(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return first
 
 
+def sampled(grams: np.ndarray, percent: int) -> np.ndarray:
+    """The n-grams of one fixed part of all possible ones, larger than the share in which similar sets may differ."""
+    return grams[mix(grams + np.uint64(1)) % np.uint64(300) < np.uint64(min(300, 5 * (100 - percent)))]
+
+
+def list_signatures(same: np.ndarray, found: list[np.ndarray]) -> pd.DataFrame:
+    """Rows of signature and set for the sets of one batch.
+
+    Of the sets that share a signature only the smallest number is listed under
+    it. The others are tied to that one under a key of this batch, so that no
+    signature has more rows than there are batches.
+    """
+    signature = np.concatenate(found)
+    owner = np.repeat(same, [len(f) for f in found])
+    order = np.lexsort((owner, signature))
+    signature, owner = signature[order], owner[order]
+    new = np.append(True, signature[1:] != signature[:-1])[:len(signature)]
+    first = owner[new][np.cumsum(new) - 1]
+    ties = np.unique(np.stack([first, owner])[:, first != owner], axis=1)
+    key = mix(ties[0].astype(np.uint64) * MULTIPLIER + same.astype(np.uint64).sum(dtype=np.uint64))
+    return pd.DataFrame({"signature": np.concatenate([signature[new], key, key]).astype(np.int64),
+                         "same": np.concatenate([owner[new], ties[0], ties[1]])})
+
+
 def similar_documents(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The group of near copies of every row of ``docs`` (doc_id, text): doc_id, n_shingles, component_id.
 
@@ -154,40 +181,59 @@ def similar_documents(docs: DataFrame, size: int, percent: int) -> DataFrame:
     that can be reached by links. Texts that are null or without words are
     linked with nothing. Rows that repeat are near copies of each other.
     N-grams are compared by 64-bit hashes.
+
+    A set with a partner shares ``percent`` of its n-grams with it. So a set
+    with more n-grams than the rest that no other set has is left out before
+    signatures are listed; a fixed part of all n-grams is enough to find most.
     """
-    def parts(batches):
+    def with_sets(batches):
         for batch in batches:
-            yield from (batch.iloc[at:at + ROWS_AT_ONCE] for at in range(0, len(batch), ROWS_AT_ONCE))
+            for at in range(0, len(batch), ROWS_AT_ONCE):
+                part = batch.iloc[at:at + ROWS_AT_ONCE]
+                sets = n_gram_sets(part["text"].tolist(), size)
+                yield part, sets, np.array([set_id(s) for s in sets], np.int64)
+
+    def measure(batches):
+        for part, sets, same in with_sets(batches):
+            yield pd.DataFrame({"doc_id": part["doc_id"], "n": [len(s) for s in sets], "same": same})
+
+    def sample(batches):
+        for _, sets, same in with_sets(batches):
+            found = [sampled(s, percent).astype(np.int64) for s in sets]
+            yield pd.DataFrame({"gram": np.concatenate(found), "same": np.repeat(same, [len(f) for f in found])})
 
     def sign(batches):
-        for batch in parts(batches):
-            sets = n_gram_sets(batch["text"].tolist(), size)
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "n": [len(s) for s in sets], "same": [set_id(s) for s in sets],
-                                "signatures": [signatures(s, percent).astype(np.int64) if len(s) else [] for s in sets]})
+        for part, sets, same in with_sets(batches):
+            own = np.flatnonzero(same == part["same"].to_numpy())
+            if len(own):
+                yield list_signatures(same[own], [signatures(sets[i], percent) for i in own])
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    signed = cut_lineage(rows.mapInPandas(sign, "doc_id long, n long, same long, signatures array<long>"))
-    entries = signed.select("same", F.explode("signatures").alias("signature"))
-    shared = entries.groupBy("signature").agg(F.min("same").alias("a"), F.max("same").alias("b")).where("a < b").select("signature", "a")
-    families = connected_components(entries.join(shared, "signature").select("a", F.col("same").alias("b")))
-
-    classes = signed.where("n > 0").groupBy("same").agg(F.min("doc_id").alias("first_id"), F.max("n").alias("n"))
-    members = cut_lineage(families.join(classes, families["node"] == classes["same"]).select("root", "same", "first_id", "n"))
+    known = cut_lineage(rows.mapInPandas(measure, "doc_id long, n long, same long"))
+    classes = known.where("n > 0").groupBy("same").agg(F.min("doc_id").alias("first_id"), F.max("n").alias("n"))
+    alone = (rows.mapInPandas(sample, "gram long, same long")
+             .groupBy("gram").agg(F.min("same").alias("same"), F.max("same").alias("last")).where("same = last")
+             .groupBy("same").agg(F.count("*").alias("alone")))
+    open_classes = cut_lineage(classes.join(alone, "same", "left").where(100 * F.coalesce("alone", F.lit(0)) <= (100 - percent) * F.col("n"))
+                               .select("same", "first_id", "n"))
+    texts = cut_lineage(rows.join(open_classes, rows["doc_id"].eqNullSafe(open_classes["first_id"])).select("same", "text"))
+
+    entries = texts.mapInPandas(sign, "signature long, same long")
+    families = connected_components(entries.select(F.min("same").over(Window.partitionBy("signature")).alias("a"), F.col("same").alias("b")))
+    members = cut_lineage(families.join(open_classes, families["node"] == open_classes["same"]).select("root", "same", "n"))
     blocks = members.groupBy("root").agg(F.ceil(F.sum("n") / BLOCK).alias("blocks"))
-    wanted = members.join(blocks, "root").select("root", "same", "first_id", "blocks")
+    wanted = members.join(blocks, "root").select("root", "same", "blocks")
 
     def gather(batches):
-        for batch in parts(batches):
-            sets = n_gram_sets(batch["text"].tolist(), size)
-            found = batch[["root", "same", "blocks"]].assign(grams=[s.tobytes() for s in sets])
-            yield found[np.array([set_id(s) for s in sets], np.int64) == found["same"].to_numpy()]
+        for part, sets, same in with_sets(batches):
+            yield part[["root", "same", "blocks"]].assign(grams=[s.tobytes() for s in sets])[same == part["same"].to_numpy()]
 
     def verify(group: pd.DataFrame) -> pd.DataFrame:
         same = group["same"].to_numpy()
         first = compare([np.frombuffer(g, np.uint64) for g in group["grams"]], percent)
         return pd.DataFrame({"a": same, "b": same[first]})[first != np.arange(len(first))]
 
-    sets = (rows.join(wanted, rows["doc_id"].eqNullSafe(wanted["first_id"])).select("root", "same", "blocks", "text")
+    sets = (texts.join(wanted, "same").select("root", "same", "blocks", "text")
             .mapInPandas(gather, "root long, same long, blocks long, grams binary")
             .withColumn("own", F.pmod(F.xxhash64("same"), F.col("blocks")))
             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))))
@@ -197,7 +243,6 @@ def similar_documents(docs: DataFrame, size: int, percent: int) -> DataFrame:
     rooted = classes.join(groups, classes["same"] == groups["node"], "left").select("same", "first_id", F.coalesce("root", "same").alias("root"))
     lowest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named = rooted.join(lowest, "root").select("same", "component_id")
-    known = signed.select("doc_id", "n", "same")
     return (known.where("n > 0").join(named, "same").select("doc_id", F.col("n").alias("n_shingles"), "component_id")
             .unionByName(known.where("n = 0").select("doc_id", F.col("n").alias("n_shingles"), F.col("doc_id").alias("component_id"))))
 
