@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from opinio.llm.components import connected_components
 from opinio.llm.tables import read
-from opinio.session import cut_lineage
+from opinio.session import cut_lineage, new_output_path
 
 #: Sizes of a band span this factor.
 BAND = 1.5
@@ -214,8 +214,11 @@ def similar_documents(docs: DataFrame, size: int, percent: int) -> DataFrame:
     alone = (rows.mapInPandas(sample, "gram long, same long")
              .groupBy("gram").agg(F.min("same").alias("same"), F.max("same").alias("last")).where("same = last")
              .groupBy("same").agg(F.count("*").alias("alone")))
-    open_classes = cut_lineage(classes.join(alone, "same", "left").where(100 * F.coalesce("alone", F.lit(0)) <= (100 - percent) * F.col("n"))
-                               .select("same", "first_id", "n"))
+    # A written table has a known size, by which Spark chooses how to join the texts.
+    path = new_output_path(docs.sparkSession, "open-classes")
+    (classes.join(alone, "same", "left").where(100 * F.coalesce("alone", F.lit(0)) <= (100 - percent) * F.col("n"))
+     .select("same", "first_id", "n").write.parquet(path))
+    open_classes = docs.sparkSession.read.parquet(path)
     texts = cut_lineage(rows.join(open_classes, rows["doc_id"].eqNullSafe(open_classes["first_id"])).select("same", "text"))
 
     entries = texts.mapInPandas(sign, "signature long, same long")
