@@ -1,16 +1,18 @@
 """Main text of web pages, with boilerplate found by what a host repeats.
 
 Pages of a host share menus, notices and footers. A suffix array over the
-host's text outside articles finds every run of words that occurs on more than
-one page: in sorted order, suffixes that begin alike are neighbours. Runs so
-found are removed, and what is left is unique to its page. Of that, elements
-that state another role (menus, adverts, forms, reader comments and so on) are
-dropped too. Text inside a marked article stays as it is: articles quote and
+host's text outside articles finds every long run of words, and every shorter
+block, that a good share of the host's pages repeats: in sorted order, suffixes
+that begin alike are neighbours. What is so found is removed. Pages of equal
+text count once, so a page that is stored twice or stands under two addresses
+keeps its text. Of the rest, elements that state another role (menus, adverts,
+forms, reader comments and so on) are dropped too. Text inside a marked article stays as it is: articles quote and
 copy each other, which must not cost them a passage.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import json
 import re
@@ -25,9 +27,12 @@ from opinio.llm.url_reputation import split_url
 from opinio.session import new_output_path
 
 #: Words that a run must have to count as repeated; a shorter stretch of text counts as a whole.
-RUN = 6
+RUN = 12
 #: Words of a suffix by which it is sorted.
-SUFFIX = 12
+SUFFIX = 18
+#: Boilerplate stands on this percentage of a host's distinct pages, and on so many of them at least:
+#: what only two pages share can as well be an article under two addresses.
+SHARE_PERCENT, LEAST_PAGES = 10, 3
 HIDDEN = "script style noscript template svg math iframe object canvas head title select option textarea button audio video"
 CHROME = "nav header footer aside form menu dialog"
 INLINE = "a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr"
@@ -120,32 +125,40 @@ def suffixes_of(words: list[str]):
         yield i, " ".join(words[i:i + RUN]), " ".join(words[i:i + SUFFIX])
 
 
-def repeated_runs(suffixes: DataFrame) -> DataFrame:
-    """(host, head) of the runs that stand on two pages of a host or more.
+def digest_of(blocks: list[tuple[int, str]]) -> int:
+    """Digest of all text of a page."""
+    text = "\n".join(t for _, t in blocks)
+    return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "big", signed=True)
 
-    ``suffixes`` has host, head, suffix and row. Equal suffixes are merged
-    first, so that a menu on every page is a single entry of the array. The
-    array is dealt out by head, and a scan keeps only the first and last page
-    of the suffixes that begin alike.
+
+def repeated_runs(suffixes: DataFrame, hosts: DataFrame) -> DataFrame:
+    """``run`` of each run of words that enough distinct pages of its host repeat.
+
+    ``suffixes`` has run, host, suffix and page, ``hosts`` has host and pages.
+    A page counts once for a run. Equal suffixes are merged first, so that a
+    menu on every page is a single entry of the array. The array is dealt out
+    by head, and a scan adds up the pages of the suffixes that begin alike.
     """
-    entries = suffixes.groupBy("host", "head", "suffix").agg(F.min("row").alias("first"), F.max("row").alias("last"))
-    array = entries.repartitionByRange("host", "head").sortWithinPartitions("host", "head", "suffix")
+    entries = suffixes.dropDuplicates(["run", "page"]).groupBy("run", "host", "suffix").agg(F.count("*").alias("n"))
+    head = F.substring_index("suffix", " ", RUN)
+    array = entries.withColumn("head", head).repartitionByRange("host", "head").sortWithinPartitions("host", "head", "suffix")
 
     def scan(batches):
-        now, first, last = None, 0, 0
+        now, pages = None, 0
         for batch in batches:
             found = []
-            for host, head, low, high in zip(batch["host"], batch["head"], batch["first"], batch["last"]):
-                if (host, head) != now:
-                    if now and first != last:
-                        found.append(now)
-                    now, first, last = (host, head), low, high
-                first, last = min(first, low), max(last, high)
-            yield pd.DataFrame(found, columns=["host", "head"])
-        if now and first != last:
-            yield pd.DataFrame([now], columns=["host", "head"])
+            for run, host, n in zip(batch["run"], batch["host"], batch["n"]):
+                if (run, host) != now:
+                    if pages >= LEAST_PAGES:
+                        found.append((*now, pages))
+                    now, pages = (run, host), 0
+                pages += n
+            yield pd.DataFrame(found, columns=["run", "host", "n"])
+        if pages >= LEAST_PAGES:
+            yield pd.DataFrame([(*now, pages)], columns=["run", "host", "n"])
 
-    return array.mapInPandas(scan, "host string, head string")
+    found = array.select("run", "host", "n").mapInPandas(scan, "run long, host string, n long")
+    return found.join(hosts, "host").where(F.col("n") * 100 >= F.col("pages") * SHARE_PERCENT).select("run").distinct()
 
 
 def pack(blocks: list[tuple[int, str]]) -> bytes:
@@ -171,8 +184,7 @@ def extract(pages: DataFrame) -> DataFrame:
 
     Character references are decoded, white space inside a block becomes one
     space, and blocks are joined by one space. Null html gives an empty text.
-    Pages without a usable url share one host. Rows may repeat; a page that
-    stands twice counts as two pages of its host.
+    Pages without a usable url share one host. Rows may repeat.
     """
     rows = pages.select(F.monotonically_increasing_id().alias("row"), "page_id", "url", split_url(F.col("url"))[0].alias("host"), "html")
 
@@ -183,16 +195,23 @@ def extract(pages: DataFrame) -> DataFrame:
 
     def outside(batches):
         for batch in batches:
-            found = [(host, head, suffix, row, place, start) for host, row, page in zip(batch["host"], batch["row"], batch["html"])
-                     for place, (kind, text) in enumerate(stretches(blocks_of(page or ""))) if kind != ARTICLE
-                     for start, head, suffix in suffixes_of(text.split(" "))]
-            yield pd.DataFrame(found, columns=["host", "head", "suffix", "row", "place", "start"])
+            found = []
+            for host, row, text in zip(batch["host"], batch["row"], batch["html"]):
+                blocks = stretches(blocks_of(text or ""))
+                if blocks:
+                    page = digest_of(blocks)
+                    found.append((host, None, None, page, row, None, None))
+                    found += [(host, head, suffix, page, row, place, start) for place, (kind, text) in enumerate(blocks) if kind != ARTICLE
+                              for start, head, suffix in suffixes_of(text.split(" "))]
+            yield pd.DataFrame(found, columns=["host", "head", "suffix", "page", "row", "place", "start"]).astype({"place": "Int32", "start": "Int32"})
 
     path = new_output_path(pages.sparkSession, "suffixes")
-    rows.select("row", "host", "html").mapInPandas(outside, "host string, head string, suffix string, row long, place int, start int").write.parquet(path)
-    suffixes = pages.sparkSession.read.parquet(path)
-    run = F.xxhash64("host", "head").alias("run")
-    runs = (suffixes.select(run, "row", "place", "start").join(repeated_runs(suffixes).select(run), "run").groupBy("row")
+    (rows.select("row", "host", "html").mapInPandas(outside, "host string, head string, suffix string, page long, row long, place int, start int")
+     .withColumn("run", F.xxhash64("host", "head")).drop("head").write.parquet(path))
+    stored = pages.sparkSession.read.parquet(path)
+    hosts = stored.where("place is null").groupBy("host").agg(F.count_distinct("page").alias("pages"))
+    suffixes = stored.where("place is not null")
+    runs = (suffixes.select("run", "row", "place", "start").join(repeated_runs(suffixes, hosts), "run").groupBy("row")
             .agg(F.collect_list(F.struct("place", "start")).alias("repeated")))
 
     @F.pandas_udf("string")

@@ -202,6 +202,20 @@ def test_page_text(spark):
         (t, len(t)) for t in (body, "Words that stand on no other page of this host", body, "", "")]
 
 
+def test_page_text_keeps_what_few_pages_of_a_host_share(spark):
+    note = "This shop is closed on Sundays and on all public holidays of the year, as the law demands"
+    phrase = "at the end of the day we"
+    texts = [f"Story {i} tells that {phrase} met {i} people" if i < 4 else f"Story {i} is another one" for i in range(40)]
+    html = [f"<div>{t}</div><div>{note}</div><div>Read more</div>" for t in texts]
+    twice = "<div>An article of more than twelve words that is stored under two addresses of one host</div>"
+    rows = [*(("http://h.net/", h) for h in html), ("http://h.net/a", html[0]), *(("http://two.net/" + p, twice) for p in "abcd"),
+            ("http://near.net/a", twice + "<p>Seen 1 time"), ("http://near.net/b", twice + "<p>Seen 2 times")]
+    pages = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "page_id long, url string, html string")
+    body = twice[5:-6]
+    assert [r.text for r in sorted(html_text.extract(pages).collect())] == [
+        *texts, texts[0], *[body] * 4, f"{body} Seen 1 time", f"{body} Seen 2 times"]
+
+
 def test_empty_tables(spark):
     docs = documents(spark, [])
     path = tokenizer_file(encoding.RANKS_FILE)
