@@ -17,6 +17,7 @@ import html
 import json
 import re
 import zlib
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -43,22 +44,47 @@ ROLE = re.compile(r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments
                   r"|newsletter|notice|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?:$|[\s_-])", re.I)
 PIECE = re.compile(r"<!--.*?(?:-->|$)|<!\[CDATA\[.*?(?:\]\]>|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|$)", re.S)
 MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+#: What comes first behind the start of a form; parts of a page mean that the form is the page's frame.
+FRAMED = re.compile(r"<(?:/?form|(article|main|h1|nav|header|footer|aside))\b", re.I)
 ENDS = {name: re.compile(rf"</{name}\s*>", re.I) for name in ("script", "style", "title", "textarea", "noscript", "iframe")}
 ARTICLE, STATED, OPEN = 2, 0, 1
 
 
+class Around(NamedTuple):
+    """What surrounds a text: an element whose tag states another role, how many whose class does, a main and an article element."""
+
+    chrome: bool = False
+    wraps: int = 0
+    main: bool = False
+    article: bool = False
+
+
+def own_articles(blocks: list[tuple[int, str, Around]]) -> list[tuple[int, str]]:
+    """``blocks`` in which only the page's own articles are left as such.
+
+    The class of an element can speak of the layout ("has-sidebar") or of what
+    it holds ("related"). An article inside such elements is the page's own if
+    none stands in fewer of them; a main element goes before what is outside.
+    """
+    main = any(kind == ARTICLE and around.main for kind, _, around in blocks)
+    fewest = min((around.wraps for kind, _, around in blocks if kind == ARTICLE and around.article and around.main == main), default=0)
+    return [(STATED if kind == ARTICLE and around.article and around.wraps and (around.wraps, around.main) != (fewest, main) else kind, text)
+            for kind, text, around in blocks]
+
+
 def blocks_of(page: str) -> list[tuple[int, str]]:
     """(kind, text) of each block of a page in order.
 
     Kinds: ARTICLE inside a marked article, STATED inside an element that
-    states another role, OPEN elsewhere. Hidden elements give no block.
+    states another role, OPEN elsewhere. Hidden elements give no block. A form
+    around the page states no role, nor do the classes of html and body.
     """
     blocks, parts, open_tags, at = [], [], [], 0
 
     def close():
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            blocks.append((open_tags[-1][1] if open_tags else OPEN, text))
+            blocks.append((open_tags[-1][1], text, open_tags[-1][2]) if open_tags else (OPEN, text, Around()))
         parts.clear()
 
     while at < len(page):
@@ -84,14 +110,24 @@ def blocks_of(page: str) -> list[tuple[int, str]]:
             continue
         if name == "body":
             open_tags.clear()
-        above = open_tags[-1][1] if open_tags else OPEN
-        said = " ".join(next(filter(None, m.groups()), "") for m in MARKS.finditer(rest)) if rest else ""
+        above, around = open_tags[-1][1:] if open_tags else (OPEN, Around())
+        said = " ".join(next(filter(None, m.groups()), "") for m in MARKS.finditer(rest)) if rest and name not in ("html", "body") else ""
+        role = bool(said and ROLE.search(said))
+        frame = name == "form" and (not blocks and all(tag in ("html", "body") for tag, *_ in open_tags) or bool((ahead := FRAMED.search(page, at)) and ahead[1]))
         if above is None or name in HIDDEN:
             kind = None
-        elif above == STATED or name in CHROME and not (name == "header" and above == ARTICLE) or said and ROLE.search(said):
-            kind = STATED
+        elif name == "header" and above == ARTICLE:
+            kind = ARTICLE
+        elif name in CHROME and not frame:
+            kind, around = STATED, around._replace(chrome=True)
+        elif name == "main" and not around.chrome:
+            kind, around = ARTICLE, Around(main=True)
+        elif name == "article" and not around.chrome:
+            kind, around = ARTICLE, around._replace(wraps=around.wraps + role, article=True)
+        elif role:
+            kind, around = STATED, around._replace(wraps=around.wraps + 1)
         else:
-            kind = ARTICLE if name in ("article", "main") or "main" in said.lower().split() else above
+            kind = ARTICLE if above == OPEN and "main" in said.lower().split() else above
         if kind != above:
             close()
         if name == "p" and open_tags and open_tags[-1][0] == "p" or name == "li" and open_tags and open_tags[-1][0] == "li":
@@ -100,9 +136,9 @@ def blocks_of(page: str) -> list[tuple[int, str]]:
             end = ENDS[name].search(page, at)
             at = end.end() if end else len(page)
             continue
-        open_tags.append((name, kind))
+        open_tags.append((name, kind, around))
     close()
-    return blocks
+    return own_articles(blocks)
 
 
 def stretches(blocks: list[tuple[int, str]]) -> list[tuple[int, str]]:

@@ -216,6 +216,20 @@ def test_page_text_keeps_what_few_pages_of_a_host_share(spark):
         *texts, texts[0], *[body] * 4, f"{body} Seen 1 time", f"{body} Seen 2 times"]
 
 
+@pytest.mark.parametrize("page,text", [
+    ("<body><form id=form1><nav>Home</nav><article>Body</article></form>", "Body"),
+    ("<body><form id=form1><div>Body</div></form>", "Body"),
+    ("<html class='no-sidebar'><body class='has-sidebar'><div>Body</div><form>Your name</form>", "Body"),
+    ("<div class='has-sidebar'><article>Body</article><aside><article>Card</article></aside></div>", "Body"),
+    ("<main><h1>Title</h1><div class='with-sidebar'><article>Body</article><div class='related'><article>Card</article></div></div></main>", "Title Body"),
+    ("<div class='has-sidebar'><main>Body</main></div><div class='related'><article>Card</article></div>", "Body"),
+    ("<article><header class='entry-header'><h1>Title</h1></header>Body</article><article class='comment'>Hi</article>", "Title Body"),
+    ("<article class='post category-social'>Body</article>", "Body"),
+])
+def test_page_text_inside_elements_named_for_the_layout(page, text):
+    assert html_text.main_text(html_text.blocks_of(page), set()) == text
+
+
 def test_empty_tables(spark):
     docs = documents(spark, [])
     path = tokenizer_file(encoding.RANKS_FILE)
