@@ -36,6 +36,8 @@ def packed(asked: int, shard: int, kind: int, ids: list, vectors: list) -> pd.Da
 
 
 def pack_queries(group: pd.DataFrame) -> pd.DataFrame:
+    """A block of queries, in an order that every run repeats: a query is known by its place."""
+    group = group.sort_values(["vec_id", "digest"])
     return packed(int(group["asked"].iloc[0]), 0, 0, group["vec_id"].tolist(), group["embedding"].tolist())
 
 
@@ -95,7 +97,7 @@ class Search:
     def found(self) -> pd.DataFrame:
         n = [len(b) for b, _ in self.best]
         most = np.iinfo(np.int64).max
-        return pd.DataFrame({"query_id": np.repeat(self.ids, n), "vec_id": np.concatenate([b for b, _ in self.best]),
+        return pd.DataFrame({"query_id": np.repeat(self.ids, n), "place": np.repeat(np.arange(len(n)), n), "vec_id": np.concatenate([b for b, _ in self.best]),
                              "score": [max(-most, min(most, int(s))) for _, scores in self.best for s in scores]})
 
 
@@ -105,14 +107,16 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = K) -> DataFrame:
     Both have ``vec_id`` and ``embedding``. Components are scaled and floored,
     and a score is the inner product of the whole numbers; missing components
     of a shorter vector count as 0. Ties go to the smaller vec_id. A query
-    isn't compared with the row of its own vec_id. Rows with a null vec_id or
+    isn't compared with the row of its own vec_id. Query rows that repeat are
+    one query; a vec_id with different vectors is one query for each of them,
+    each with its own ranks from 1 on. Rows with a null vec_id or
     vector, or a component that is null or not finite, take no part; a row
     that repeats can be found as often as it stands there.
     """
     sound = F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & F.coalesce(
         F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))), F.lit(False))
     clean = lambda rows: rows.where(sound).select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")
-    queries, vectors = clean(queries), clean(vectors)
+    queries, vectors = clean(queries).distinct().withColumn("digest", F.xxhash64("embedding")), clean(vectors)
     groups = max(1, -(-queries.count() // QUERIES))
     asked = queries.withColumn("asked", F.pmod(F.xxhash64("vec_id"), F.lit(groups))).groupBy("asked").applyInPandas(pack_queries, PACKED)
     blocks = vectors.mapInPandas(pack_blocks, PACKED)
@@ -133,8 +137,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = K) -> DataFrame:
         if current:
             yield current.found()
 
-    found = met.mapInPandas(search, "query_id long, vec_id long, score long")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    found = met.mapInPandas(search, "query_id long, place long, vec_id long, score long")
+    order = Window.partitionBy("query_id", "place").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 

@@ -131,6 +131,14 @@ def test_top_k_equals_brute_force_with_ties_and_odd_vectors(spark):
     assert sorted(map(tuple, top_k.top_k(rows, rows.where("vec_id % 20 = 0 and vec_id < 300")).collect())) == want
 
 
+def test_top_k_of_repeated_queries(spark):
+    vectors = spark.createDataFrame([(i, [i / 64, -i / 64]) for i in range(1, 50)], "vec_id long, embedding array<double>")
+    queries = spark.createDataFrame([(7, [1.0, 0.0])] * 3 + [(7, [0.0, 1.0]), (8, [1.0, 0.0])], vectors.schema)
+    found = sorted((r.query_id, r.rank, r.vec_id) for r in top_k.top_k(vectors, queries).collect())
+    high, low = range(49, 29, -1), [i for i in range(1, 22) if i != 7]
+    assert found == sorted([*((q, n + 1, v) for q in (7, 8) for n, v in enumerate(high)), *((7, n + 1, v) for n, v in enumerate(low))])
+
+
 def test_mix_meets_its_targets(spark):
     rng = random.Random(2)
     texts = ["w " * rng.choice([0, 1, 5, 30, 200]) for _ in range(600)] + [None]
