@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import math
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -116,15 +117,40 @@ def vocabulary_list(vocab: DataFrame, limit: int = 5_000_000):
     return [r[0] for r in vocab.orderBy("term_id").select("term").collect()]
 
 
-def tfidf_vectors(df: DataFrame, terms: list, idf_values: list, grams_col: str = "grams",
-                  out: str = "features") -> DataFrame:
-    """Sparse TF-IDF vectors (same weights as ``tfidf``) for MLlib models."""
-    from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
-    from pyspark.ml.linalg import Vectors
-    cv = CountVectorizerModel.from_vocabulary(terms, inputCol=grams_col, outputCol="__tf")
-    scaled = ElementwiseProduct(scalingVec=Vectors.dense(idf_values), inputCol="__tf", outputCol="__tfidf")
-    return Normalizer(inputCol="__tfidf", outputCol=out, p=2.0).transform(
-        scaled.transform(cv.transform(df))).drop("__tf", "__tfidf")
+def tfidf_vectors(df: DataFrame, vocab: DataFrame, grams_col: str = "grams", out: str = "features") -> DataFrame:
+    """Sparse TF-IDF vectors (same weights as ``tfidf``) for MLlib models, in place of ``grams_col``.
+
+    ``vocab`` has term, idf and term_id, the term's place in the vectors. It
+    stays a table: no list of terms passes through the driver. ``df`` must
+    give the same rows in the same partitions each time it is read. Rows without
+    a known term get an empty vector.
+    """
+    from pyspark.ml.linalg import SparseVector, VectorUDT
+    size = vocab.count()
+    rows = df.withColumn("__row", F.monotonically_increasing_id())
+    occ = rows.select("__row", F.explode(grams_col).alias("term"))
+    known = join_dimension(occ, vocab.select("term", "term_id", "idf"), "term", "inner", BROADCAST_ROWS)
+    tf = known.groupBy("__row", "term_id").agg((F.count(F.lit(1)) * F.first("idf")).alias("w"))
+    entries = tf.groupBy("__row").agg(F.sort_array(F.collect_list(F.struct("term_id", "w"))).alias("__entries"))
+    # Summed in the order of the ids, so that every run gives the same bits.
+    norm = F.sqrt(F.aggregate("__entries", F.lit(0.0), lambda total, e: total + e["w"] * e["w"]))
+    entries = entries.withColumn("__norm", norm).select("__row", F.col("__entries.term_id").alias("__ids"),
+                                                        F.transform("__entries", lambda e: e["w"] / F.col("__norm")).alias("__values"))
+    vector = F.udf(lambda ids, values: SparseVector(size, ids or [], values or []), VectorUDT())
+    # Forests draw their samples by the order of the rows, which the join changes.
+    return (rows.drop(grams_col).join(entries, "__row", "left").orderBy("__row").withColumn(out, vector("__ids", "__values"))
+            .drop("__row", "__ids", "__values"))
+
+
+def term_weights(vocab: DataFrame, weights) -> DataFrame:
+    """(term, weight) of a model's ``weights``, an array by term_id."""
+    shared = vocab.sparkSession.sparkContext.broadcast(weights)
+
+    @F.pandas_udf("double")
+    def weight(ids: pd.Series) -> pd.Series:
+        return pd.Series(shared.value[ids.to_numpy()])
+
+    return vocab.select("term", weight("term_id").alias("weight"))
 
 
 def idf_value(n_docs: int, doc_count: int) -> float:

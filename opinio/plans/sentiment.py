@@ -155,14 +155,10 @@ def train_sentiment_nb(spark: SparkSession, root: str) -> DataFrame:
     return test.select("review_id", "label", "prediction", "probability")
 
 
-def _vectors(feats: TextFeatures) -> tuple:
-    terms_idf = feats.vocab.orderBy("term").select("term", "idf")
-    rows = terms_idf.collect() if feats.vocab.count() <= 5_000_000 else None
-    if rows is None:
-        raise ValueError("vocabulary too large for MLlib vectors")
-    terms = [r[0] for r in rows]
-    vec = fe.tfidf_vectors(feats.docs, terms, [r[1] for r in rows])
-    return terms, vec
+def _vectors(feats: TextFeatures) -> tuple[DataFrame, DataFrame]:
+    """The vocabulary with its term ids, and the documents with their vectors."""
+    vocab = cut_lineage(fe.ordered_index(feats.vocab.select("term", "idf"), "term"))
+    return vocab, cut_lineage(fe.tfidf_vectors(feats.docs, vocab))
 
 
 def fit_input(df: DataFrame) -> DataFrame:
@@ -217,7 +213,7 @@ def _prob1(col: str = "probability"):
 def train_sentiment_lr(spark: SparkSession, root: str, c: float = 10.0, max_iter: int = 1000) -> DataFrame:
     """Class-balanced L2 logistic regression (C = 10) on the same features."""
     feats = TextFeatures(featurized(spark, root, stem=True))
-    terms, vec = _vectors(feats)
+    vocab, vec = _vectors(feats)
     train = _balanced(vec.where(F.col("split") == "train"))
     total_weight = train.agg(F.sum("weight")).first()[0]
     model = _logistic(total_weight, c, max_iter).fit(train)
@@ -225,8 +221,7 @@ def train_sentiment_lr(spark: SparkSession, root: str, c: float = 10.0, max_iter
     scored = (model.transform(vec).withColumn("probability", _prob1())
               .withColumn("prediction", F.when(F.col("probability") > 0.5, 1).otherwise(0).cast("int")))
     write_table(overfit(scored), new_output_path(spark, "sentiment_lr_gap"))
-    coef = spark.createDataFrame(list(zip(terms, [float(x) for x in model.coefficients.toArray()])),
-                                 "term string, weight double")
+    coef = fe.term_weights(vocab, model.coefficients.toArray())
     write_table(top_terms(coef), new_output_path(spark, "sentiment_lr_top_terms"))
     return scored.where(F.col("split") == "test").select("review_id", "label", "prediction", "probability")
 
@@ -234,12 +229,11 @@ def train_sentiment_lr(spark: SparkSession, root: str, c: float = 10.0, max_iter
 def train_sentiment_rf(spark: SparkSession, root: str, trees: int = 100, depth: int = 30) -> DataFrame:
     """Class-balanced random forest of 100 trees on the same features."""
     feats = TextFeatures(featurized(spark, root, stem=True))
-    terms, vec = _vectors(feats)
+    vocab, vec = _vectors(feats)
     train = fit_input(_balanced(vec.where(F.col("split") == "train")))
     model = _forest(trees, depth).fit(train)
     model.write().save(new_output_path(spark, "sentiment_rf_model"))
-    imp = spark.createDataFrame(list(zip(terms, [float(x) for x in model.featureImportances.toArray()])),
-                                "term string, weight double")
+    imp = fe.term_weights(vocab, model.featureImportances.toArray())
     write_table(top_terms(imp, order="high"), new_output_path(spark, "sentiment_rf_top_terms"))
     scored = (model.transform(vec.where(F.col("split") == "test")).withColumn("probability", _prob1())
               .withColumn("prediction", F.col("prediction").cast("int")))
@@ -249,11 +243,10 @@ def train_sentiment_rf(spark: SparkSession, root: str, trees: int = 100, depth:
 def top_terms_importance(spark: SparkSession, root: str, trees: int = 100, depth: int = 30) -> DataFrame:
     """The 20 terms with the highest importance in the sentiment forest."""
     feats = TextFeatures(featurized(spark, root, stem=True))
-    terms, vec = _vectors(feats)
+    vocab, vec = _vectors(feats)
     train = fit_input(_balanced(vec.where(F.col("split") == "train")))
     model = _forest(trees, depth).fit(train)
-    imp = spark.createDataFrame(list(zip(terms, [float(x) for x in model.featureImportances.toArray()])),
-                                "term string, weight double")
+    imp = fe.term_weights(vocab, model.featureImportances.toArray())
     return top_terms(imp, order="high").select("rank", "term", F.col("weight").alias("importance"))
 
 
@@ -269,7 +262,6 @@ def sentiment_model_summary(spark: SparkSession, root: str) -> DataFrame:
     """
     feats, _, nb_scored = _nb(spark, root, stem=True)
     _, vec = _vectors(feats)
-    vec = cut_lineage(vec.select("review_id", "label", "split", "features"))
     train = cut_lineage(_balanced(vec.where(F.col("split") == "train")))
     total_weight = train.agg(F.sum("weight")).first()[0]
     logistic = _logistic(total_weight, 10.0, 1000).fit(train)
@@ -444,7 +436,6 @@ def context_vectors(docs: DataFrame, fold: int, hi: int) -> tuple:
     grams = F.filter("grams", lambda g: F.size(F.split(g, " ")) <= hi)
     feats = TextFeatures(docs.select("review_id", "label", split.alias("split"), grams.alias("grams")))
     _, vec = _vectors(feats)
-    vec = cut_lineage(vec.select("review_id", "label", "split", "features"))
     train = cut_lineage(_balanced(vec.where(F.col("split") == "train")))
     return train, vec.where(F.col("split") == "test")
 
