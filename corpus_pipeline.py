@@ -1,11 +1,12 @@
 """From raw documents to token ids.
 
-Documents without a language go, then copies and near copies; the sources are
-mixed to their target weights, and what is left is encoded. Each stage works on
+Documents without letters go and missing languages are filled in, then copies
+and near copies go; the sources are mixed to their target weights, and what is left is encoded. Each stage works on
 the stored result of the one before.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from opinio.llm.encoding import RANKS_FILE, encode
 from opinio.llm.exact_dedup import drop_copies
@@ -20,9 +21,11 @@ from opinio.session import new_output_path
 N_GRAM_WORDS, SIMILAR_PERCENT = 5, 80
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in which a language is found; those without text or letters go."""
-    return identify(docs, fit_on(docs)).where(f"lang_pred <> '{UNKNOWN}'").select(*docs.columns)
+def name_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents with letters; a missing language is the one found in the text, if any document has one to learn from."""
+    found = F.when(F.col("lang_pred") != UNKNOWN, F.col("lang_pred"))
+    worded = docs.where(F.col("text").rlike(r"[\p{L}\p{Nl}\p{No}]"))
+    return identify(worded, fit_on(docs)).withColumn("lang", F.coalesce("lang", found)).select(*docs.columns)
 
 
 def keep_one_of_equal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,7 +49,7 @@ def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 STAGES = [
-    ("language", keep_known_languages),
+    ("language", name_languages),
     ("exact copies", keep_one_of_equal),
     ("near copies", keep_one_of_similar),
     ("mixing", mix_sources),

@@ -8,6 +8,7 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from opinio.llm import encoding, exact_dedup, html_text, jaccard_join, language_id, mixing, sharding, token_counts, top_k, url_reputation
 from opinio.llm.components import connected_components
 from opinio.llm.vocabulary import SPLIT, read_ranks, tokenizer_file
@@ -199,6 +200,16 @@ def test_language_of_code_switched_words(spark):
     assert [(r.lang_pred, r.score > 0) for r in sorted(language_id.identify(docs, model).collect())] == [("und", False)] * 3 + [("aa", True)]
 
 
+def test_missing_languages_are_filled_in(spark):
+    english, german = "the house and the garden are old", "das Haus und der Garten sind alt"
+    rows = [(i, (english, german)[i % 2], ("en", "de")[i % 2] if i < 20 else None) for i in range(22)] + [(22, "12 !", "en"), (23, None, "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    named = corpus_pipeline.name_languages(spark, docs, "")
+    assert named.columns == docs.columns and [r.lang for r in sorted(named.collect())] == ["en", "de"] * 11
+    unlabelled = docs.withColumn("lang", corpus_pipeline.F.lit(None).cast("string"))
+    assert sorted(r.doc_id for r in corpus_pipeline.name_languages(spark, unlabelled, "").collect()) == list(range(22))
+
+
 def test_page_text(spark):
     menu, note = "<nav><ul><li>Home<li>News</ul></nav>", "<div>We value your privacy very much indeed here</div>"
     article = "<article><header><h1>A &amp; B</h1></header><p>one<b>two</b>\n three<br>four<script>if(a<b)</script><aside>ad</aside></article>"
