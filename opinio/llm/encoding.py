@@ -23,12 +23,25 @@ from opinio.llm.vocabulary import SPLIT, pre_tokens, read_ranks, tokenizer_file
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Characters of text in a block of documents; a longer document is a block of its own.
-BLOCK_CHARACTERS = 48_000_000
+BLOCK_CHARACTERS = 4_000_000
+#: Parts into which words are dealt by their hash.
+PARTS = 512
+#: Words whose ids a task remembers at once.
+REMEMBERED = 100_000
+
+
+def pack(numbers: np.ndarray) -> bytes:
+    """Whole numbers below 2**32 in few bytes: lowest bytes first, then the next ones, compressed."""
+    return zlib.compress(np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes(), 1)
+
+
+def unpack(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(zlib.decompress(data), np.uint8).reshape(4, -1).T).view("<u4").ravel()
 
 
 def numbered(batches: Iterator[pd.DataFrame]):
     """Per block of documents: its number, its distinct words in order of appearance, and (row, doc_id, word numbers)."""
-    block, size = TaskContext.get().partitionId() << 24, 0
+    block, size = TaskContext.get().partitionId() << 32, 0
     words, docs = defaultdict(), []
     words.default_factory = words.__len__
     for batch in batches:
@@ -40,7 +53,7 @@ def numbered(batches: Iterator[pd.DataFrame]):
                 words.default_factory = words.__len__
             size += len(text)
             numbers = pre_tokens(text)
-            docs.append((row, doc_id, np.fromiter(map(words.__getitem__, numbers), np.uint32, len(numbers))))
+            docs.append((row, doc_id, pack(np.fromiter(map(words.__getitem__, numbers), np.uint32, len(numbers)))))
     if docs:
         yield block, words, docs
 
@@ -59,15 +72,18 @@ def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
     passes number the words, and the job stops if they differ.
     """
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
-    small = np.uint16 if max(ranks.value.values(), default=0) < 1 << 16 else np.uint32
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text")
 
     def words_of(batches):
         for block, words, _ in numbered(batches):
-            text, check = list(words), check_of(words)
-            for at in range(0, len(text), 50_000):
-                part = text[at:at + 50_000]
-                yield pd.DataFrame({"block": block, "check": check, "number": np.arange(at, at + len(part)), "word": part})
+            text, check = [w.encode("utf-8") for w in words], check_of(words)
+            part = np.fromiter(map(zlib.crc32, text), np.uint32, len(text)) % PARTS
+            order = np.argsort(part, kind="stable")
+            first = np.flatnonzero(np.append(True, np.diff(part[order])))[:len(text)]
+            groups = np.split(order, first[1:])[:len(first)]
+            yield pd.DataFrame({"block": block, "check": check, "part": part[order[first]].astype(np.int32), "numbers": [pack(g) for g in groups],
+                                "sizes": [pack(np.array([len(text[i]) for i in g])) for g in groups],
+                                "words": [zlib.compress(b"".join([text[i] for i in g]), 1) for g in groups]})
 
     def texts_of(batches):
         for block, words, docs in numbered(batches):
@@ -75,37 +91,45 @@ def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
             for at in range(0, len(docs), 1000):
                 part = docs[at:at + 1000]
                 yield pd.DataFrame({"block": block, "check": check, "row": [d[0] for d in part], "doc_id": pd.array([d[1] for d in part], "Int64"),
-                                    "numbers": [zlib.compress(d[2].tobytes(), 1) for d in part]})
+                                    "numbers": [d[2] for d in part]})
 
     def encode_words(batches):
         encoding = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks.value, special_tokens={})
-        known = {}
+        known, last = {}, None
         for batch in batches:
-            ids = []
-            for word in batch["word"]:
-                if word not in known:
-                    known[word] = np.array(encoding.encode_ordinary(word), small).tobytes()
-                ids.append(known[word])
-            yield pd.DataFrame({"block": batch["block"], "check": batch["check"], "number": batch["number"], "ids": ids})
+            sizes, ids = [], []
+            for part, lengths, words in zip(batch["part"], batch["sizes"], batch["words"]):
+                if part != last or len(known) > REMEMBERED:
+                    known, last = {}, part
+                ends, words, own = np.cumsum(unpack(lengths)).tolist(), zlib.decompress(words), []
+                for a, b in zip([0, *ends], ends):
+                    word = words[a:b]
+                    if word not in known:
+                        known[word] = encoding.encode_ordinary(word.decode("utf-8"))
+                    own.append(known[word])
+                sizes.append(pack(np.array([len(i) for i in own])))
+                ids.append(pack(np.array([i for word in own for i in word], np.uint32)))
+            yield pd.DataFrame({"block": batch["block"], "check": batch["check"], "numbers": batch["numbers"], "sizes": sizes, "ids": ids})
 
     def assemble(texts: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
         if len(texts) and set(texts["check"]) | set(words["check"]) != {texts["check"].iloc[0]}:
             raise RuntimeError("the rows of the input came in another order the second time; store the table first")
-        order = np.argsort(words["number"].to_numpy())
-        parts = words["ids"].to_numpy()[order]
-        sizes = np.fromiter(map(len, parts), np.int64, len(parts)) // np.dtype(small).itemsize
-        starts, flat = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(parts), small)
+        join = lambda column: np.concatenate([np.zeros(0, np.uint32), *map(unpack, words[column])])
+        number, length, flat = join("numbers"), join("sizes").astype(np.int64), join("ids")
+        starts, sizes = np.zeros((2, len(number)), np.int64)
+        starts[number], sizes[number] = np.cumsum(length) - length, length
         out = []
         for packed in texts["numbers"]:
-            numbers = np.frombuffer(zlib.decompress(packed), np.uint32)
+            numbers = unpack(packed)
             length = sizes[numbers]
             ends = np.cumsum(length)
             at = np.repeat(starts[numbers] - ends + length, length) + np.arange(ends[-1] if len(ends) else 0)
             out.append(flat[at].astype("<u4").tobytes())
         return pd.DataFrame({"doc_id": texts["doc_id"].astype("Int64"), "n_tokens": [len(x) // 4 for x in out], "ids": out})
 
-    words = rows.mapInPandas(words_of, "block long, check long, number int, word string").repartition("word")
-    encoded = words.mapInPandas(encode_words, "block long, check long, number int, ids binary")
+    # Sorted, so that all blocks' words of one part come together and each is encoded once.
+    words = rows.mapInPandas(words_of, "block long, check long, part int, numbers binary, sizes binary, words binary").repartition("part").sortWithinPartitions("part")
+    encoded = words.mapInPandas(encode_words, "block long, check long, numbers binary, sizes binary, ids binary")
     texts = rows.mapInPandas(texts_of, "block long, check long, row long, doc_id long, numbers binary")
     return texts.groupBy("block").cogroup(encoded.groupBy("block")).applyInPandas(assemble, "doc_id long, n_tokens long, ids binary")
 
