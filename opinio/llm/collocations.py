@@ -22,9 +22,9 @@ from opinio.llm.tables import read
 from opinio.session import cut_lineage, new_output_path
 
 #: Bytes of text that are walked through at once; a longer text is a block of its own.
-BLOCK = 4_000_000
+BLOCK = 1_000_000
 #: Different words or candidates that a task adds up before it sends them on.
-HELD = 1_000_000
+HELD = 250_000
 #: Bytes of phrases in one trie. More phrases make more tries, which the texts pass one after another.
 TRIE = 16_000_000
 #: Tasks among which the candidates of one language are ranked first.
