@@ -140,6 +140,30 @@ def log_loss(df: DataFrame, z: Column, label: str = "label", pos_weight: float =
 METRICS = ["loss", "acc", "prec", "rec", "f1"]
 
 
+def auc(df: DataFrame, label: str, score: str, by=(), buckets: int = 1024) -> DataFrame:
+    """Per group the share of pairs of a row labelled 1 and one labelled 0 in which the first has the higher score.
+
+    Equal scores count half. Rows are counted by score first; running sums over
+    those counts then give the exact share without comparing pairs. The sums run
+    within ranges of scores, so no task sorts all of a group. Null when either
+    label has no rows. Scores must not be null or NaN.
+    """
+    by = list(by)
+    counts = df.groupBy(*by, score).agg(F.count_if(F.col(label) == 1).alias("ones"), F.count_if(F.col(label) == 0).alias("zeros"))
+    bounds = counts.agg(F.min(score), F.max(score)).first()
+    low, width = bounds[0] or 0.0, ((bounds[1] or 0.0) - (bounds[0] or 0.0)) / buckets or 1.0
+    counts = counts.withColumn("range", F.floor((F.col(score) - low) / width))
+    before = lambda *within: F.coalesce(F.sum("zeros").over(Window.partitionBy(*by, *within).orderBy("range" if not within else score)
+                                                            .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    ranges = counts.groupBy(*by, "range").agg(F.sum("zeros").alias("zeros")).withColumn("lower", before()).drop("zeros")
+    counts = counts.withColumn("below", before("range")).join(F.broadcast(ranges), [*by, "range"])
+    exact = lambda c: F.col(c).cast("decimal(19, 0)")
+    # Twice the pairs won, as ties count half.
+    won = F.sum((exact("ones") * (2 * (exact("below") + exact("lower")) + exact("zeros"))).cast("decimal(38, 0)"))
+    pairs = F.sum("ones").cast("double") * F.sum("zeros").cast("double")
+    return counts.groupBy(*by).agg(F.try_divide(won.cast("double"), 2 * pairs).alias("auc"))
+
+
 def learning_curves(history: DataFrame) -> DataFrame:
     structs = [F.struct(F.lit(m).alias("metric"), F.col(f"train_{m}").alias("train"),
                         F.col(f"test_{m}").alias("test")) for m in METRICS]

@@ -3,18 +3,23 @@ the image table."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from opinio.functions import text as tx
+from opinio.operators import evaluation as ev
 from opinio.operators import profile as pf
 from opinio.operators import sampling as sp
+from opinio.operators.dedup import dedup_keep_first
 from opinio.operators.lexicon import score_columns
 from opinio.plans import corpus as cp
 from opinio.plans.reviews import coerce_word_counts
+from opinio.session import cut_lineage
+from opinio.sources.reviews import MODEL_COLUMNS
 from opinio.sources.tables import read_table
 
 SEED = 42
+RULES = ["two_field", "combined", "by_length"]
 THRESHOLDS = [-0.5, -0.25, -0.1, 0.0, 0.05, 0.1, 0.25, 0.5]
 
 
@@ -40,6 +45,33 @@ def label_combined(spark: SparkSession, root: str) -> DataFrame:
                          F.when(tx.is_nonblank("__text"), label).cast("int").alias("label_blank_null"))
 
 
+def compare_labelling_rules(spark: SparkSession, root: str) -> DataFrame:
+    """How well each labelling rule agrees with the scores that guests gave.
+
+    One row for each rule: the reviews with a score, the share labelled
+    positive, the mean score on either side, and how often a review labelled
+    positive has a higher score than one labelled negative (``auc``).
+    """
+    corpus = cp.cleaned(spark, root, "final").where("reviewer_score is not null and not isnan(reviewer_score)")
+    corpus = corpus.withColumn("__text", tx.combine_text("positive_review", "negative_review"))
+    scored = score_columns(corpus, {"pos": "positive_review", "neg": "negative_review", "both": "__text"}, cp.lexicon(spark, root))
+    by_length = label_by_length(spark, root).withColumnRenamed("label", "by_length")
+    return rule_agreement(scored.join(by_length, "review_id").select("reviewer_score", (F.col("pos") + F.col("neg") >= cp.LABEL_THRESHOLD).cast("int").alias("two_field"),
+                                                                     (F.col("both") >= 0).cast("int").alias("combined"), "by_length"), RULES)
+
+
+def rule_agreement(labels: DataFrame, rules) -> DataFrame:
+    """One row for each column of ``rules``, which hold 0 or 1, compared with reviewer_score."""
+    labels = cut_lineage(labels)
+    long = labels.select("reviewer_score", F.explode(F.array(*[F.struct(F.lit(r).alias("rule"), F.col(r).alias("label")) for r in rules])).alias("r")).select("reviewer_score", "r.*")
+    mean = lambda label: F.avg(F.when(F.col("label") == label, F.col("reviewer_score")))
+    summary = long.groupBy("rule").agg(F.count("*").alias("reviews"), F.avg("label").alias("positive_share"),
+                                       mean(1).alias("mean_score_positive"), mean(0).alias("mean_score_negative"))
+    names = labels.sparkSession.createDataFrame([(r,) for r in rules], "rule string")
+    return (names.join(summary, "rule", "left").join(ev.auc(long, "label", "reviewer_score", ["rule"]), "rule", "left")
+            .withColumn("reviews", F.coalesce("reviews", F.lit(0).cast("long"))))
+
+
 def lexicon_coverage(spark: SparkSession, root: str) -> DataFrame:
     """How much of the cleaned corpus the sentiment lexicon can see: per
     review text, the share of non-empty reviews with at least one valenced
@@ -96,8 +128,6 @@ def hotel_sentiment_summary(spark: SparkSession, root: str) -> DataFrame:
     stops, negators = cp.stop_lists(spark, root)
     # The kept row of each duplicate group brings its hotel and date along,
     # so no join back to the feed is needed.
-    from opinio.operators.dedup import dedup_keep_first
-    from opinio.sources.reviews import MODEL_COLUMNS
     kept = dedup_keep_first(std, MODEL_COLUMNS, "review_id", ["hotel_name", "review_date"])
     corpus = clean_reviews_from_kept(kept, stops, negators)
     labelled = cp.label_two_field(corpus, cp.lexicon(spark, root))
@@ -108,6 +138,38 @@ def hotel_sentiment_summary(spark: SparkSession, root: str) -> DataFrame:
         F.max("review_date").alias("last_review"))
 
 
+def hotel_complaint_terms(spark: SparkSession, root: str) -> DataFrame:
+    """For each hotel the words that its complaints use most out of proportion to complaints elsewhere."""
+    kept = dedup_keep_first(cp.standardized(spark, root), MODEL_COLUMNS, "review_id", ["hotel_name"])
+    corpus = clean_reviews_from_kept(kept, *cp.stop_lists(spark, root))
+    tokens = F.transform(tx.tokenize_whitespace("negative_review"), lambda t: F.regexp_replace(t, r"^\p{Punct}+|\p{Punct}+$", ""))
+    terms = F.array_distinct(F.filter(tokens, lambda t: t != ""))
+    return distinctive_terms(corpus.select(F.lower(tx.trim_unicode("hotel_name")).alias("hotel"), terms.alias("terms")), "hotel")
+
+
+def distinctive_terms(docs: DataFrame, group: str, least: int = 3, top: int = 10) -> DataFrame:
+    """The ``top`` terms of each ``group`` by how much more often its documents use them than all others do.
+
+    ``docs`` has the group and ``terms``, the distinct terms of a document; those
+    without terms and those without a group don't count. ``lift`` compares the
+    shares of documents with the term, each with one document added for and
+    one against. Terms in fewer than ``least`` documents of the group, or no more
+    frequent there than elsewhere, are left out. Ties go by mentions, then by term.
+    """
+    docs = cut_lineage(docs.where(F.col(group).isNotNull() & (F.size("terms") > 0)))
+    sizes = docs.groupBy(group).agg(F.count("*").alias("n"))
+    total = sizes.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    # Counts are taken for each group and term first, so a large group is small before it is joined.
+    own = docs.select(group, F.explode("terms").alias("term")).groupBy(group, "term").agg(F.count("*").alias("mentions"))
+    everywhere = own.groupBy("term").agg(F.sum("mentions").alias("all_mentions"))
+    counted = own.where(F.col("mentions") >= least).join(everywhere, "term").join(sizes, group)
+    inside = (F.col("mentions") + 1) / (F.col("n") + 2)
+    outside = (F.col("all_mentions") - F.col("mentions") + 1) / (F.lit(total) - F.col("n") + 2)
+    lifted = counted.withColumn("lift", F.round(inside / outside, 6)).where("lift > 1")
+    order = Window.partitionBy(group).orderBy(F.desc("lift"), F.desc("mentions"), "term")
+    return lifted.withColumn("position", F.row_number().over(order)).where(F.col("position") <= top).select(group, "position", "term", "mentions", "lift")
+
+
 def clean_reviews_from_kept(kept: DataFrame, stops, negators) -> DataFrame:
     """Cleaning steps of the final profile on already-deduplicated rows."""
     from opinio.operators import cleaning as cl
@@ -142,7 +204,6 @@ def split_corpus(spark: SparkSession, root: str) -> DataFrame:
     The labelled corpus is checkpointed first: the split counts classes and
     ranks rows, and later stages read it several times.
     """
-    from opinio.session import cut_lineage
     corpus = cut_lineage(cp.labelled(spark, root))
     return sp.stratified_split(corpus, "review_id", "label", 0.2, SEED)
 
@@ -185,7 +246,6 @@ def label_balance(spark: SparkSession, root: str) -> DataFrame:
     counts = labelled.groupBy("label").agg(
         F.count(F.lit(1)).alias("n_reviews"),
         F.avg("pos_word_count").alias("mean_pos_words"), F.avg("neg_word_count").alias("mean_neg_words"))
-    from pyspark.sql import Window
     # One row per label: the totals window is bounded.
     return counts.select(F.col("label").alias("sentiment"), "n_reviews",
                          (F.col("n_reviews") / F.sum("n_reviews").over(Window.partitionBy())).alias("share"),

@@ -11,11 +11,11 @@ from opinio.functions.dates import leading_int, parse_review_date
 from opinio.functions.digests import row_fingerprint
 from opinio.functions.numbers import spell_numbers_df
 from opinio.operators import profile as pf
-from opinio.operators.cleaning import CORPUS_COLUMNS, TEXTS
+from opinio.operators.cleaning import CORPUS_COLUMNS, TEXTS, clean_reviews
 from opinio.operators.dedup import dedup_by_fingerprint, duplicate_count as dup_count
 from opinio.plans import corpus as cp
 from opinio.session import new_output_path
-from opinio.sources.reviews import MODEL_COLUMNS, REVIEW_COLUMNS, TEXT_COLUMNS, coerce_count
+from opinio.sources.reviews import MODEL_COLUMNS, REVIEW_COLUMNS, TEXT_COLUMNS, coerce_count, read_reviews_csv, standardize
 from opinio.sources.tables import write_table
 
 
@@ -56,13 +56,23 @@ def clean_reviews_final(spark: SparkSession, root: str) -> DataFrame:
     """
     std = standardize_reviews(spark, root)
     stops, negators = cp.stop_lists(spark, root)
-    from opinio.operators.cleaning import clean_reviews
     corpus = _persist(spark, clean_reviews(std, "final", stops, negators), "clean_reviews_final")
     profile = review_profile(std, "standardized").unionByName(review_profile(corpus, "cleaned"))
     write_table(profile, new_output_path(spark, "clean_reviews_final_profile"))
     return corpus.select(*CORPUS_COLUMNS)
 
 
+def import_csv_export(spark: SparkSession, export: str, root: str) -> DataFrame:
+    """The cleaned corpus of a raw CSV export, one file or several, written to a new location.
+
+    The same cleaning as in ``clean_reviews_final``, with the word lists under
+    ``root``; ``row_no``, a record's place in the export, stands for the review id.
+    """
+    stops, negators = cp.stop_lists(spark, root)
+    corpus = clean_reviews(standardize(read_reviews_csv(spark, export)), "final", stops, negators)
+    return _persist(spark, corpus.select(*CORPUS_COLUMNS).withColumnRenamed("review_id", "row_no"), "imported_reviews")
+
+
 def clean_reviews_script(spark: SparkSession, root: str) -> DataFrame:
     """Deduplicate, lowercase, spell numbers, blank 'no negative'."""
     return _persist(spark, cp.cleaned(spark, root, "script"), "clean_reviews_script").select(*CORPUS_COLUMNS)

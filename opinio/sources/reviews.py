@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 
 from opinio.functions import text as tx
 from opinio.functions.dates import parse_review_date
+from opinio.sources.csv_records import read_csv_records
 
 # Columns added by the landing process, not part of a review.
 FEED_FIELDS = [
@@ -78,20 +79,20 @@ def read_reviews(spark: SparkSession, path: str, columns=None) -> DataFrame:
     return df.select(*columns) if columns else df
 
 
-def read_reviews_csv(spark: SparkSession, path: str, columns=None, multiline: bool = True,
-                     na_tokens: bool = False) -> DataFrame:
-    """Read an exported review CSV (header, quoted fields) with the raw schema.
+def read_reviews_csv(spark: SparkSession, path: str, columns=None, na_tokens: bool = False) -> DataFrame:
+    """Read an exported review CSV (one file or several, each with a header) with the raw schema.
 
-    ``na_tokens`` turns the usual spreadsheet missing markers into nulls.
+    ``review_id`` is the record's place in the export, from 0. Numbers that do
+    not parse are null. ``na_tokens`` turns the usual spreadsheet missing
+    markers into nulls.
     """
-    schema = T.StructType(REVIEW_FIELDS)
-    df = (spark.read.schema(schema).option("header", True).option("escape", '"')
-          .option("multiLine", multiline).csv(path))
+    fields = read_csv_records(spark, path)
+    df = fields.select(F.col("row_no").alias("review_id"), *[
+        F.col(f.name) if isinstance(f.dataType, T.StringType) else F.trim(F.col(f.name)).try_cast(f.dataType).alias(f.name) for f in REVIEW_FIELDS])
     if na_tokens:
         markers = ["", "NA", "N/A", "n/a", "NaN", "nan", "None", "NULL", "null"]
-        df = df.select(*[F.when(F.col(c).isin(markers), None).otherwise(F.col(c)).alias(c)
-                         if isinstance(f.dataType, T.StringType) else F.col(c)
-                         for c, f in zip(df.columns, schema.fields)])
+        texts = {f.name for f in REVIEW_FIELDS if isinstance(f.dataType, T.StringType)}
+        df = df.select(*[F.when(~F.col(c).isin(markers), F.col(c)).alias(c) if c in texts else F.col(c) for c in df.columns])
     return df.select(*columns) if columns else df
 
 
@@ -101,8 +102,8 @@ def coerce_count(c) -> F.Column:
     return F.when(cleaned.rlike(r"^[+-]?[0-9]+$"), cleaned.try_cast("bigint"))
 
 
-def standardize(raw: DataFrame) -> DataFrame:
-    """Typed, renamed review rows: parsed dates, filled texts, recounted words."""
+def standardize(raw: DataFrame, carry=()) -> DataFrame:
+    """Typed, renamed review rows: parsed dates, filled texts, recounted words. ``carry`` columns come along."""
     pos = tx.fill_text("Positive_Review")
     neg = tx.fill_text("Negative_Review")
     exprs = {
@@ -125,4 +126,4 @@ def standardize(raw: DataFrame) -> DataFrame:
         "negative_review": neg,
         "positive_review": pos,
     }
-    return raw.select(*[exprs[c].alias(c) for c in STANDARD_COLUMNS])
+    return raw.select(*[exprs[c].alias(c) for c in STANDARD_COLUMNS], *carry)

@@ -1,21 +1,19 @@
 """Incremental ingest of landed review files.
 
-Each micro-batch standardizes its rows and appends only reviews whose
-content (the 17 review columns, nulls equal) was never seen before. Within
-a batch the first arriving copy wins (arrived_at, source_file, file_row).
-Seen contents are kept as fingerprints for ever, as the feed can re-deliver
-a review at any time.
-
-Exactly once: a batch writes its rows and fingerprints into partitions named
-by its batch id with overwrite, so a batch replayed after a failure replaces
-its own partial output, and the seen-set lookup ignores the batch's own
-partition.
+For each review content (the 17 review columns, nulls equal) the copy that
+arrived first is kept (by arrived_at, source_file, file_row), in whatever
+order files land. Each micro-batch standardizes its rows and appends those
+whose content is new or whose kept copy arrived later; such a later copy is
+noted as replaced. Arrivals are kept as fingerprints for ever, as the feed can
+re-deliver a review at any time.
+
+Exactly once: a batch writes into partitions named by its batch id with
+overwrite, so a batch replayed after a failure replaces its own partial
+output, and lookups ignore the batch's own partitions and later ones.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,21 +37,30 @@ def first_arrivals(batch: DataFrame) -> DataFrame:
     return keyed.groupBy("fingerprint").agg(first).select("fingerprint", "__first.*")
 
 
-def process_batch(sink: str):
-    rows_path, seen_path = f"{sink}/rows", f"{sink}/seen"
+def kept_arrivals(seen: DataFrame) -> DataFrame:
+    """Per fingerprint the first arrival so far, and the batch that brought it."""
+    arrival = F.struct(*ARRIVAL)
+    return seen.groupBy("fingerprint").agg(F.min(F.struct(arrival.alias("arrival"), "batch_id")).alias("kept")).select("fingerprint", "kept.*")
 
+
+def process_batch(sink: str):
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        firsts = first_arrivals(batch)
-        if _exists(spark, seen_path):
-            seen = spark.read.parquet(seen_path).where(F.col("batch_id") < batch_id).select("fingerprint")
-            firsts = firsts.join(seen, "fingerprint", "left_anti")
-        fresh = firsts.persist()
+
+        def store(df: DataFrame, name: str) -> None:
+            df.write.mode("overwrite").parquet(f"{sink}/{name}/batch_id={batch_id}")
+
+        fresh = first_arrivals(batch)
+        if _exists(spark, f"{sink}/seen"):
+            kept = kept_arrivals(spark.read.parquet(f"{sink}/seen").where(F.col("batch_id") < batch_id))
+            fresh = fresh.join(kept, "fingerprint", "left").where(F.col("arrival").isNull() | (F.struct(*ARRIVAL) < F.col("arrival")))
+        else:
+            fresh = fresh.withColumn("batch_id", F.lit(None).cast("int"))
+        fresh = fresh.persist()
         try:
-            (standardize(fresh).write.mode("overwrite")
-             .parquet(f"{rows_path}/batch_id={batch_id}"))
-            (fresh.select("fingerprint").write.mode("overwrite")
-             .parquet(f"{seen_path}/batch_id={batch_id}"))
+            store(standardize(fresh, ["fingerprint"]), "rows")
+            store(fresh.where("batch_id is not null").select("fingerprint", F.col("batch_id").alias("replaced")), "replaced")
+            store(fresh.select("fingerprint", *ARRIVAL), "seen")
         finally:
             fresh.unpersist()
     return process
@@ -75,12 +82,8 @@ def ingest_reviews(spark: SparkSession, landing: str, sink: str, checkpoint: str
 
 
 def ingested(spark: SparkSession, sink: str) -> DataFrame:
-    """The sink table: standardized, first-seen reviews."""
-    rows = f"{sink}/rows"
-    if not _exists(spark, rows):
+    """The sink table: standardized reviews, the first arrival of each content."""
+    if not _exists(spark, f"{sink}/rows"):
         return spark.createDataFrame([], standardize(spark.createDataFrame([], RAW_SCHEMA)).schema)
-    return spark.read.parquet(rows).select(*STANDARD_COLUMNS)
-
-
-def landing_exists(path: str) -> bool:
-    return "://" in path or os.path.exists(path)
+    replaced = spark.read.parquet(f"{sink}/replaced").select("fingerprint", F.col("replaced").alias("batch_id"))
+    return spark.read.parquet(f"{sink}/rows").join(replaced, ["fingerprint", "batch_id"], "left_anti").select(*STANDARD_COLUMNS)

@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from opinio.operators.dedup import dedup_by_fingerprint
@@ -49,6 +50,22 @@ def test_ingest_restart_matches_batch(spark):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_ingest_keeps_the_first_arrival_when_files_land_newest_first(spark, tmp_path):
+    files = land_files(os.path.join(data_dir("sf0.001"), "hotel_reviews.parquet"), tmp_path / "staged", 4)
+    (tmp_path / "landing").mkdir()
+    for path in reversed(files):
+        # Each file is a run of its own, restarted from the checkpoint.
+        os.rename(path, tmp_path / "landing" / os.path.basename(path))
+        ingest_reviews(spark, str(tmp_path / "landing"), str(tmp_path / "sink"), str(tmp_path / "checkpoint"))
+    raw = read_reviews(spark, str(tmp_path / "landing"))
+    arrival = ["arrived_at", "source_file", "file_row"]
+    order = Window.partitionBy(*REVIEW_COLUMNS).orderBy(*arrival)
+    first = raw.withColumn("n", F.row_number().over(order)).where("n = 1")
+    assert first.count() < raw.count()
+    ids = [r[0] for r in ingested(spark, str(tmp_path / "sink")).select("review_id").collect()]
+    assert sorted(ids) == sorted(r[0] for r in first.select("review_id").collect())
+
+
 def test_running_profile_matches_batch(spark):
     root = data_dir("odd")
     scratch = tempfile.mkdtemp(prefix="opinio-profile-")
