@@ -159,12 +159,6 @@ def ngrams(tok, lo: int = 1, hi: int = 3) -> Column:
     return F.concat(*parts)
 
 
-def array_literal(values, element_type: str = "string") -> Column:
-    """A constant array as one folded literal (not one plan node per element)."""
-    import json
-    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
-
-
 def map_literal(mapping: dict, value_type: str = "string") -> Column:
     """A constant string-keyed map as one folded literal."""
     import json

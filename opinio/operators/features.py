@@ -3,20 +3,16 @@ hashed counts, ranked id vocabularies, encoding and padding."""
 
 from __future__ import annotations
 
-import math
-
+import numpy as np
 import pandas as pd
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from opinio.functions import text as tx
 from opinio.operators.small import BROADCAST_ROWS, join_dimension
-from opinio.session import cut_lineage
-
-
-def with_grams(df: DataFrame, text_col: str, hi: int = 3, tokens_col=None, out: str = "grams") -> DataFrame:
-    toks = F.col(tokens_col) if tokens_col else tx.tokenize_whitespace(text_col)
-    return df.withColumn(out, tx.ngrams(toks, 1, hi))
+from opinio.session import cut_lineage, new_output_path
 
 
 def ordered_index(df: DataFrame, order_col: str, index_col: str = "term_id") -> DataFrame:
@@ -108,24 +104,16 @@ def pad_sequences(col, length: int):
     return F.slice(F.concat(c, F.array_repeat(F.lit(0), length)), 1, length)
 
 
-def vocabulary_list(vocab: DataFrame, limit: int = 5_000_000):
-    """The vocabulary as an ordered Python list for MLlib vectorizers, after a
-    size check: the list becomes the model's feature dimension."""
-    n = vocab.count()
-    if n > limit:
-        raise ValueError(f"vocabulary of {n} terms exceeds the vector limit {limit}")
-    return [r[0] for r in vocab.orderBy("term_id").select("term").collect()]
-
-
 def tfidf_vectors(df: DataFrame, vocab: DataFrame, grams_col: str = "grams", out: str = "features") -> DataFrame:
     """Sparse TF-IDF vectors (same weights as ``tfidf``) for MLlib models, in place of ``grams_col``.
 
     ``vocab`` has term, idf and term_id, the term's place in the vectors. It
     stays a table: no list of terms passes through the driver. ``df`` must
     give the same rows in the same partitions each time it is read. Rows without
-    a known term get an empty vector.
+    a known term get an empty vector. The vectors are written to a new location
+    and read back from there, which turns plain columns into vectors.
     """
-    from pyspark.ml.linalg import SparseVector, VectorUDT
+    spark = df.sparkSession
     size = vocab.count()
     rows = df.withColumn("__row", F.monotonically_increasing_id())
     occ = rows.select("__row", F.explode(grams_col).alias("term"))
@@ -136,22 +124,16 @@ def tfidf_vectors(df: DataFrame, vocab: DataFrame, grams_col: str = "grams", out
     norm = F.sqrt(F.aggregate("__entries", F.lit(0.0), lambda total, e: total + e["w"] * e["w"]))
     entries = entries.withColumn("__norm", norm).select("__row", F.col("__entries.term_id").alias("__ids"),
                                                         F.transform("__entries", lambda e: e["w"] / F.col("__norm")).alias("__values"))
-    vector = F.udf(lambda ids, values: SparseVector(size, ids or [], values or []), VectorUDT())
-    # Forests draw their samples by the order of the rows, which the join changes.
-    return (rows.drop(grams_col).join(entries, "__row", "left").orderBy("__row").withColumn(out, vector("__ids", "__values"))
-            .drop("__row", "__ids", "__values"))
+    # The fields of a sparse vector, as vectors are stored.
+    vector = F.struct(F.lit(0).cast("tinyint").alias("type"), F.lit(size).cast("int").alias("size"),
+                      F.coalesce("__ids", F.array().cast("array<int>")).alias("indices"), F.coalesce("__values", F.array().cast("array<double>")).alias("values"))
+    kept = [f for f in df.schema.fields if f.name != grams_col]
+    path = new_output_path(spark, "text_vectors")
+    rows.join(entries, "__row", "left").select(*[f.name for f in kept], vector.alias(out)).write.parquet(path)
+    return spark.read.schema(T.StructType([*kept, T.StructField(out, VectorUDT())])).parquet(path)
 
 
 def term_weights(vocab: DataFrame, weights) -> DataFrame:
     """(term, weight) of a model's ``weights``, an array by term_id."""
-    shared = vocab.sparkSession.sparkContext.broadcast(weights)
-
-    @F.pandas_udf("double")
-    def weight(ids: pd.Series) -> pd.Series:
-        return pd.Series(shared.value[ids.to_numpy()])
-
-    return vocab.select("term", weight("term_id").alias("weight"))
-
-
-def idf_value(n_docs: int, doc_count: int) -> float:
-    return math.log((1 + n_docs) / (1 + doc_count)) + 1
+    table = vocab.sparkSession.createDataFrame(pd.DataFrame({"term_id": np.arange(len(weights), dtype=np.int32), "weight": weights}))
+    return vocab.join(table, "term_id").select("term", "weight")

@@ -20,8 +20,9 @@ def raw_reviews(spark: SparkSession, root: str, columns=None) -> DataFrame:
     return read_reviews(spark, table_path(root, "hotel_reviews"), columns)
 
 
-def standardized(spark: SparkSession, root: str) -> DataFrame:
-    return standardize(raw_reviews(spark, root))
+def standardized(spark: SparkSession, root: str, raw: DataFrame | None = None) -> DataFrame:
+    """Standardized rows of the feed, or of ``raw``, a part of it."""
+    return standardize(raw_reviews(spark, root) if raw is None else raw)
 
 
 def stop_lists(spark: SparkSession, root: str):
@@ -34,8 +35,8 @@ def lexicon(spark: SparkSession, root: str) -> Lexicon:
     return Lexicon.from_table(read_table(spark, root, "sentiment_lexicon"))
 
 
-def cleaned(spark: SparkSession, root: str, profile: str = "final") -> DataFrame:
-    std = standardized(spark, root)
+def cleaned(spark: SparkSession, root: str, profile: str = "final", raw: DataFrame | None = None) -> DataFrame:
+    std = standardized(spark, root, raw)
     if profile == "final":
         stops, negators = stop_lists(spark, root)
         return clean_reviews(std, "final", stops, negators)
@@ -52,8 +53,8 @@ def label_two_field(corpus: DataFrame, lex: Lexicon, neg_weight: float = 1.0,
     return out if keep_scores else out.drop("pos_score", "neg_score")
 
 
-def labelled(spark: SparkSession, root: str, keep_scores: bool = False) -> DataFrame:
+def labelled(spark: SparkSession, root: str, keep_scores: bool = False, raw: DataFrame | None = None) -> DataFrame:
     """The cleaned corpus with ``review_text`` and the two-field lexicon label."""
-    corpus = cleaned(spark, root, "final")
+    corpus = cleaned(spark, root, "final", raw)
     return label_two_field(corpus, lexicon(spark, root), keep_scores=keep_scores).select(
         *CORPUS_COLUMNS, "review_text", "label", *(["pos_score", "neg_score"] if keep_scores else []))

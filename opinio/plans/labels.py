@@ -198,13 +198,13 @@ def random_split(spark: SparkSession, root: str) -> DataFrame:
     return sp.random_split(ids, "review_id", 0.2, SEED).select("review_id", "split")
 
 
-def split_corpus(spark: SparkSession, root: str) -> DataFrame:
+def split_corpus(spark: SparkSession, root: str, raw: DataFrame | None = None) -> DataFrame:
     """The labelled corpus with its stratified 80/20 ``split``.
 
     The labelled corpus is checkpointed first: the split counts classes and
     ranks rows, and later stages read it several times.
     """
-    corpus = cut_lineage(cp.labelled(spark, root))
+    corpus = cut_lineage(cp.labelled(spark, root, raw=raw))
     return sp.stratified_split(corpus, "review_id", "label", 0.2, SEED)
 
 

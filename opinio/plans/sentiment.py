@@ -3,12 +3,15 @@ regression, random forest, tuning, reports and explanations."""
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from opinio.functions import text as tx
 from opinio.operators import bayes, evaluation as ev, features as fe
 from opinio.operators.stemming import stem_tokens
+from opinio.operators.text_model import TextModel
 from opinio.plans import labels as lb
 from opinio.session import cut_lineage, new_output_path
 from opinio.sources.tables import write_table
@@ -17,55 +20,66 @@ MIN_DF = 3
 TOP_N = 20
 
 
+def tokenized(spark: SparkSession, root: str, stem: bool = False, raw: DataFrame | None = None) -> DataFrame:
+    """Split, labelled corpus with the tokens of the combined cleaned text; ``raw`` stands for the whole feed if given."""
+    corpus = lb.split_corpus(spark, root, raw).select("review_id", "review_text", "label", "split")
+    corpus = corpus.withColumn("tokens", tx.tokenize_whitespace("review_text")).drop("review_text")
+    return corpus.withColumn("tokens", stem_tokens("tokens")) if stem else corpus
+
+
 def featurized(spark: SparkSession, root: str, stem: bool = False, hi: int = 3) -> DataFrame:
     """Split, labelled corpus with 1..hi-grams of the combined cleaned text."""
-    corpus = lb.split_corpus(spark, root).select("review_id", "review_text", "label", "split")
-    # Tokens are their own projection: the n-gram expression reads them
-    # several times and must not re-tokenize per gram.
-    corpus = corpus.withColumn("__tokens", tx.tokenize_whitespace("review_text"))
-    if stem:
-        corpus = corpus.withColumn("__tokens", stem_tokens("__tokens"))
-    return corpus.withColumn("grams", tx.ngrams("__tokens", 1, hi)).drop("__tokens")
+    return tokenized(spark, root, stem).withColumn("grams", tx.ngrams("tokens", 1, hi)).drop("tokens")
 
 
 class TextFeatures:
-    """Vocabulary and TF-IDF weights fitted on the training rows of a corpus."""
+    """Vocabulary and TF-IDF weights fitted on the training rows of a corpus.
 
-    def __init__(self, docs: DataFrame, min_df: int = MIN_DF, with_ids: bool = False):
-        self.docs = cut_lineage(docs)
+    Tokens are stored and n-grams made from them where they are read, as they
+    take several times the room. Weights are built when first asked for.
+    """
+
+    def __init__(self, docs: DataFrame, min_df: int = MIN_DF, with_ids: bool = False, hi: int = 3):
+        docs = cut_lineage(docs)
+        self.docs = docs.withColumn("grams", tx.ngrams("tokens", 1, hi)).drop("tokens") if "tokens" in docs.columns else docs
         train = self.docs.where(F.col("split") == "train")
         self.n_train = train.count()
         vocab = fe.term_vocabulary(train, "grams", min_df, with_ids=with_ids)
         self.vocab = cut_lineage(fe.with_idf(vocab, self.n_train))
-        self.weights = cut_lineage(fe.tfidf(self.docs, self.vocab))
+
+    @cached_property
+    def weights(self) -> DataFrame:
+        return cut_lineage(fe.tfidf(self.docs, self.vocab))
 
     def train_weights(self):
         ids = self.docs.where(F.col("split") == "train").select("review_id")
         return self.weights.join(ids, "review_id", "left_semi")
 
 
+def _nb_fit(spark, root, stem=False, hi=3, alpha=1.0):
+    feats = TextFeatures(tokenized(spark, root, stem), hi=hi)
+    return feats, cut_lineage(bayes.fit(feats.train_weights(), feats.docs.where(F.col("split") == "train"), feats.vocab, alpha, (0.5, 0.5)))
+
+
 def _nb(spark, root, stem=False, hi=3, alpha=1.0):
-    feats = TextFeatures(featurized(spark, root, stem, hi))
-    model = cut_lineage(bayes.fit(feats.train_weights(), feats.docs.where(F.col("split") == "train"),
-                                  feats.vocab, alpha, (0.5, 0.5)))
+    feats, model = _nb_fit(spark, root, stem, hi, alpha)
     scored = bayes.score(feats.weights, feats.docs.select("review_id", "split", "label"), model)
     scored = cut_lineage(scored.select("review_id", "split", "label", "prediction", "probability"))
     return feats, model, scored
 
 
 def term_vocabulary(spark: SparkSession, root: str) -> DataFrame:
-    feats = TextFeatures(featurized(spark, root), with_ids=True)
+    feats = TextFeatures(tokenized(spark, root), with_ids=True)
     return feats.vocab.select("term", "term_id", "doc_count")
 
 
 def tfidf(spark: SparkSession, root: str) -> DataFrame:
-    feats = TextFeatures(featurized(spark, root))
+    feats = TextFeatures(tokenized(spark, root))
     return feats.weights.select("review_id", "term", "weight")
 
 
 def naive_bayes_model(spark: SparkSession, root: str) -> DataFrame:
-    _, model, _ = _nb(spark, root)
-    return model
+    return _nb_fit(spark, root)[1]
 
 
 def naive_bayes_score(spark: SparkSession, root: str) -> DataFrame:
@@ -122,17 +136,17 @@ def top_terms(weights: DataFrame, n: int = TOP_N, order: str = "abs") -> DataFra
 
 
 def top_terms_log_ratio(spark: SparkSession, root: str) -> DataFrame:
-    _, model, _ = _nb(spark, root)
+    _, model = _nb_fit(spark, root)
     return top_terms(log_ratio_weights(model)).select("rank", "term", F.col("weight").alias("gap"))
 
 
 def top_terms_abs(spark: SparkSession, root: str) -> DataFrame:
-    _, model, _ = _nb(spark, root)
+    _, model = _nb_fit(spark, root)
     return top_terms(log_ratio_weights(model)).select("rank", "term", "weight")
 
 
 def top_terms_signed(spark: SparkSession, root: str) -> DataFrame:
-    _, model, _ = _nb(spark, root)
+    _, model = _nb_fit(spark, root)
     w = log_ratio_weights(model)
     hi = top_terms(w, order="high").select(F.lit("high").alias("side"), "rank", "term", "weight")
     lo = top_terms(w, order="low").select(F.lit("low").alias("side"), "rank", "term", "weight")
@@ -146,8 +160,7 @@ def train_sentiment_nb(spark: SparkSession, root: str) -> DataFrame:
     gap, and the 20 terms with the largest log-likelihood gap.
     """
     feats, model, scored = _nb(spark, root, stem=True)
-    write_table(model, new_output_path(spark, "sentiment_nb_model"))
-    write_table(feats.vocab, new_output_path(spark, "sentiment_nb_vocabulary"))
+    TextModel("naive_bayes", feats.vocab, model).save(new_output_path(spark, "sentiment_nb_model"))
     test = scored.where(F.col("split") == "test")
     write_table(ev.classification_report(test), new_output_path(spark, "sentiment_nb_report"))
     write_table(overfit(scored), new_output_path(spark, "sentiment_nb_gap"))
@@ -155,26 +168,26 @@ def train_sentiment_nb(spark: SparkSession, root: str) -> DataFrame:
     return test.select("review_id", "label", "prediction", "probability")
 
 
-def _vectors(feats: TextFeatures) -> tuple[DataFrame, DataFrame]:
+def text_vectors(feats: TextFeatures) -> tuple[DataFrame, DataFrame]:
     """The vocabulary with its term ids, and the documents with their vectors."""
     vocab = cut_lineage(fe.ordered_index(feats.vocab.select("term", "idf"), "term"))
-    return vocab, cut_lineage(fe.tfidf_vectors(feats.docs, vocab))
+    return vocab, fe.tfidf_vectors(feats.docs, vocab)
+
+
+#: Training rows of a forest in one partition, and the fewest partitions.
+FOREST_ROWS, FOREST_PARTITIONS = 20_000, 8
 
 
 def fit_input(df: DataFrame) -> DataFrame:
-    """Training rows for a forest fit, spread over at least as many
-    partitions as the cluster has task slots.
+    """Training rows for a forest fit, dealt by review_id.
 
-    Small corpora arrive in one partition after adaptive coalescing, which
-    would grow every tree level as a single task; large inputs already hold
-    more partitions and are left as they are. Logistic regression does
-    little work per pass, so its input keeps its partitioning: more tasks
+    Forests draw their samples by partition and by the order in it. Both depend
+    on the rows alone here, so every cluster grows the same trees. Logistic
+    regression does little work per pass and keeps its partitions: more tasks
     there only add per-iteration overhead.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        df = df.repartition(slots)
-    return df
+    parts = max(FOREST_PARTITIONS, -(-df.count() // FOREST_ROWS))
+    return df.repartition(parts, "review_id").sortWithinPartitions("review_id")
 
 
 # Forest settings that change only how trees are grown, not which trees:
@@ -197,7 +210,7 @@ def _logistic(total_weight: float, c: float, max_iter: int):
                               standardization=False, maxIter=max_iter, tol=1e-8)
 
 
-def _balanced(df: DataFrame) -> DataFrame:
+def balanced(df: DataFrame) -> DataFrame:
     """weight = N / (2 * n_class) on training rows."""
     w = Window.partitionBy()
     counts = df.groupBy("label").agg(F.count(F.lit(1)).alias("__n"))
@@ -210,14 +223,20 @@ def _prob1(col: str = "probability"):
     return vector_to_array(F.col(col))[1]
 
 
+def fit_logistic(train: DataFrame, c: float = 10.0, max_iter: int = 1000):
+    return _logistic(train.agg(F.sum("weight")).first()[0], c, max_iter).fit(train)
+
+
+def fit_forest(train: DataFrame, trees: int = 100, depth: int = 30):
+    return _forest(trees, depth).fit(fit_input(train))
+
+
 def train_sentiment_lr(spark: SparkSession, root: str, c: float = 10.0, max_iter: int = 1000) -> DataFrame:
     """Class-balanced L2 logistic regression (C = 10) on the same features."""
-    feats = TextFeatures(featurized(spark, root, stem=True))
-    vocab, vec = _vectors(feats)
-    train = _balanced(vec.where(F.col("split") == "train"))
-    total_weight = train.agg(F.sum("weight")).first()[0]
-    model = _logistic(total_weight, c, max_iter).fit(train)
-    model.write().save(new_output_path(spark, "sentiment_lr_model"))
+    feats = TextFeatures(tokenized(spark, root, stem=True))
+    vocab, vec = text_vectors(feats)
+    model = fit_logistic(balanced(vec.where(F.col("split") == "train")), c, max_iter)
+    TextModel("logistic_regression", vocab, model).save(new_output_path(spark, "sentiment_lr_model"))
     scored = (model.transform(vec).withColumn("probability", _prob1())
               .withColumn("prediction", F.when(F.col("probability") > 0.5, 1).otherwise(0).cast("int")))
     write_table(overfit(scored), new_output_path(spark, "sentiment_lr_gap"))
@@ -228,11 +247,10 @@ def train_sentiment_lr(spark: SparkSession, root: str, c: float = 10.0, max_iter
 
 def train_sentiment_rf(spark: SparkSession, root: str, trees: int = 100, depth: int = 30) -> DataFrame:
     """Class-balanced random forest of 100 trees on the same features."""
-    feats = TextFeatures(featurized(spark, root, stem=True))
-    vocab, vec = _vectors(feats)
-    train = fit_input(_balanced(vec.where(F.col("split") == "train")))
-    model = _forest(trees, depth).fit(train)
-    model.write().save(new_output_path(spark, "sentiment_rf_model"))
+    feats = TextFeatures(tokenized(spark, root, stem=True))
+    vocab, vec = text_vectors(feats)
+    model = fit_forest(balanced(vec.where(F.col("split") == "train")), trees, depth)
+    TextModel("random_forest", vocab, model).save(new_output_path(spark, "sentiment_rf_model"))
     imp = fe.term_weights(vocab, model.featureImportances.toArray())
     write_table(top_terms(imp, order="high"), new_output_path(spark, "sentiment_rf_top_terms"))
     scored = (model.transform(vec.where(F.col("split") == "test")).withColumn("probability", _prob1())
@@ -242,10 +260,9 @@ def train_sentiment_rf(spark: SparkSession, root: str, trees: int = 100, depth:
 
 def top_terms_importance(spark: SparkSession, root: str, trees: int = 100, depth: int = 30) -> DataFrame:
     """The 20 terms with the highest importance in the sentiment forest."""
-    feats = TextFeatures(featurized(spark, root, stem=True))
-    vocab, vec = _vectors(feats)
-    train = fit_input(_balanced(vec.where(F.col("split") == "train")))
-    model = _forest(trees, depth).fit(train)
+    feats = TextFeatures(tokenized(spark, root, stem=True))
+    vocab, vec = text_vectors(feats)
+    model = fit_forest(balanced(vec.where(F.col("split") == "train")), trees, depth)
     imp = fe.term_weights(vocab, model.featureImportances.toArray())
     return top_terms(imp, order="high").select("rank", "term", F.col("weight").alias("importance"))
 
@@ -261,11 +278,9 @@ def sentiment_model_summary(spark: SparkSession, root: str) -> DataFrame:
     and the train-minus-test F1 gap.
     """
     feats, _, nb_scored = _nb(spark, root, stem=True)
-    _, vec = _vectors(feats)
-    train = cut_lineage(_balanced(vec.where(F.col("split") == "train")))
-    total_weight = train.agg(F.sum("weight")).first()[0]
-    logistic = _logistic(total_weight, 10.0, 1000).fit(train)
-    forest = _forest(100, 30).fit(fit_input(train))
+    _, vec = text_vectors(feats)
+    train = cut_lineage(balanced(vec.where(F.col("split") == "train")))
+    logistic, forest = fit_logistic(train), fit_forest(train)
     counts = dict(nb_scored.where(F.col("split") == "train").groupBy("label").count().collect())
     majority = 1 if counts.get(1, 0) >= counts.get(0, 0) else 0
 
@@ -435,8 +450,8 @@ def context_vectors(docs: DataFrame, fold: int, hi: int) -> tuple:
     split = F.when(F.col("fold") == fold, "test").otherwise("train")
     grams = F.filter("grams", lambda g: F.size(F.split(g, " ")) <= hi)
     feats = TextFeatures(docs.select("review_id", "label", split.alias("split"), grams.alias("grams")))
-    _, vec = _vectors(feats)
-    train = cut_lineage(_balanced(vec.where(F.col("split") == "train")))
+    _, vec = text_vectors(feats)
+    train = cut_lineage(balanced(vec.where(F.col("split") == "train")))
     return train, vec.where(F.col("split") == "test")
 
 
@@ -547,9 +562,9 @@ def _refit_best(spark: SparkSession, root: str, family: str, setting: dict) -> f
         _, model, scored = _nb(spark, root, stem=True, hi=hi, alpha=setting["alpha"])
         write_table(model, new_output_path(spark, "tuned_nb_model"))
         return macro_f1(scored.where(F.col("split") == "test"))
-    feats = TextFeatures(featurized(spark, root, stem=True, hi=hi))
-    _, vec = _vectors(feats)
-    train = _balanced(vec.where(F.col("split") == "train"))
+    feats = TextFeatures(tokenized(spark, root, stem=True), hi=hi)
+    _, vec = text_vectors(feats)
+    train = balanced(vec.where(F.col("split") == "train"))
     if family == "logistic_regression":
         total_weight = train.agg(F.sum("weight")).first()[0]
         model = _logistic(total_weight, setting["c"], setting["max_iter"]).fit(train)

@@ -17,14 +17,14 @@ def test_vectors_equal_those_of_mllib(spark):
     counts = CountVectorizerModel.from_vocabulary(terms, inputCol="grams", outputCol="tf").transform(docs)
     scaled = ElementwiseProduct(scalingVec=Vectors.dense(idf), inputCol="tf", outputCol="tfidf").transform(counts)
     want = Normalizer(inputCol="tfidf", outputCol="features", p=2.0).transform(scaled).select("review_id", "features").collect()
-    assert fe.tfidf_vectors(docs, vocab).collect() == want
+    assert sorted(fe.tfidf_vectors(docs, vocab).collect(), key=str) == sorted(want, key=str)
 
 
 def test_vectors_over_more_than_five_million_terms(spark):
     n = 5_000_001
     vocab = spark.range(n).select(F.format_string("t%07d", "id").alias("term"), F.lit(1.0).alias("idf"))
     docs = spark.createDataFrame([(1, "train", ["t0000003", f"t{n - 1:07d}"])], "review_id long, split string, grams array<string>")
-    ids, vectors = sentiment._vectors(SimpleNamespace(docs=docs, vocab=vocab))
+    ids, vectors = sentiment.text_vectors(SimpleNamespace(docs=docs, vocab=vocab))
     found = vectors.first()["features"]
     assert found.size == n and list(found.indices) == [3, n - 1]
     weights = fe.term_weights(ids, found.toArray())
