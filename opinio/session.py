@@ -65,6 +65,15 @@ def cut_lineage(df):
     return df.checkpoint(eager=True)
 
 
+def free_storage(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished steps.
+
+    It does so once the driver has cleared away the objects that stand for
+    them, which may take long in a job that leaves its driver little to do.
+    """
+    spark.sparkContext._jvm.System.gc()
+
+
 def ship_by_value(*module_names: str) -> None:
     """Pickle functions of these modules by value when they are sent to
     executors (for Python UDF code that executors cannot import)."""
