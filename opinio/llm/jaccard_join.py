@@ -22,7 +22,6 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -31,7 +30,7 @@ from pyspark.sql import functions as F
 
 from opinio.llm.components import connected_components
 from opinio.llm.tables import read
-from opinio.session import cut_lineage, new_output_path
+from opinio.session import cut_lineage, free_storage, new_output_path
 
 #: Sizes of a band span this factor.
 BAND = 1.5
@@ -39,6 +38,8 @@ BAND = 1.5
 EMPTY_COST = 200
 #: N-grams in a block of a family.
 BLOCK = 100_000
+#: Bits in the map of documents whose texts are read again.
+BITMAP = 1 << 26
 #: Texts whose n-grams a task holds at once.
 ROWS_AT_ONCE = 1000
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -84,7 +85,6 @@ def band_of(size: int) -> int:
     return int(math.log(size, BAND) + 1e-9)
 
 
-@lru_cache(maxsize=None)
 def plan(band: int, percent: int) -> tuple[int, int, bool]:
     """Segments of a band, how many of them are spare, and whether one deletion is allowed in each."""
     low, high = max(1, math.ceil(BAND ** band - 1e-6)), math.ceil(BAND ** (band + 1) - 1e-6)
@@ -101,11 +101,13 @@ def plan(band: int, percent: int) -> tuple[int, int, bool]:
     return exact, spare, False
 
 
-def signatures(grams: np.ndarray, percent: int) -> np.ndarray:
-    """What two sets have in common at least once if their similarity is ``percent`` or more."""
+def signatures(grams: np.ndarray, percent: int, plans: dict) -> np.ndarray:
+    """What two sets have in common at least once if their similarity is ``percent`` or more; ``plans`` keeps those made before."""
     found = []
     for band in range(band_of(max(1, -(-len(grams) * percent // 100))), band_of(len(grams)) + 1):
-        count, spare, deletions = plan(band, percent)
+        if band not in plans:
+            plans[band] = plan(band, percent)
+        count, spare, deletions = plans[band]
         segment = (mix(grams + np.uint64(band)) % np.uint64(count)).astype(np.int64)
         low = np.bincount(segment, grams & np.uint64(0xFFFFFFFF), count).astype(np.uint64)
         total = low + (np.bincount(segment, grams >> np.uint64(32), count).astype(np.uint64) << np.uint64(32))
@@ -173,6 +175,18 @@ def list_signatures(same: np.ndarray, found: list[np.ndarray]) -> pd.DataFrame:
                          "same": np.concatenate([owner[new], ties[0], ties[1]])})
 
 
+def rows_of(rows: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows of ``rows`` whose doc_id is the first_id of a row in ``chosen``, and perhaps a few others.
+
+    Ids are marked in a bitmap of fixed size, so that texts that nobody needs
+    aren't shuffled for a join.
+    """
+    bit = lambda c: F.pmod(F.xxhash64(c), F.lit(BITMAP))
+    word, mark = lambda c: F.floor(bit(c) / 64), lambda c: F.expr(f"shiftleft(1L, cast(pmod(xxhash64({c}), {BITMAP}) % 64 as int))")
+    bitmap = chosen.groupBy(word("first_id").alias("word")).agg(F.bit_or(mark("first_id")).alias("marks"))
+    return rows.withColumn("word", word("doc_id")).join(F.broadcast(bitmap), "word").where(F.col("marks").bitwiseAND(mark("doc_id")) != 0).select(*rows.columns)
+
+
 def similar_documents(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The group of near copies of every row of ``docs`` (doc_id, text): doc_id, n_shingles, component_id.
 
@@ -202,34 +216,41 @@ def similar_documents(docs: DataFrame, size: int, percent: int) -> DataFrame:
             found = [sampled(s, percent).astype(np.int64) for s in sets]
             yield pd.DataFrame({"gram": np.concatenate(found), "same": np.repeat(same, [len(f) for f in found])})
 
+    def name(batches):
+        for part, _, same in with_sets(batches):
+            yield pd.DataFrame({"same": same, "text": part["text"]})
+
     def sign(batches):
+        plans = {}
         for part, sets, same in with_sets(batches):
-            own = np.flatnonzero(same == part["same"].to_numpy())
-            if len(own):
-                yield list_signatures(same[own], [signatures(sets[i], percent) for i in own])
+            yield list_signatures(same, [signatures(s, percent, plans) for s in sets])
 
+    spark = docs.sparkSession
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     known = cut_lineage(rows.mapInPandas(measure, "doc_id long, n long, same long"))
     classes = known.where("n > 0").groupBy("same").agg(F.min("doc_id").alias("first_id"), F.max("n").alias("n"))
     alone = (rows.mapInPandas(sample, "gram long, same long")
              .groupBy("gram").agg(F.min("same").alias("same"), F.max("same").alias("last")).where("same = last")
              .groupBy("same").agg(F.count("*").alias("alone")))
-    # A written table has a known size, by which Spark chooses how to join the texts.
-    path = new_output_path(docs.sparkSession, "open-classes")
+    path = new_output_path(spark, "open-classes")
     (classes.join(alone, "same", "left").where(100 * F.coalesce("alone", F.lit(0)) <= (100 - percent) * F.col("n"))
      .select("same", "first_id", "n").write.parquet(path))
-    open_classes = docs.sparkSession.read.parquet(path)
-    texts = cut_lineage(rows.join(open_classes, rows["doc_id"].eqNullSafe(open_classes["first_id"])).select("same", "text"))
+    open_classes = spark.read.parquet(path)
+    free_storage(spark)
+    texts = cut_lineage(rows_of(rows, open_classes).mapInPandas(name, "same long, text string").join(open_classes.select("same"), "same", "left_semi")
+                        .groupBy("same").agg(F.first("text").alias("text")))
+    free_storage(spark)
 
     entries = texts.mapInPandas(sign, "signature long, same long")
     families = connected_components(entries.select(F.min("same").over(Window.partitionBy("signature")).alias("a"), F.col("same").alias("b")))
+    free_storage(spark)
     members = cut_lineage(families.join(open_classes, families["node"] == open_classes["same"]).select("root", "same", "n"))
     blocks = members.groupBy("root").agg(F.ceil(F.sum("n") / BLOCK).alias("blocks"))
     wanted = members.join(blocks, "root").select("root", "same", "blocks")
 
     def gather(batches):
         for part, sets, same in with_sets(batches):
-            yield part[["root", "same", "blocks"]].assign(grams=[s.tobytes() for s in sets])[same == part["same"].to_numpy()]
+            yield part[["root", "same", "blocks"]].assign(grams=[s.tobytes() for s in sets])
 
     def verify(group: pd.DataFrame) -> pd.DataFrame:
         same = group["same"].to_numpy()
@@ -251,10 +272,14 @@ def similar_documents(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
 
 def drop_near_copies(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """``docs`` with the row of the smallest doc_id of each group of near copies, and all rows without words."""
-    found = similar_documents(docs, size, percent)
-    stay = found.where("doc_id <=> component_id").select(F.col("doc_id").alias("_stay")).distinct()
-    return docs.join(stay, docs["doc_id"].eqNullSafe(stay["_stay"]), "left_semi")
+    """``docs`` with the first row of each group of near copies, and all rows without words.
+
+    Rows are told apart by their places, so null and repeated doc_ids do no
+    harm. They must come in a fixed order, as from stored tables.
+    """
+    rows = docs.withColumn("_row", F.monotonically_increasing_id())
+    found = similar_documents(rows.select(F.col("_row").alias("doc_id"), "text"), size, percent)
+    return rows.join(found.where("doc_id = component_id").select(F.col("doc_id").alias("_row")), "_row", "left_semi").drop("_row")
 
 
 def join_documents(spark: SparkSession, data_dir: str) -> DataFrame:

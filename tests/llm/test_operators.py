@@ -52,6 +52,14 @@ def components_of(sets, percent):
     return root
 
 
+def test_near_copies_go_where_ids_are_null_or_equal(spark):
+    pairs = [f"{' '.join(f'{k}word{i}' for i in range(60))} {end}" for k in range(20) for end in ("one", "other")]
+    for ids in (None, 7):
+        docs = spark.createDataFrame([(ids, t) for t in [*pairs, pairs[0], "", None]], "doc_id long, text string")
+        left = [r.text for r in jaccard_join.drop_near_copies(docs, 5, 80).collect()]
+        assert len(left) == 22 and {(t or "").split("word")[0] for t in left} == {*map(str, range(20)), ""}
+
+
 @pytest.mark.parametrize("size,percent", [(3, 90), (5, 80)])
 def test_near_copies_equal_all_pairs(spark, size, percent):
     texts = made_up_texts()
@@ -70,7 +78,7 @@ def test_similar_sets_always_share_a_signature():
         mine = int(rng.integers(0, differ + 1))
         other = rng.integers(0, 1 << 63, differ, dtype=np.uint64)
         a, b = (np.unique(np.concatenate([common, x])) for x in (other[:mine], other[mine:]))
-        assert np.intersect1d(jaccard_join.signatures(a, percent), jaccard_join.signatures(b, percent)).size
+        assert np.intersect1d(jaccard_join.signatures(a, percent, {}), jaccard_join.signatures(b, percent, {})).size
 
 
 def test_components_of_chains_and_stars(spark):
