@@ -177,38 +177,67 @@ def train_image_head(spark: SparkSession, root: str) -> DataFrame:
     return scored.where(F.col("split") == "test").select("image_id", "label", "probability", "prediction")
 
 
-def read_image_files(spark: SparkSession, root: str) -> DataFrame:
-    """Decode uploaded PNG files to RGB rows; other files go to quarantine."""
-    files = read_table(spark, root, "uploaded_images", ["path", "content"])
-    decoded = cut_lineage(files.select("path", ig.decode_png("content").alias("d")))
+def decode_files(files: DataFrame) -> DataFrame:
+    """``files`` with the pixels of complete PNGs in place of their content; the others go to a quarantine table."""
+    spark, rest = files.sparkSession, [c for c in files.columns if c != "content"]
+    decoded = cut_lineage(files.select(*rest, ig.decode_png("content").alias("d")))
     bad = decoded.where(F.col("d.error").isNotNull()).select("path", F.col("d.error").alias("reason"))
     write_table(bad, new_output_path(spark, "image_files_quarantine"))
     return decoded.where(F.col("d.error").isNull()).select(
-        "path", F.col("d.height").alias("height"), F.col("d.width").alias("width"),
+        *rest, F.col("d.height").alias("height"), F.col("d.width").alias("width"),
         F.lit(3).alias("channels"), F.col("d.values").alias("values"))
 
 
-def score_uploaded_images(spark: SparkSession, root: str) -> DataFrame:
-    """Decode uploads, prepare them like the training images (resize, pool,
-    normalize), score with a class-weighted linear model trained on the
-    labelled images, and report label and confidence."""
+def read_image_files(spark: SparkSession, root: str) -> DataFrame:
+    """Decode uploaded PNG files to RGB rows; other files go to quarantine."""
+    return decode_files(read_table(spark, root, "uploaded_images", ["path", "content"]))
+
+
+def fit_pixel_model(spark: SparkSession, root: str):
+    """A class-weighted linear model for class 0 on labelled training images, and the function that prepares images for it."""
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.functions import array_to_vector
     mean, std = ig.stats_tuple(_train_stats(spark, root))
     featurize = ig.pooled_features(mean, std)
+    prepare = lambda pixels: array_to_vector(featurize(pixels, "height", "width")).alias("vec")
     imgs = valid_images(spark, root).where(F.col("split") == "train")
-    train = _weighted(imgs.select(one_vs_rest(imgs).alias("label"),
-                                  array_to_vector(featurize("pixels", "height", "width")).alias("vec")))
-    model = LogisticRegression(featuresCol="vec", labelCol="label", weightCol="weight",
-                               maxIter=200, regParam=1e-3).fit(cut_lineage(train))
-    files = read_image_files(spark, root)
-    feats = files.select("path", array_to_vector(featurize("values", "height", "width")).alias("vec"))
-    scored = _score(model, feats)
+    train = _weighted(imgs.select(one_vs_rest(imgs).alias("label"), prepare("pixels")))
+    return LogisticRegression(featuresCol="vec", labelCol="label", weightCol="weight",
+                              maxIter=200, regParam=1e-3).fit(cut_lineage(train)), prepare
+
+
+def _confidence():
+    return 100 * F.greatest(F.col("probability"), 1 - F.col("probability"))
+
+
+def score_uploaded_images(spark: SparkSession, root: str) -> DataFrame:
+    """Decode uploads, prepare them like the training images (resize, pool,
+    normalize), score with a class-weighted linear model trained on the
+    labelled images, and report label and confidence."""
+    model, prepare = fit_pixel_model(spark, root)
+    scored = _score(model, read_image_files(spark, root).select("path", prepare("values")))
     decided = (scored.withColumn("label", F.when(F.col("prediction") == 1, "Airplane").otherwise("Not Airplane"))
-               .withColumn("confidence", 100 * F.greatest(F.col("probability"), 1 - F.col("probability"))))
+               .withColumn("confidence", _confidence()))
     return decided.select("path", "label", "confidence", "probability", "prediction")
 
 
+def evaluate_uploaded_images(spark: SparkSession, root: str) -> DataFrame:
+    """Score uploaded files of known class with a saved and reloaded model.
+
+    The confusion matrix and the classification report are written beside it.
+    """
+    from pyspark.ml.classification import LogisticRegressionModel
+    model, prepare = fit_pixel_model(spark, root)
+    path = new_output_path(spark, "upload_model")
+    model.write().save(path)
+    files = decode_files(read_table(spark, root, "labelled_uploads", ["path", "content", "class_id"])).where("class_id is not null")
+    scored = _score(LogisticRegressionModel.load(path), files.select("path", one_vs_rest(files).alias("label"), prepare("values")))
+    scored = cut_lineage(scored.select("path", "label", "prediction", "probability", _confidence().alias("confidence")))
+    write_table(ev.confusion_matrix(scored), new_output_path(spark, "upload_confusion"))
+    write_table(ev.classification_report(scored), new_output_path(spark, "upload_report"))
+    return scored
+
+
 # --- reference SQL (DuckDB, tables as views under their names) --------------
 
 EXAMPLES_PER_CLASS_SQL = (

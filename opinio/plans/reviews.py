@@ -10,12 +10,13 @@ from opinio.functions import text as tx
 from opinio.functions.dates import leading_int, parse_review_date
 from opinio.functions.digests import row_fingerprint
 from opinio.functions.numbers import spell_numbers_df
+from opinio.operators import growth as gr
 from opinio.operators import profile as pf
 from opinio.operators.cleaning import CORPUS_COLUMNS, TEXTS, clean_reviews
 from opinio.operators.dedup import dedup_by_fingerprint, duplicate_count as dup_count
 from opinio.plans import corpus as cp
 from opinio.session import new_output_path
-from opinio.sources.reviews import MODEL_COLUMNS, REVIEW_COLUMNS, TEXT_COLUMNS, coerce_count, read_reviews_csv, standardize
+from opinio.sources.reviews import MODEL_COLUMNS, REVIEW_COLUMNS, STANDARD_COLUMNS, TEXT_COLUMNS, coerce_count, read_reviews_csv, standardize
 from opinio.sources.tables import write_table
 
 
@@ -219,6 +220,36 @@ def preview_records(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     return out
 
 
+def export_review_records(spark: SparkSession, root: str) -> DataFrame:
+    """Every standardized review as a text record in two layouts, each also written to a location of its own.
+
+    ``script`` sets each text apart by a heading and a row of hyphens, ``draft``
+    puts it on the line of its name.
+    """
+    from opinio.operators.ranking import id_rank
+    std = cp.standardized(spark, root)
+    types = dict(std.dtypes)
+    numbered = id_rank(std, "review_id", rank_col="record_no")
+    head = [F.concat(F.lit("Review "), F.col("record_no").cast("string"), F.lit(":"))]
+    head += [F.concat(F.lit(f"{c}: "), _fmt(c, types[c])) for c in STANDARD_COLUMNS if c not in ("review_id", *TEXTS)]
+    script = [F.lit(""), F.lit("--- StringValue Review ---")]
+    for c in TEXTS:
+        script += [F.lit(f"{c}:"), F.col(c), F.lit("-" * 20)]
+    layouts = {"script": script, "draft": [F.lit("---"), *[F.concat(F.lit(f"{c}: "), F.col(c)) for c in TEXTS]]}
+    stored = []
+    for layout, tail in layouts.items():
+        records = numbered.select("review_id", F.lit(layout).alias("layout"), F.concat_ws("\n", *head, *tail).alias("full_review"))
+        stored.append(_persist(spark, records, f"review_records_{layout}"))
+    return stored[0].unionByName(stored[1])
+
+
+def vocabulary_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Lines and vocabulary of each landing month, and the vocabulary of all months up to it."""
+    store = new_output_path(spark, "month_vocabularies")
+    gr.add_months(cp.raw_reviews(spark, root), store)
+    return gr.growth(spark.read.parquet(store))
+
+
 def duplicate_count(spark: SparkSession, root: str) -> DataFrame:
     std = cp.standardized(spark, root)
     clean = cp.cleaned(spark, root, "final")

@@ -455,8 +455,8 @@ def context_vectors(docs: DataFrame, fold: int, hi: int) -> tuple:
     return train, vec.where(F.col("split") == "test")
 
 
-def _logistic_chain(train, held, total_weight, c, caps) -> dict:
-    """Held-out macro F1 for one C over increasing iteration caps.
+def _logistic_chain(train, held, total_weight, c, caps, metric=macro_f1) -> dict:
+    """Held-out ``metric`` for one C over increasing iteration caps.
 
     A fit that converges before its cap is the same model under every
     larger cap (the optimizer path is deterministic), so larger caps are
@@ -465,7 +465,7 @@ def _logistic_chain(train, held, total_weight, c, caps) -> dict:
     out = {}
     for i, cap in enumerate(caps):
         model = _logistic(total_weight, c, cap).fit(train)
-        out[("logistic_regression", (c, cap))] = f1 = macro_f1(_predicted(model, held))
+        out[("logistic_regression", (c, cap))] = f1 = metric(_predicted(model, held))
         if model.summary.totalIterations < cap - 1:
             for larger in caps[i + 1:]:
                 out[("logistic_regression", (c, larger))] = f1
@@ -480,8 +480,8 @@ def _forest_score(train, held, trees, depth) -> dict:
 
 def cross_validate_vector_models(docs: DataFrame, k: int = 3, max_ngrams=MAX_NGRAMS,
                                  logistic_grid=LOGISTIC_GRID, forest_grid=FOREST_GRID,
-                                 parallelism: int = 4) -> dict:
-    """Per-fold held-out macro F1 of every logistic and forest setting,
+                                 parallelism: int = 4, metric=macro_f1) -> dict:
+    """Per-fold held-out macro F1 (or another ``metric`` for logistic settings) of every logistic and forest setting,
     keyed by (model, longest n-gram, setting).
 
     Each (fold, n-gram length) context fits its features once; its model
@@ -498,7 +498,7 @@ def cross_validate_vector_models(docs: DataFrame, k: int = 3, max_ngrams=MAX_NGR
             for fold in range(k):
                 train, held = context_vectors(docs, fold, hi)
                 total_weight = train.agg(F.sum("weight")).first()[0]
-                jobs = [pool.submit(_logistic_chain, train, held, total_weight, c, sorted(caps))
+                jobs = [pool.submit(_logistic_chain, train, held, total_weight, c, sorted(caps), metric)
                         for c, caps in caps_by_c.items()]
                 jobs += [pool.submit(_forest_score, train, held, t, d) for t, d in forest_grid]
                 for job in jobs:
@@ -576,6 +576,58 @@ def _refit_best(spark: SparkSession, root: str, family: str, setting: dict) -> f
     return macro_f1(_predicted(model, vec.where(F.col("split") == "test")))
 
 
+# --- the combined-text model ------------------------------------------------
+
+COMBINED_GRID = ((0.1, 1000), (1.0, 1000))
+
+
+def combined_corpus(spark: SparkSession, root: str) -> DataFrame:
+    """Lightly cleaned reviews, labelled by the score of their combined text, as stems without those of stop words."""
+    from opinio.operators.lexicon import score_columns
+    from opinio.operators.sampling import random_split
+    from opinio.operators.stemming import stem
+    from opinio.plans import corpus as cp
+    corpus = cp.cleaned(spark, root, "script").select("review_id", tx.combine_text("positive_review", "negative_review").alias("text"))
+    label = (F.col("score") >= 0).cast("int").alias("label")
+    scored = cut_lineage(score_columns(corpus, {"score": "text"}, cp.lexicon(spark, root)).select("review_id", label, "text"))
+    stops = cp.read_table(spark, root, "stop_words").select(stem("word").alias("stem")).distinct()
+    dropped = tx.map_literal({w: True for w in sorted(cp.word_list(stops, "stem"))}, "boolean")
+    tokens = F.filter(stem_tokens(tx.tokenize_alpha("text")), lambda t: ~F.map_contains_key(dropped, t))
+    return random_split(scored, "review_id", 0.2, lb.SEED).select("review_id", "label", "split", tokens.alias("tokens"))
+
+
+def accuracy(pred: DataFrame) -> float:
+    return pred.agg(F.avg((F.col("label") == F.col("prediction")).cast("int"))).first()[0] or 0.0
+
+
+def train_combined_lr(spark: SparkSession, root: str) -> DataFrame:
+    """Logistic regression on combined-text labels, tuned by mean accuracy over five folds; test predictions.
+
+    Longest term (2 or 3 stems) and strength of the penalty are searched. Writes the
+    accuracy of all settings, the refitted model with its vocabulary, the report,
+    the confusion matrix and the 20 highest and lowest coefficients.
+    """
+    from opinio.operators.sampling import stratified_folds
+    corpus = cut_lineage(combined_corpus(spark, root))
+    folds = cut_lineage(stratified_folds(corpus.where("split = 'train'"), "review_id", "label", 5, lb.SEED)
+                        .select("review_id", "label", "fold", tx.ngrams("tokens", 1, max(MAX_NGRAMS)).alias("grams")))
+    found = cross_validate_vector_models(folds, 5, MAX_NGRAMS, COMBINED_GRID, (), metric=accuracy)
+    settings = [(hi, c, sum(values) / len(values)) for (_, hi, (c, _)), values in found.items()]
+    write_table(spark.createDataFrame(settings, "max_ngram int, c double, mean_accuracy double"), new_output_path(spark, "combined_lr_grid"))
+    hi, c, _ = max(settings, key=lambda row: (row[2], -row[0], -row[1]))
+
+    vocab, vec = text_vectors(TextFeatures(corpus, hi=hi))
+    model = fit_logistic(balanced(vec.where("split = 'train'")), c, 1000)
+    TextModel("logistic_regression", vocab, model, hi).save(new_output_path(spark, "combined_lr_model"))
+    scored = cut_lineage(model.transform(vec.where("split = 'test'")).select("review_id", "label", _prob1().alias("probability"))
+                         .withColumn("prediction", (F.col("probability") > 0.5).cast("int")))
+    write_table(ev.classification_report(scored), new_output_path(spark, "combined_lr_report"))
+    write_table(ev.confusion_matrix(scored), new_output_path(spark, "combined_lr_confusion"))
+    coefficients = fe.term_weights(vocab, model.coefficients.toArray())
+    write_table(top_terms(coefficients, order="high").unionByName(top_terms(coefficients, order="low")), new_output_path(spark, "combined_lr_terms"))
+    return scored.select("review_id", "label", "prediction", "probability")
+
+
 # --- stemming and model persistence -----------------------------------------
 
 def stem_corpus(spark: SparkSession, root: str) -> DataFrame:

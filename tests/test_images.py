@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from opinio.functions import imagemath as im
+from tests.conftest import data_dir
 
 
 def _chunk(kind, body):
@@ -90,3 +91,33 @@ def test_normalize_round_trip():
 def test_resize_keeps_constant_images():
     img = np.full((32, 32, 3), 77.0)
     assert im.resize_bilinear(img, 96) == pytest.approx(np.full((96, 96, 3), 77.0))
+
+
+def made_up_png(width, height, depth, color, rows, header=None):
+    """A PNG of unfiltered packed rows, with another header if given."""
+    import struct
+    import zlib
+
+    def chunk(kind, body):
+        return struct.pack(">I", len(body)) + kind + body + struct.pack(">I", zlib.crc32(kind + body))
+
+    header = struct.pack(">IIBBBBB", width, height, depth, color, 0, 0, 0) if header is None else header
+    return b"\x89PNG\r\n\x1a\n" + chunk(b"IHDR", header) + chunk(b"IDAT", zlib.compress(b"".join(b"\x00" + r for r in rows))) + chunk(b"IEND", b"")
+
+
+def test_png_depths_and_malformed_headers(spark):
+    from opinio.plans.images import decode_files
+    files = {"bits": made_up_png(10, 1, 1, 0, [bytes([0b10100000, 0b01000000])]), "two bits": made_up_png(2, 1, 2, 0, [bytes([0b01110000])]),
+             "sixteen": made_up_png(1, 2, 16, 2, [bytes([1, 9, 2, 9, 3, 9]), bytes([4, 9, 5, 9, 6, 9])]),
+             "short header": made_up_png(1, 1, 8, 0, [b"\x01"], b"\x00\x00"), "no pixels": made_up_png(0, 1, 8, 0, [b""])}
+    found = {r.path: (r.height, r.width, list(r["values"])) for r in decode_files(spark.createDataFrame([*files.items()], "path string, content binary")).collect()}
+    assert found == {"bits": (1, 10, [v for b in "1010000001" for v in [255 * int(b)] * 3]), "two bits": (1, 2, [85] * 3 + [255] * 3),
+                     "sixteen": (2, 1, [1, 2, 3, 4, 5, 6])}
+
+
+def test_uploads_of_known_class_are_recognized(spark):
+    from opinio.operators.evaluation import macro_f1
+    from opinio.plans.images import evaluate_uploaded_images
+    scored = evaluate_uploaded_images(spark, data_dir("sf0.1"))
+    assert scored.columns == ["path", "label", "prediction", "probability", "confidence"]
+    assert macro_f1(scored) >= 0.8
