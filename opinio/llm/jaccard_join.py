@@ -36,8 +36,8 @@ from opinio.session import cut_lineage, free_storage, new_output_path
 BAND = 1.5
 #: Cost of a nearly empty segment, in signatures.
 EMPTY_COST = 200
-#: N-grams in a block of a family.
-BLOCK = 100_000
+#: N-grams in a block of a family, where a set counts for SMALLEST at least.
+BLOCK, SMALLEST = 150_000, 100
 #: Bits in the map of documents whose texts are read again.
 BITMAP = 1 << 26
 #: Texts whose n-grams a task holds at once.
@@ -245,23 +245,33 @@ def similar_documents(docs: DataFrame, size: int, percent: int) -> DataFrame:
     families = connected_components(entries.select(F.min("same").over(Window.partitionBy("signature")).alias("a"), F.col("same").alias("b")))
     free_storage(spark)
     members = cut_lineage(families.join(open_classes, families["node"] == open_classes["same"]).select("root", "same", "n"))
-    blocks = members.groupBy("root").agg(F.ceil(F.sum("n") / BLOCK).alias("blocks"))
-    wanted = members.join(blocks, "root").select("root", "same", "blocks")
+    # Of a large family only sets of like sizes are compared: those of one class of sizes and of the next.
+    weight = F.greatest("n", F.lit(SMALLEST))
+    total = members.groupBy("root").agg(F.sum(weight).alias("total"))
+    width = math.log(100 / percent) + 1e-6
+    members = members.join(total, "root").withColumn("kind", F.when(F.col("total") <= BLOCK, 0).otherwise(F.floor(F.log("n") / width)).cast("int"))
+    order = Window.partitionBy("root").orderBy("kind")
+    beside = lambda shift, step: F.when(shift("kind").over(order) == F.col("kind") + step, shift("blocks").over(order)).otherwise(0)
+    kinds = (members.groupBy("root", "kind").agg(F.ceil(F.sum(weight) / BLOCK).alias("blocks"))
+             .select("root", "kind", "blocks", beside(F.lead, 1).alias("above"), beside(F.lag, -1).alias("below")))
+    wanted = members.join(kinds, ["root", "kind"]).select("same", "root", "kind", "blocks", "above", "below")
 
     def gather(batches):
-        for part, sets, same in with_sets(batches):
-            yield part[["root", "same", "blocks"]].assign(grams=[s.tobytes() for s in sets])
+        for part, sets, _ in with_sets(batches):
+            yield part.drop(columns="text").assign(grams=[s.tobytes() for s in sets])
 
     def verify(group: pd.DataFrame) -> pd.DataFrame:
         same = group["same"].to_numpy()
         first = compare([np.frombuffer(g, np.uint64) for g in group["grams"]], percent)
         return pd.DataFrame({"a": same, "b": same[first]})[first != np.arange(len(first))]
 
-    sets = (texts.join(wanted, "same").select("root", "same", "blocks", "text")
-            .mapInPandas(gather, "root long, same long, blocks long, grams binary")
-            .withColumn("own", F.pmod(F.xxhash64("same"), F.col("blocks")))
-            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))))
-    links = (sets.groupBy("root", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+    own = F.pmod(F.xxhash64("same"), F.col("blocks"))
+    part = lambda kind, next_kind, i, j: F.struct(kind.alias("kind"), F.lit(next_kind).alias("next"), i.alias("i"), j.alias("j"))
+    each = lambda count, key: F.transform(F.filter(F.sequence(F.lit(0).cast("long"), F.col(count)), lambda v: v < F.col(count)), key)
+    parts = F.concat(each("blocks", lambda v: part(F.col("kind"), False, F.least(own, v), F.greatest(own, v))),
+                     each("above", lambda v: part(F.col("kind"), True, own, v)), each("below", lambda v: part(F.col("kind") - 1, True, v, own)))
+    sets = texts.join(wanted, "same").mapInPandas(gather, "same long, root long, kind int, blocks long, above long, below long, grams binary")
+    links = (sets.select("root", "same", "grams", F.explode(parts).alias("part")).groupBy("root", "part")
              .applyInPandas(verify, "a long, b long"))
     groups = connected_components(links)
     rooted = classes.join(groups, classes["same"] == groups["node"], "left").select("same", "first_id", F.coalesce("root", "same").alias("root"))
