@@ -17,12 +17,14 @@ import html
 import json
 import re
 import zlib
+from collections import Counter
 from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from opinio.llm.markup import pieces
 from opinio.llm.tables import read
 from opinio.llm.url_reputation import split_url
 from opinio.session import new_output_path
@@ -34,19 +36,26 @@ SUFFIX = 18
 #: Boilerplate stands on this percentage of a host's distinct pages, and on so many of them at least:
 #: what only two pages share can as well be an article under two addresses.
 SHARE_PERCENT, LEAST_PAGES = 10, 3
-HIDDEN = "script style noscript template svg math iframe object canvas head title select option textarea button audio video"
+HIDDEN = "script style noscript template svg math iframe object canvas head title select option textarea button audio video xmp"
 CHROME = "nav header footer aside form menu dialog"
-INLINE = "a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr"
+BLOCK = ("address article aside blockquote body caption center dd details dialog dir div dl dt fieldset figcaption figure footer form frameset "
+         "h1 h2 h3 h4 h5 h6 header hgroup hr html legend li listing main menu nav ol p plaintext pre search section summary table tbody td tfoot th thead tr ul")
 VOID = "area base br col embed hr img input link meta param source track wbr"
-HIDDEN, CHROME, INLINE, VOID = (frozenset(names.split()) for names in (HIDDEN, CHROME, INLINE, VOID))
+HIDDEN, CHROME, BLOCK, VOID = (frozenset(names.split()) for names in (HIDDEN, CHROME, BLOCK, VOID))
+#: Elements that end when one of these begins beside them without an end tag; any block ends a paragraph.
+ENDED_BY = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("td", "th", "tr")}
+IN_HEAD = frozenset("base link meta title style script noscript template".split())
 #: Words in a class, id or role that state that an element isn't part of the article.
-ROLE = re.compile(r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|disqus|footer|header|menu|nav|navbar|navigation"
-                  r"|newsletter|notice|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?:$|[\s_-])", re.I)
-PIECE = re.compile(r"<!--.*?(?:-->|$)|<!\[CDATA\[.*?(?:\]\]>|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|$)", re.S)
-MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+ROLE = re.compile(r"ads?|advert\w*|breadcrumbs?|comments|complementary|contentinfo|cookies?|consent|disqus|footer|menu|nav|navbar|navigation"
+                  r"|newsletter|popup|sidebar|sponsor\w*|subscribe|widget", re.I)
+#: Words that do so only at the end of a name or before words for parts of a layout: "share-price" speaks of the content.
+LOOSE_ROLE = re.compile(r"banner|comment|header|notice|promo\w*|related|share|sharing|social", re.I)
+PART = re.compile(r"\d+|area|articles?|bar|block|body|box|buttons?|container|content|form|icons?|inner|items?|left|links?|list|main|message|modal|outer|overlay"
+                  r"|posts?|right|row|section|stories|text|thread|tools?|top|bottom|wrap|wrapper", re.I)
+#: A name that begins so tells what stands elsewhere on the page.
+ELSEWHERE = frozenset(("has", "no", "with", "without"))
 #: What comes first behind the start of a form; parts of a page mean that the form is the page's frame.
 FRAMED = re.compile(r"<(?:/?form|(article|main|h1|nav|header|footer|aside))\b", re.I)
-ENDS = {name: re.compile(rf"</{name}\s*>", re.I) for name in ("script", "style", "title", "textarea", "noscript", "iframe")}
 ARTICLE, STATED, OPEN = 2, 0, 1
 
 
@@ -72,6 +81,68 @@ def own_articles(blocks: list[tuple[int, str, Around]]) -> list[tuple[int, str]]
             for kind, text, around in blocks]
 
 
+def states_role(said: str, inside: bool) -> bool:
+    """Whether the names in ``said`` give an element another role than the article's; ``inside`` one, a header is part of it."""
+    for name in said.split():
+        words = re.split(r"[-_]+", name.strip("-_"))
+        if words[0].lower() in ELSEWHERE:
+            continue
+        layout = True
+        for word in reversed(words):
+            if ROLE.fullmatch(word) or layout and LOOSE_ROLE.fullmatch(word) and not (inside and word.lower() == "header"):
+                return True
+            layout = layout and bool(PART.fullmatch(word))
+    return False
+
+
+class Element(NamedTuple):
+    """An open element: its name, the kind of its text (None: hidden), what surrounds that, and the inline elements open in it."""
+
+    name: str
+    kind: int | None
+    around: Around
+    inline: Counter
+
+
+class Standing:
+    """The elements that are open at some place of a page."""
+
+    def __init__(self):
+        self.elements, self.holders, self.names = [], [Element("", OPEN, Around(), Counter())], Counter()
+
+    @property
+    def last(self) -> Element:
+        return self.elements[-1] if self.elements else self.holders[0]
+
+    def begin(self, name: str, kind: int | None, around: Around) -> None:
+        element = Element(name, kind, around, Counter())
+        self.elements.append(element)
+        if name in BLOCK or name in HIDDEN:
+            self.holders.append(element)
+            self.names[name] += 1
+        else:
+            self.holders[-1].inline[name] += 1
+
+    def end(self, name: str) -> None:
+        """End the nearest ``name`` and all in it; an inline element only within its block. Without one, nothing ends."""
+        if not (self.names if name in BLOCK or name in HIDDEN else self.holders[-1].inline)[name]:
+            return
+        while True:
+            gone = self.elements.pop()
+            if gone is self.holders[-1]:
+                self.holders.pop()
+                self.names[gone.name] -= 1
+            else:
+                self.holders[-1].inline[gone.name] -= 1
+            if gone.name == name:
+                return
+
+    def make_room(self, name: str) -> None:
+        """End what the start of ``name`` ends by itself."""
+        while (own := self.holders[-1].name) and (own == "p" and name in BLOCK or own in ENDED_BY.get(name, ()) or own == "head" and name not in IN_HEAD):
+            self.end(own)
+
+
 def blocks_of(page: str) -> list[tuple[int, str]]:
     """(kind, text) of each block of a page in order.
 
@@ -79,41 +150,41 @@ def blocks_of(page: str) -> list[tuple[int, str]]:
     states another role, OPEN elsewhere. Hidden elements give no block. A form
     around the page states no role, nor do the classes of html and body.
     """
-    blocks, parts, open_tags, at = [], [], [], 0
+    blocks, parts, standing, of = [], [], Standing(), (OPEN, Around())
 
     def close():
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            blocks.append((open_tags[-1][1], text, open_tags[-1][2]) if open_tags else (OPEN, text, Around()))
+            blocks.append((of[0], text, of[1]))
         parts.clear()
 
-    while at < len(page):
-        found = PIECE.search(page, at)
-        if not open_tags or open_tags[-1][1] is not None:
-            parts.append(page[at:found.start() if found else len(page)])
-        if not found:
-            break
-        at = found.end()
-        ending, name, rest = found[1], (found[2] or "").lower(), found[3] or ""
-        if not name:
+    for name, ending, said, place in pieces(page):
+        if place < 0:
+            if standing.last.name == "head" and name.strip():
+                standing.end("head")
+            _, kind, around, _ = standing.last
+            if kind is not None:
+                if (kind, around) != of:
+                    close()
+                    of = kind, around
+                parts.append(name)
             continue
-        if name not in INLINE:
+        if name in BLOCK and (not ending or name == "p" or standing.names[name]):
             close()
+        elif name == "br":
+            parts.append(" ")
         if ending:
-            depth = next((i for i in range(len(open_tags) - 1, -1, -1) if open_tags[i][0] == name), None)
-            if depth is not None:
-                if open_tags[-1][1] != (open_tags[depth - 1][1] if depth else OPEN):
-                    close()
-                del open_tags[depth:]
+            standing.end(name)
             continue
-        if name in VOID or rest.endswith("/") and name not in HIDDEN:
+        standing.make_room(name)
+        if name in VOID or page[place - 2:place] == "/>" and name not in HIDDEN:
             continue
         if name == "body":
-            open_tags.clear()
-        above, around = open_tags[-1][1:] if open_tags else (OPEN, Around())
-        said = " ".join(next(filter(None, m.groups()), "") for m in MARKS.finditer(rest)) if rest and name not in ("html", "body") else ""
-        role = bool(said and ROLE.search(said))
-        frame = name == "form" and (not blocks and all(tag in ("html", "body") for tag, *_ in open_tags) or bool((ahead := FRAMED.search(page, at)) and ahead[1]))
+            standing = Standing()
+        _, above, around, _ = standing.last
+        role = bool(said) and name not in ("html", "body") and states_role(said, above == ARTICLE)
+        frame = name == "form" and (not blocks and all(e.name in ("html", "body") for e in standing.elements[:3])
+                                    or bool((ahead := FRAMED.search(page, place)) and ahead[1]))
         if above is None or name in HIDDEN:
             kind = None
         elif name == "header" and above == ARTICLE:
@@ -128,15 +199,7 @@ def blocks_of(page: str) -> list[tuple[int, str]]:
             kind, around = STATED, around._replace(wraps=around.wraps + 1)
         else:
             kind = ARTICLE if above == OPEN and "main" in said.lower().split() else above
-        if kind != above:
-            close()
-        if name == "p" and open_tags and open_tags[-1][0] == "p" or name == "li" and open_tags and open_tags[-1][0] == "li":
-            open_tags.pop()
-        if name in ENDS:
-            end = ENDS[name].search(page, at)
-            at = end.end() if end else len(page)
-            continue
-        open_tags.append((name, kind, around))
+        standing.begin(name, kind, around)
     close()
     return own_articles(blocks)
 
