@@ -8,26 +8,26 @@ probabilities, and a text gets the language with the largest share of them.
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opinio.llm.tables import read
 
 UNKNOWN = "und"
-#: The model is fitted on at most so many labelled texts, and so many characters of each.
-TRAINING_TEXTS, TRAINING_CHARACTERS = 3000, 1500
+#: The model is fitted on at most so many labelled texts, and on so many spans of words spread over the whole of each.
+TRAINING_TEXTS, TRAINING_SPANS = 3000, 12
 BUCKETS = 1 << 18
 #: Words of one language in a row in the code-switched training sequences, and steps of the fit.
 SPAN, SPANS, STEPS = 24, 4, 40
 #: Words that are labelled at once, and distinct words that are scored at once.
 WORDS_AT_ONCE, DISTINCT_AT_ONCE = 250_000, 20_000
-letters = re.compile(r"[^\W\d_]+").findall
+letters = regex.compile(r"\p{L}+").findall
 
 
 def features(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -143,15 +143,27 @@ def fit(texts: list[str], labels: list[str]) -> Model:
     return Model(names, weights, transitions)
 
 
+def spread_spans(text: str) -> str:
+    """Spans of words from the beginning to the end of ``text``, evenly apart; all of it if it has no more than TRAINING_SPANS."""
+    words = letters(text.lower())
+    n = -(-len(words) // SPAN)
+    chosen = range(n) if n <= TRAINING_SPANS else [i * (n - 1) // (TRAINING_SPANS - 1) for i in range(TRAINING_SPANS)]
+    return " ".join(word for i in chosen for word in words[i * SPAN:(i + 1) * SPAN])
+
+
 def fit_on(labelled: DataFrame) -> Model:
     """Fit on a bounded sample of ``labelled`` (doc_id, text, lang): the rows whose hashed doc_id is smallest.
 
     Only about twice as many rows as are taken reach the driver's selection.
     """
+    @F.pandas_udf("string")
+    def spans(texts: pd.Series) -> pd.Series:
+        return texts.map(spread_spans)
+
     usable = labelled.where("text is not null and lang is not null")
     share = min(1.0, 2 * TRAINING_TEXTS / max(1, usable.count()))
     sample = (usable.withColumn("at", F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40))).where(F.col("at") < int(share * (1 << 40)))
-              .select("at", F.substring("text", 1, TRAINING_CHARACTERS).alias("text"), F.col("lang").cast("string").alias("lang"))
+              .select("at", spans("text").alias("text"), F.col("lang").cast("string").alias("lang"))
               .orderBy("at", "text").limit(TRAINING_TEXTS).collect())
     return fit([r["text"] for r in sample], [r["lang"] for r in sample])
 

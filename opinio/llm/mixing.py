@@ -5,7 +5,9 @@ number of times. Rounding each by itself would let the total drift. Here they
 trade words in pairs: one side gains what the other gives up until one of them
 has a whole number of copies. A source's taken words so stay at their
 target but for one last document, and each document keeps its expected number
-of copies. Buckets of documents do this side by side; the one fractional
+of copies. Only where a document is so long that the shorter ones of its source
+can't make up for it, the target goes first: it is taken or left as they allow.
+Buckets of documents do this side by side; the one fractional
 document that each leaves goes on to the next round with those of 64 other
 buckets, until one a source is left.
 """

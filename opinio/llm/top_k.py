@@ -20,8 +20,10 @@ from opinio.llm.tables import read
 
 K = 20
 SCALE = 64
-#: Vectors in a block, queries in a block, and shards that are searched side by side.
-BLOCK, QUERIES, SHARDS = 4096, 1024, 8
+#: Vectors in a block, and queries in a block: each block of queries meets all vectors.
+BLOCK, QUERIES = 4096, 8192
+#: Vectors are searched side by side in shards of so many, and in LEAST_SHARDS at least.
+SHARD_ROWS, LEAST_SHARDS = 1 << 20, 8
 PACKED = "asked long, shard long, kind int, ids binary, width long, data binary"
 
 
@@ -41,12 +43,12 @@ def pack_queries(group: pd.DataFrame) -> pd.DataFrame:
     return packed(int(group["asked"].iloc[0]), 0, 0, group["vec_id"].tolist(), group["embedding"].tolist())
 
 
-def pack_blocks(batches):
+def pack_blocks(batches, shards: int):
     """Blocks of vectors, each on the shard that its first id falls on."""
     for batch in batches:
         for at in range(0, len(batch), BLOCK):
             ids, vectors = (batch[c].iloc[at:at + BLOCK].tolist() for c in ("vec_id", "embedding"))
-            yield packed(0, (ids[0] * 0x9E3779B1 >> 7) % SHARDS, 1, ids, vectors)
+            yield packed(0, (ids[0] * 0x9E3779B1 >> 7) % shards, 1, ids, vectors)
 
 
 def unpack(row) -> tuple[np.ndarray, np.ndarray]:
@@ -110,17 +112,18 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = K) -> DataFrame:
     isn't compared with the row of its own vec_id. Query rows that repeat are
     one query; a vec_id with different vectors is one query for each of them,
     each with its own ranks from 1 on. Rows with a null vec_id or
-    vector, or a component that is null or not finite, take no part; a row
-    that repeats can be found as often as it stands there.
+    vector, or a component that is null or, once scaled, not finite, take no
+    part; a row that repeats can be found as often as it stands there.
     """
     sound = F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & F.coalesce(
-        F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))), F.lit(False))
+        F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x.cast("double")) * SCALE < float("inf"))), F.lit(False))
     clean = lambda rows: rows.where(sound).select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")
     queries, vectors = clean(queries).distinct().withColumn("digest", F.xxhash64("embedding")), clean(vectors)
+    shards = max(LEAST_SHARDS, -(-vectors.count() // SHARD_ROWS))
     groups = max(1, -(-queries.count() // QUERIES))
     asked = queries.withColumn("asked", F.pmod(F.xxhash64("vec_id"), F.lit(groups))).groupBy("asked").applyInPandas(pack_queries, PACKED)
-    blocks = vectors.mapInPandas(pack_blocks, PACKED)
-    met = (asked.withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SHARDS - 1).cast("long"))))
+    blocks = vectors.mapInPandas(lambda batches: pack_blocks(batches, shards), PACKED)
+    met = (asked.withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))))
            .unionByName(blocks.withColumn("asked", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(groups - 1).cast("long")))))
            .repartition("asked", "shard").sortWithinPartitions("asked", "shard", "kind"))
 

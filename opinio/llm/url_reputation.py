@@ -22,6 +22,8 @@ RULES = (("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org"
 #: A host is blocked when the lower posterior bound, so many standard deviations below the mean, is above LIMIT.
 DEVIATIONS = 1.645
 LIMIT = 0.5
+#: Suffixes of two labels under which countries register domains, such as co.uk; elsewhere the last label is the suffix.
+SHARED_SUFFIX = r"(^|\.)(ac|co|com|edu|go|gov|ne|net|or|org)\.[a-z]{2}$"
 
 
 def split_url(url: Column) -> tuple[Column, Column]:
@@ -59,15 +61,23 @@ def prior_strength(children: DataFrame, parent: str | None) -> float:
     return (1 - correlation) / correlation
 
 
+def domain_and_suffix(host: Column, shared_suffix: str = SHARED_SUFFIX) -> tuple[Column, Column]:
+    """Registered domain of ``host`` (its suffix and one label more, if there is one) and the suffix."""
+    labels = F.split(host, r"\.")
+    length = F.when(host.rlike(shared_suffix), 2).otherwise(1)
+    last = lambda k: F.array_join(F.slice(labels, F.greatest(F.lit(1), F.size(labels) - k + 1), k), ".")
+    return last(length + 1), last(length)
+
+
 def host_bounds(outcomes: DataFrame) -> DataFrame:
     """Per host: labelled pages, mean block rate and its lower posterior bound.
 
     ``outcomes`` has ``host`` and ``blocked`` (null where the outcome is
     unknown). Hosts without outcomes get what their domain and suffix suggest.
     """
-    label = lambda k: F.array_join(F.slice(F.split("host", r"\."), F.greatest(F.lit(1), F.size(F.split("host", r"\.")) - k + 1), k), ".")
+    domain, suffix = domain_and_suffix(F.col("host"))
     hosts = cut_lineage(outcomes.groupBy("host").agg(F.count("blocked").alias("n"), F.count_if("blocked").alias("k"))
-                        .withColumn("domain", label(2)).withColumn("suffix", label(1)))
+                        .withColumn("domain", domain).withColumn("suffix", suffix))
     tables = [hosts]
     for level, above in (("domain", ["suffix"]), ("suffix", [])):
         tables.append(tables[-1].groupBy(level, *above).agg(F.sum("n").alias("n"), F.sum("k").alias("k")))
