@@ -24,7 +24,7 @@ N_GRAM_WORDS, SIMILAR_PERCENT = 5, 80
 def name_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with letters; a missing language is the one found in the text, if any document has one to learn from."""
     found = F.when(F.col("lang_pred") != UNKNOWN, F.col("lang_pred"))
-    worded = docs.where(F.col("text").rlike(r"[\p{L}\p{Nl}\p{No}]"))
+    worded = docs.where(F.col("text").rlike(r"\p{L}"))
     return identify(worded, fit_on(docs)).withColumn("lang", F.coalesce("lang", found)).select(*docs.columns)
 
 
