@@ -15,7 +15,8 @@ Most sets have too many n-grams of their own to have a partner at all; they are
 left out first.
 
 Sets that share a segment form families, and within a family the sets are
-compared exactly, in blocks.
+compared exactly, in blocks. A large family is first split up by comparing a
+fixed part of all n-grams: sets that differ too much in it alone can't be linked.
 """
 
 from __future__ import annotations
@@ -121,8 +122,12 @@ def signatures(grams: np.ndarray, percent: int, plans: dict) -> np.ndarray:
     return np.unique(np.concatenate(found))
 
 
-def compare(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """For each set the number of the first one that it is linked with, directly or through others."""
+def compare(sets: list[np.ndarray], percent: int, whole: np.ndarray | None = None) -> np.ndarray:
+    """For each set the number of the first one that it is linked with, directly or through others.
+
+    With ``whole``, the sizes of the whole sets, ``sets`` hold only a part of
+    each, and those are linked that don't yet differ too much to be similar.
+    """
     sizes = np.array([len(s) for s in sets])
     owner = np.repeat(np.arange(len(sets)), sizes)
     _, column, seen = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
@@ -138,7 +143,10 @@ def compare(sets: list[np.ndarray], percent: int) -> np.ndarray:
         part[owner[a:b], column[a:b] - at] = 1
         common += part @ part.T
     common = common.astype(np.int64)
-    linked = 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
+    if whole is None:
+        linked = 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
+    else:
+        linked = (100 + percent) * (sizes[:, None] + sizes[None, :] - 2 * common) <= (100 - percent) * (whole[:, None] + whole[None, :])
     first = np.full(len(sets), -1)
     for i in range(len(sets)):
         if first[i] < 0:
@@ -151,9 +159,14 @@ def compare(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return first
 
 
+def sampled_share(percent: int) -> float:
+    """The part of all possible n-grams that is enough to tell most sets apart, larger than that in which similar ones may differ."""
+    return min(300, 5 * (100 - percent)) / 300
+
+
 def sampled(grams: np.ndarray, percent: int) -> np.ndarray:
-    """The n-grams of one fixed part of all possible ones, larger than the share in which similar sets may differ."""
-    return grams[mix(grams + np.uint64(1)) % np.uint64(300) < np.uint64(min(300, 5 * (100 - percent)))]
+    """The n-grams of one fixed part of all possible ones."""
+    return grams[mix(grams + np.uint64(1)) % np.uint64(300) < np.uint64(round(300 * sampled_share(percent)))]
 
 
 def list_signatures(same: np.ndarray, found: list[np.ndarray]) -> pd.DataFrame:
@@ -187,6 +200,29 @@ def rows_of(rows: DataFrame, chosen: DataFrame) -> DataFrame:
     return rows.withColumn("word", word("doc_id")).join(F.broadcast(bitmap), "word").where(F.col("marks").bitwiseAND(mark("doc_id")) != 0).select(*rows.columns)
 
 
+def dealt(members: DataFrame, percent: int, share: float) -> DataFrame:
+    """``members`` (same, root, n) of families with the parts in which each set meets others: same, n, root, parts.
+
+    A part takes two blocks of sets at most; ``share`` of each set is compared.
+    Of a large family only sets of like sizes meet: those of one class of sizes
+    and of the next.
+    """
+    weight = F.greatest(F.col("n") * share, F.lit(SMALLEST))
+    total = members.groupBy("root").agg(F.sum(weight).alias("total"))
+    width = math.log(100 / percent) + 1e-6
+    members = members.join(total, "root").withColumn("kind", F.when(F.col("total") <= BLOCK, 0).otherwise(F.floor(F.log("n") / width)).cast("int"))
+    order = Window.partitionBy("root").orderBy("kind")
+    beside = lambda shift, step: F.when(shift("kind").over(order) == F.col("kind") + step, shift("blocks").over(order)).otherwise(0)
+    kinds = (members.groupBy("root", "kind").agg(F.ceil(F.sum(weight) / BLOCK).alias("blocks"))
+             .select("root", "kind", "blocks", beside(F.lead, 1).alias("above"), beside(F.lag, -1).alias("below")))
+    own = F.pmod(F.xxhash64("same"), F.col("blocks"))
+    part = lambda kind, next_kind, i, j: F.struct(kind.alias("kind"), F.lit(next_kind).alias("next"), i.alias("i"), j.alias("j"))
+    each = lambda count, key: F.transform(F.filter(F.sequence(F.lit(0).cast("long"), F.col(count)), lambda v: v < F.col(count)), key)
+    parts = F.concat(each("blocks", lambda v: part(F.col("kind"), False, F.least(own, v), F.greatest(own, v))),
+                     each("above", lambda v: part(F.col("kind"), True, own, v)), each("below", lambda v: part(F.col("kind") - 1, True, v, own)))
+    return members.join(kinds, ["root", "kind"]).select("same", "n", "root", parts.alias("parts"))
+
+
 def similar_documents(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The group of near copies of every row of ``docs`` (doc_id, text): doc_id, n_shingles, component_id.
 
@@ -245,34 +281,31 @@ def similar_documents(docs: DataFrame, size: int, percent: int) -> DataFrame:
     families = connected_components(entries.select(F.min("same").over(Window.partitionBy("signature")).alias("a"), F.col("same").alias("b")))
     free_storage(spark)
     members = cut_lineage(families.join(open_classes, families["node"] == open_classes["same"]).select("root", "same", "n"))
-    # Of a large family only sets of like sizes are compared: those of one class of sizes and of the next.
-    weight = F.greatest("n", F.lit(SMALLEST))
-    total = members.groupBy("root").agg(F.sum(weight).alias("total"))
-    width = math.log(100 / percent) + 1e-6
-    members = members.join(total, "root").withColumn("kind", F.when(F.col("total") <= BLOCK, 0).otherwise(F.floor(F.log("n") / width)).cast("int"))
-    order = Window.partitionBy("root").orderBy("kind")
-    beside = lambda shift, step: F.when(shift("kind").over(order) == F.col("kind") + step, shift("blocks").over(order)).otherwise(0)
-    kinds = (members.groupBy("root", "kind").agg(F.ceil(F.sum(weight) / BLOCK).alias("blocks"))
-             .select("root", "kind", "blocks", beside(F.lead, 1).alias("above"), beside(F.lag, -1).alias("below")))
-    wanted = members.join(kinds, ["root", "kind"]).select("same", "root", "kind", "blocks", "above", "below")
 
     def gather(batches):
-        for part, sets, _ in with_sets(batches):
-            yield part.drop(columns="text").assign(grams=[s.tobytes() for s in sets])
-
-    def verify(group: pd.DataFrame) -> pd.DataFrame:
-        same = group["same"].to_numpy()
-        first = compare([np.frombuffer(g, np.uint64) for g in group["grams"]], percent)
-        return pd.DataFrame({"a": same, "b": same[first]})[first != np.arange(len(first))]
+        for part, sets, same in with_sets(batches):
+            yield pd.DataFrame({"same": same, "grams": [s.tobytes() for s in sets]})
 
-    own = F.pmod(F.xxhash64("same"), F.col("blocks"))
-    part = lambda kind, next_kind, i, j: F.struct(kind.alias("kind"), F.lit(next_kind).alias("next"), i.alias("i"), j.alias("j"))
-    each = lambda count, key: F.transform(F.filter(F.sequence(F.lit(0).cast("long"), F.col(count)), lambda v: v < F.col(count)), key)
-    parts = F.concat(each("blocks", lambda v: part(F.col("kind"), False, F.least(own, v), F.greatest(own, v))),
-                     each("above", lambda v: part(F.col("kind"), True, own, v)), each("below", lambda v: part(F.col("kind") - 1, True, v, own)))
-    sets = texts.join(wanted, "same").mapInPandas(gather, "same long, root long, kind int, blocks long, above long, below long, grams binary")
-    links = (sets.select("root", "same", "grams", F.explode(parts).alias("part")).groupBy("root", "part")
-             .applyInPandas(verify, "a long, b long"))
+    def gather_part(batches):
+        for part, sets, same in with_sets(batches):
+            yield pd.DataFrame({"same": same, "grams": [sampled(s, percent).tobytes() for s in sets]})
+
+    def links_of(members: DataFrame, share: float) -> DataFrame:
+        def verify(group: pd.DataFrame) -> pd.DataFrame:
+            same = group["same"].to_numpy()
+            first = compare([np.frombuffer(g, np.uint64) for g in group["grams"]], percent, None if share == 1 else group["n"].to_numpy())
+            return pd.DataFrame({"a": same, "b": same[first]})[first != np.arange(len(first))]
+
+        sets = texts.join(members.select("same"), "same", "left_semi").mapInPandas(gather if share == 1 else gather_part, "same long, grams binary")
+        return (sets.join(dealt(members, percent, share), "same").select("root", "same", "n", "grams", F.explode("parts").alias("part"))
+                .groupBy("root", "part").applyInPandas(verify, "a long, b long"))
+
+    large = members.groupBy("root").agg(F.sum(F.greatest("n", F.lit(SMALLEST))).alias("total")).where(F.col("total") > BLOCK)
+    split = connected_components(links_of(members.join(large, "root", "left_semi"), sampled_share(percent)))
+    members = cut_lineage(members.join(large, "root", "left_anti").unionByName(
+        members.drop("root").join(split, members["same"] == split["node"]).select("root", "same", "n")))
+    free_storage(spark)
+    links = links_of(members, 1)
     groups = connected_components(links)
     rooted = classes.join(groups, classes["same"] == groups["node"], "left").select("same", "first_id", F.coalesce("root", "same").alias("root"))
     lowest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))

@@ -81,6 +81,26 @@ def test_similar_sets_always_share_a_signature():
         assert np.intersect1d(jaccard_join.signatures(a, percent, {}), jaccard_join.signatures(b, percent, {})).size
 
 
+def test_part_of_the_n_grams_never_parts_similar_sets():
+    rng = np.random.default_rng(4)
+    for _ in range(300):
+        percent, n = int(rng.choice([80, 90])), int(rng.integers(5, 600))
+        grams = rng.integers(0, 1 << 63, n, dtype=np.uint64)
+        cut = int(rng.integers(0, n * (100 - percent) // 100 + 1))
+        sets = [np.unique(grams), np.unique(grams[cut:])]
+        parts = [jaccard_join.sampled(s, percent) for s in sets]
+        assert jaccard_join.compare(sets, percent)[1] == 0 == jaccard_join.compare(parts, percent, np.array([n, n - cut]))[1]
+
+
+def test_large_families_are_split_without_losing_links(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK", 300)
+    monkeypatch.setattr(jaccard_join, "SMALLEST", 10)
+    texts = made_up_texts()
+    sets = [n_grams(t, 3) for t in texts]
+    found = jaccard_join.similar_documents(documents(spark, texts), 3, 80).collect()
+    assert sorted((r.doc_id, r.component_id) for r in found) == [*enumerate(components_of(sets, 80))]
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(10, 40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (129, 50)]
     found = {r.node: r.root for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
