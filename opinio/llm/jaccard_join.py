@@ -136,17 +136,21 @@ def compare(sets: list[np.ndarray], percent: int, whole: np.ndarray | None = Non
     order = np.argsort(column, kind="stable")
     owner, column = owner[order], column[order]
     common = np.zeros((len(sets), len(sets)), np.float32)
-    width = 4096
+    width = 2048
     for at in range(0, int(column[-1]) + 1 if len(column) else 0, width):
         a, b = np.searchsorted(column, [at, at + width])
         part = np.zeros((len(sets), width), np.float32)
         part[owner[a:b], column[a:b] - at] = 1
         common += part @ part.T
-    common = common.astype(np.int64)
-    if whole is None:
-        linked = 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
-    else:
-        linked = (100 + percent) * (sizes[:, None] + sizes[None, :] - 2 * common) <= (100 - percent) * (whole[:, None] + whole[None, :])
+    linked = np.empty(common.shape, bool)
+    for at in range(0, len(sets), 256):
+        rows = slice(at, at + 256)
+        shared, both = common[rows].astype(np.int64), sizes[rows, None] + sizes
+        if whole is None:
+            linked[rows] = 100 * shared >= percent * (both - shared)
+        else:
+            linked[rows] = (100 + percent) * (both - 2 * shared) <= (100 - percent) * (whole[rows, None] + whole)
+    del common
     first = np.full(len(sets), -1)
     for i in range(len(sets)):
         if first[i] < 0:
