@@ -14,6 +14,7 @@ from opinio.operators import growth as gr
 from opinio.operators import profile as pf
 from opinio.operators.cleaning import CORPUS_COLUMNS, TEXTS, clean_reviews
 from opinio.operators.dedup import dedup_by_fingerprint, duplicate_count as dup_count
+from opinio.operators.turning import turning_points
 from opinio.plans import corpus as cp
 from opinio.session import new_output_path
 from opinio.sources.reviews import MODEL_COLUMNS, REVIEW_COLUMNS, STANDARD_COLUMNS, TEXT_COLUMNS, coerce_count, read_reviews_csv, standardize
@@ -301,6 +302,17 @@ def dedup_keep_first(spark: SparkSession, root: str) -> DataFrame:
     return dedup_by_fingerprint(raw, REVIEW_COLUMNS, "review_id", ["source_file"])
 
 
+def hotel_turning_points(spark: SparkSession, root: str) -> DataFrame:
+    """Per hotel, the day from which its guests' scores changed most, with the mean score before and after.
+
+    Copies of a review count once; reviews without hotel, date or finite score don't count.
+    """
+    kept = dedup_by_fingerprint(cp.raw_reviews(spark, root), REVIEW_COLUMNS, "review_id", ["Hotel_Name", "Review_Date", "Reviewer_Score"])
+    scores = kept.select(F.lower(tx.trim_unicode("Hotel_Name")).alias("hotel"), parse_review_date("Review_Date").alias("day"),
+                         F.col("Reviewer_Score").alias("score")).dropna()
+    return turning_points(scores.where(F.abs("score") != float("inf")), "hotel", "day", "score")
+
+
 def feed_lateness(spark: SparkSession, root: str) -> DataFrame:
     """Per arrival month: lines, late lines, unparseable dates, re-deliveries."""
     raw = cp.raw_reviews(spark, root)

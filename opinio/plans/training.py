@@ -3,11 +3,12 @@ histories of image-classifier runs."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from opinio.operators import cutoffs as co
 from opinio.operators import evaluation as ev
-from opinio.session import new_output_path
+from opinio.session import cut_lineage, new_output_path
 from opinio.sources.tables import read_table, write_table
 
 GROUP = ["run", "epoch", "split"]
@@ -109,6 +110,41 @@ def early_stop_epoch(spark: SparkSession, root: str) -> DataFrame:
     return ev.early_stop(latest_history(read_table(spark, root, "epoch_history")), 3)
 
 
+def choose_cutoffs(spark: SparkSession, root: str) -> DataFrame:
+    """Per run and epoch, the cut-off with the best F1 on training images, and what it gains over 0.5 on test images."""
+    by = ["run", "epoch"]
+    rows = cut_lineage(scored_log(spark, root).select(*GROUP, "label", F.col("z").alias("score")))
+    chosen = cut_lineage(co.best_cutoffs(rows.where("split = 'train'"), by))
+    measured = co.cutoff_scores(rows.where("split = 'test'"), chosen, by)
+    return measured.select(*by, "cutoff_score", ev.sigmoid(F.col("cutoff_score")).alias("cutoff"), F.col("f1").alias("train_f1"),
+                           F.col("precision").alias("test_precision"), F.col("recall").alias("test_recall"), "test_f1",
+                           F.col("f1_default").alias("test_f1_default"))
+
+
+def learning_history(decided: DataFrame) -> DataFrame:
+    """How a run learned each item: epochs seen, epochs wrong, times forgotten, and the epoch from which on it stayed right.
+
+    ``decided`` has one row for each run, split, item and epoch, with label and
+    prediction. An item is forgotten when a wrong row follows a right one.
+    """
+    item = ["run", "split", "item_id"]
+    rows = decided.select(*item, "epoch", (F.col("prediction") == F.col("label")).alias("right"))
+    rows = rows.withColumn("was_right", F.lag("right").over(Window.partitionBy(*item).orderBy("epoch")))
+    right, was_right = F.col("right"), F.coalesce("was_right", F.lit(False))
+    # The last epoch in which the item turned right starts its final streak, if it ends right.
+    turned = F.max(F.when(right & ~was_right, F.col("epoch")))
+    return rows.groupBy(*item).agg(F.count("*").alias("epochs"), F.count_if(~right).alias("wrong_epochs"),
+                                   F.count_if(~right & was_right).alias("forgotten"),
+                                   F.when(F.max_by("right", "epoch"), turned).alias("learned_epoch"))
+
+
+def image_learning_history(spark: SparkSession, root: str) -> DataFrame:
+    """The learning history of every image in the prediction log, with its class."""
+    classes = read_table(spark, root, "image_samples", ["image_id", "class_id"]).withColumnRenamed("image_id", "item_id")
+    return (learning_history(_decided(spark, root)).join(classes, "item_id", "left")
+            .select("run", "split", "item_id", "class_id", "epochs", "wrong_epochs", "forgotten", "learned_epoch"))
+
+
 # --- reference SQL (DuckDB, tables as views under their names) --------------
 
 _SCORE = "coalesce(logit, logits[2] - logits[1])"
@@ -181,3 +217,29 @@ EPOCH_METRICS_FROM_LOG_SQL = (
         f"max({m}) FILTER (WHERE split = '{sp}') AS {sp}_{m}"
         for m, sp in [(m, sp) for m in ("loss", "acc", "prec", "rec", "f1") for sp in ("train", "test")])
     + " FROM m GROUP BY run, epoch")
+
+_CUT = "v.split = 'test' AND v.label"
+CHOOSE_CUTOFFS_SQL = (
+    f"WITH {_KEPT}, g AS (SELECT run, epoch, z, count(*) FILTER (WHERE label = 1) AS ones, count(*) AS n FROM valid "
+    "WHERE split = 'train' GROUP BY ALL), "
+    "c AS (SELECT run, epoch, z, sum(ones) OVER w AS tp, sum(n) OVER w AS predicted, "
+    "sum(ones) OVER (PARTITION BY run, epoch) AS positives FROM g WINDOW w AS (PARTITION BY run, epoch ORDER BY z DESC)), "
+    "b AS (SELECT run, epoch, z AS cutoff_score, 2 * tp / (predicted + positives) AS train_f1 FROM c WHERE positives > 0 "
+    "QUALIFY row_number() OVER (PARTITION BY run, epoch ORDER BY train_f1 DESC, z DESC) = 1), "
+    "t AS (SELECT b.run, b.epoch, cutoff_score, train_f1, "
+    f"count(*) FILTER (WHERE {_CUT} = 1 AND z >= cutoff_score) AS tp, count(*) FILTER (WHERE {_CUT} = 0 AND z >= cutoff_score) AS fp, "
+    f"count(*) FILTER (WHERE {_CUT} = 1 AND z < cutoff_score) AS fn, count(*) FILTER (WHERE {_CUT} = 1 AND 1 / (1 + exp(-z)) > 0.5) AS tp5, "
+    f"count(*) FILTER (WHERE {_CUT} = 0 AND 1 / (1 + exp(-z)) > 0.5) AS fp5, count(*) FILTER (WHERE {_CUT} = 1 AND 1 / (1 + exp(-z)) <= 0.5) AS fn5 "
+    "FROM b LEFT JOIN valid v ON v.run = b.run AND v.epoch = b.epoch GROUP BY ALL) "
+    "SELECT run, epoch, cutoff_score, 1 / (1 + exp(-cutoff_score)) AS cutoff, train_f1, "
+    f"{_div('tp', 'tp + fp')} AS test_precision, {_div('tp', 'tp + fn')} AS test_recall, {_div('2 * tp', '2 * tp + fp + fn')} AS test_f1, "
+    f"{_div('2 * tp5', '2 * tp5 + fp5 + fn5')} AS test_f1_default FROM t")
+
+IMAGE_LEARNING_HISTORY_SQL = (
+    f"WITH {_KEPT}, r AS (SELECT run, split, item_id, epoch, CAST(yhat AS INTEGER) = label AS ok FROM valid), "
+    "h AS (SELECT *, lag(ok) OVER (PARTITION BY run, split, item_id ORDER BY epoch) AS was_ok, "
+    "max(epoch) FILTER (WHERE NOT ok) OVER (PARTITION BY run, split, item_id) AS last_wrong FROM r), "
+    "i AS (SELECT run, split, item_id, count(*) AS epochs, count(*) FILTER (WHERE NOT ok) AS wrong_epochs, "
+    "count(*) FILTER (WHERE NOT ok AND was_ok) AS forgotten, "
+    "min(epoch) FILTER (WHERE last_wrong IS NULL OR epoch > last_wrong) AS learned_epoch FROM h GROUP BY ALL) "
+    "SELECT run, i.split, item_id, class_id, epochs, wrong_epochs, forgotten, learned_epoch FROM i LEFT JOIN image_samples ON image_id = item_id")

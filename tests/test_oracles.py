@@ -35,6 +35,8 @@ CASES = {
     "confusion_rates": (training.confusion_rates, training.CONFUSION_RATES_SQL),
     "classification_scores": (training.classification_scores, training.CLASSIFICATION_SCORES_SQL),
     "log_loss": (training.log_loss, training.LOG_LOSS_SQL),
+    "choose_cutoffs": (training.choose_cutoffs, training.CHOOSE_CUTOFFS_SQL),
+    "image_learning_history": (training.image_learning_history, training.IMAGE_LEARNING_HISTORY_SQL),
     "epoch_metrics_from_log": (training.epoch_metrics_from_log, training.EPOCH_METRICS_FROM_LOG_SQL),
 }
 
