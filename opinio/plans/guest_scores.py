@@ -87,7 +87,9 @@ def predict_scores(docs: DataFrame, longest: int = 1) -> DataFrame:
 
 def predict_guest_scores(spark: SparkSession, root: str) -> DataFrame:
     """Predicted scores of the test reviews, beside those that the guests gave."""
-    corpus = cut_lineage(cp.cleaned(spark, root).select("review_id", "reviewer_score", marked_tokens("positive_review", "negative_review").alias("tokens")))
+    # Stored before its texts are read several times, so that they are cleaned once.
+    cleaned = cut_lineage(cp.cleaned(spark, root).select("review_id", "reviewer_score", "positive_review", "negative_review"))
+    corpus = cleaned.select("review_id", "reviewer_score", marked_tokens("positive_review", "negative_review").alias("tokens"))
     split = sp.random_split(corpus.select("review_id"), "review_id", 0.2, SEED)
     finite = F.col("reviewer_score").isNotNull() & ~F.isnan("reviewer_score") & (F.abs("reviewer_score") != float("inf"))
     scored = predict_scores(corpus.where(finite).join(split, "review_id"))
