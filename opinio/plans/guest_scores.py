@@ -16,16 +16,9 @@ from opinio.sources.tables import write_table
 
 
 def marked_tokens(positive: str, negative: str) -> F.Column:
-    """Tokens of both texts and how long each is; a sign in front tells which text a word stands in.
-
-    Guests write more about what weighed more, so lengths count as words of their
-    own, in steps of doubling. No other token starts with '#'.
-    """
-    def marked(text, sign):
-        tokens = tx.tokenize_whitespace(text)
-        length = F.floor(F.log2(F.size(tokens) + F.lit(1))).cast("string")
-        return F.concat(F.transform(tokens, lambda t: F.concat(F.lit(sign), t)), F.array(F.concat(F.lit("#" + sign), length)))
-    return F.concat(marked(positive, "+"), marked(negative, "-"))
+    """Tokens of both texts; a sign in front tells which text a word stands in."""
+    return F.concat(F.transform(tx.tokenize_whitespace(positive), lambda t: F.concat(F.lit("+"), t)),
+                    F.transform(tx.tokenize_whitespace(negative), lambda t: F.concat(F.lit("-"), t)))
 
 
 def errors(scored: DataFrame, mean: float) -> DataFrame:
@@ -87,9 +80,7 @@ def predict_scores(docs: DataFrame, longest: int = 1) -> DataFrame:
 
 def predict_guest_scores(spark: SparkSession, root: str) -> DataFrame:
     """Predicted scores of the test reviews, beside those that the guests gave."""
-    # Stored before its texts are read several times, so that they are cleaned once.
-    cleaned = cut_lineage(cp.cleaned(spark, root).select("review_id", "reviewer_score", "positive_review", "negative_review"))
-    corpus = cleaned.select("review_id", "reviewer_score", marked_tokens("positive_review", "negative_review").alias("tokens"))
+    corpus = cut_lineage(cp.cleaned(spark, root).select("review_id", "reviewer_score", marked_tokens("positive_review", "negative_review").alias("tokens")))
     split = sp.random_split(corpus.select("review_id"), "review_id", 0.2, SEED)
     finite = F.col("reviewer_score").isNotNull() & ~F.isnan("reviewer_score") & (F.abs("reviewer_score") != float("inf"))
     scored = predict_scores(corpus.where(finite).join(split, "review_id"))
