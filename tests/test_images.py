@@ -121,3 +121,19 @@ def test_uploads_of_known_class_are_recognized(spark):
     scored = evaluate_uploaded_images(spark, data_dir("sf0.1"))
     assert scored.columns == ["path", "label", "prediction", "probability", "confidence"]
     assert macro_f1(scored) >= 0.8
+
+
+def test_training_set_joins_batches_before_images_grow(spark, tmp_path):
+    from opinio.plans.images import build_image_training_set
+    rng = np.random.default_rng(5)
+    rows = [(i, "test" if i % 4 == 0 else "train", i % 3, 4, 4, 3, rng.bytes(48)) for i in range(40)]
+    spark.createDataFrame(rows, "image_id long, split string, class_id int, height int, width int, channels int, pixels binary").write.parquet(
+        str(tmp_path / "image_samples.parquet"))
+    out = build_image_training_set(spark, str(tmp_path), batch_size=8)
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("ArrowEvalPython") < plan.index("SortMergeJoin")
+    got = out.collect()
+    assert sorted((r.image_id, r.epoch) for r in got if r.split == "train") == [(i, e) for i in range(40) if i % 4 for e in (1, 2)]
+    assert sorted(r.image_id for r in got if r.split == "test") == list(range(0, 40, 4))
+    assert all(len(r.features) == 3 * 96 * 96 for r in got)
+    assert sorted({(r.epoch, r.batch) for r in got if r.split == "train"}) == [(e, b) for e in (1, 2) for b in range(4)]
