@@ -123,6 +123,14 @@ def test_uploads_of_known_class_are_recognized(spark):
     assert macro_f1(scored) >= 0.8
 
 
+def test_prepared_images_are_handed_back_in_parts():
+    from opinio.operators import imaging as ig
+    images = [np.full(ig.PART_BYTES // 40, i, np.float32) for i in range(25)]
+    parts = list(ig.in_parts(iter(images)))
+    assert [len(p) for p in parts] == [10, 10, 5]
+    assert [a[0] for p in parts for a in p] == list(range(25))
+
+
 def test_training_set_joins_batches_before_images_grow(spark, tmp_path):
     from opinio.plans.images import build_image_training_set
     rng = np.random.default_rng(5)
