@@ -145,3 +145,20 @@ def test_training_set_joins_batches_before_images_grow(spark, tmp_path):
     assert sorted(r.image_id for r in got if r.split == "test") == list(range(0, 40, 4))
     assert all(len(r.features) == 3 * 96 * 96 for r in got)
     assert sorted({(r.epoch, r.batch) for r in got if r.split == "train"}) == [(e, b) for e in (1, 2) for b in range(4)]
+
+
+@pytest.mark.parametrize("kind", ["values", "normalize", "denormalize", "augment"])
+def test_large_images_leave_a_task_in_parts(kind):
+    import pandas as pd
+    from opinio.operators import imaging as ig
+    n, side, mean, std = 7, 512, [0.4, 0.5, 0.3], [0.2, 0.25, 0.22]
+    pixels = pd.Series([bytes([i]) * (side * side * 3) for i in range(n)])
+    sides = pd.Series([side] * n)
+    params = pd.DataFrame({"flip": True, "perspective": False, "sharpen": False, "brightness": 1.0, "contrast": 1.0, "shear": 0.0, "scale": 1.0,
+                           **{f"c{k}": 0.0 for k in range(8)}}, index=range(n))
+    floats = pixels.map(lambda b: np.frombuffer(b, np.uint8).astype(np.float32))
+    run, columns = {"values": (ig.pixel_values, pixels), "normalize": (ig.normalize_udf(mean, std), (pixels, sides, sides)),
+                    "denormalize": (ig.denormalize_udf(mean, std), (floats, sides, sides)),
+                    "augment": (ig.augment_udf(mean, std, side), (pixels, sides, sides, params))}[kind]
+    parts = [[len(a) for a in part] for part in run.func(iter([columns]))]
+    assert parts == [[side * side * 3] * 3, [side * side * 3] * 3, [side * side * 3]]
