@@ -17,6 +17,8 @@ from opinio.session import cut_lineage, new_output_path
 from opinio.sources.tables import write_table
 
 MIN_DF = 3
+#: Reviews in one partition while their n-grams are weighed, and the fewest partitions.
+WEIGHT_ROWS, WEIGHT_PARTITIONS = 10_000, 8
 TOP_N = 20
 
 
@@ -40,16 +42,25 @@ class TextFeatures:
     """
 
     def __init__(self, docs: DataFrame, min_df: int = MIN_DF, with_ids: bool = False, hi: int = 3):
-        docs = cut_lineage(docs)
-        self.docs = docs.withColumn("grams", tx.ngrams("tokens", 1, hi)).drop("tokens") if "tokens" in docs.columns else docs
+        self.stored, self.hi = cut_lineage(docs), hi
+        self.docs = self._with_grams(self.stored)
         train = self.docs.where(F.col("split") == "train")
         self.n_train = train.count()
         vocab = fe.term_vocabulary(train, "grams", min_df, with_ids=with_ids)
         self.vocab = cut_lineage(fe.with_idf(vocab, self.n_train))
 
+    def _with_grams(self, docs: DataFrame) -> DataFrame:
+        return docs.withColumn("grams", tx.ngrams("tokens", 1, self.hi)).drop("tokens") if "tokens" in docs.columns else docs
+
+    def weighed(self) -> DataFrame:
+        """Reviews are dealt out while they are still tokens, so that n-grams are counted and scaled where they are made."""
+        parts = max(WEIGHT_PARTITIONS, -(-self.stored.count() // WEIGHT_ROWS))
+        return fe.tfidf(self._with_grams(self.stored.repartition(parts, "review_id")), self.vocab)
+
     @cached_property
     def weights(self) -> DataFrame:
-        return cut_lineage(fe.tfidf(self.docs, self.vocab))
+        spark = self.stored.sparkSession
+        return spark.read.parquet(write_table(self.weighed(), new_output_path(spark, "text_weights")))
 
     def train_weights(self):
         ids = self.docs.where(F.col("split") == "train").select("review_id")

@@ -29,3 +29,14 @@ def test_vectors_over_more_than_five_million_terms(spark):
     assert found.size == n and list(found.indices) == [3, n - 1]
     weights = fe.term_weights(ids, found.toArray())
     assert sorted(r.term for r in weights.where("weight > 0").collect()) == ["t0000003", f"t{n - 1:07d}"]
+
+
+def test_n_grams_are_weighed_without_being_shuffled(spark):
+    from opinio.plans.sentiment import TextFeatures
+    docs = spark.createDataFrame([(i, i % 2, "train", ["good", "room", "no", "view"][i % 3:]) for i in range(12)],
+                                 "review_id long, label int, split string, tokens array<string>")
+    feats = TextFeatures(docs)
+    plan = feats.weighed()._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(review_id") == plan.count("Exchange hashpartitioning") == 1
+    lengths = feats.weights.groupBy("review_id").agg({"weight": "count"}).collect()
+    assert {r[0]: r[1] for r in lengths} == {i: {0: 9, 1: 6, 2: 3}[i % 3] for i in range(12)}
