@@ -29,7 +29,8 @@ def stem(token) -> Column:
     t = col_(token)
     out = t
     for least, pattern, repl in reversed(SUFFIX_RULES):
-        out = F.when(t.rlike(f"^.{{{least},}}{pattern}"), F.regexp_replace(t, pattern, repl)).otherwise(out)
+        # A plain comparison of the ending spares most tokens the pattern.
+        out = F.when(t.endswith(pattern.rstrip("$").split(")")[-1]) & t.rlike(f"^.{{{least},}}{pattern}"), F.regexp_replace(t, pattern, repl)).otherwise(out)
     return out
 
 

@@ -622,10 +622,11 @@ def stem_corpus(spark: SparkSession, root: str) -> DataFrame:
     from opinio.operators.small import join_dimension
     from opinio.operators.stemming import stem_dictionary
     from opinio.plans.corpus import cleaned
-    corpus = cleaned(spark, root, "final").select(
-        "review_id", tx.tokenize_whitespace(tx.combine_text("positive_review", "negative_review")).alias("tokens"))
+    # Stored, as cleaning takes most of the time and the tokens are read several times.
+    corpus = cut_lineage(cleaned(spark, root, "final").select(
+        "review_id", tx.tokenize_whitespace(tx.combine_text("positive_review", "negative_review")).alias("tokens")))
     occ = corpus.select("review_id", F.posexplode("tokens").alias("pos", "token"))
-    dictionary = stem_dictionary(occ)
+    dictionary = cut_lineage(stem_dictionary(occ))
     stemmed = join_dimension(occ, dictionary, "token", "inner")
     out = stemmed.groupBy("review_id").agg(F.array_sort(F.collect_list(F.struct("pos", "stem"))).alias("__p"))
     out = out.select("review_id", F.transform("__p", lambda p: p["stem"]).alias("stems"))
