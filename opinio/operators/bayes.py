@@ -23,8 +23,9 @@ def fit(weights: DataFrame, labels: DataFrame, vocab: DataFrame, alpha: float =
 
     log_likelihood = ln((sum_ct + alpha) / (sum_c + alpha * V)); ``prior`` is
     a fixed class prior, or None to learn it from the training class shares.
+    ``labels`` isn't joined to weights that bring a label along.
     """
-    w = weights.join(labels.select(id_col, "label"), id_col)
+    w = weights if "label" in weights.columns else weights.join(labels.select(id_col, "label"), id_col)
     sum_ct = w.groupBy("label", "term").agg(F.sum("weight").alias("sum_ct"))
     sum_c = w.groupBy("label").agg(F.sum("weight").alias("sum_c"))
     v = vocab.count()

@@ -49,19 +49,21 @@ def with_idf(vocab: DataFrame, n_docs: int) -> DataFrame:
 
 
 def tfidf(docs: DataFrame, vocab_idf: DataFrame, id_col: str = "review_id",
-          grams_col: str = "grams") -> DataFrame:
+          grams_col: str = "grams", keep=()) -> DataFrame:
     """(id, term, weight): raw count x IDF, divided by the document's L2 norm.
 
+    Columns of ``keep``, which are the document's own, stay with its terms.
+
     Terms outside the vocabulary are ignored; documents with no known term
     have no rows. The vocabulary is broadcast when a count proves it small;
     otherwise the join shuffles and adaptive execution splits hot terms.
     """
-    occ = docs.select(id_col, F.explode(grams_col).alias("term"))
+    occ = docs.select(id_col, *keep, F.explode(grams_col).alias("term"))
     known = join_dimension(occ, vocab_idf.select("term", "idf"), "term", "inner", BROADCAST_ROWS)
-    tf = known.groupBy(id_col, "term").agg(F.count(F.lit(1)).alias("tf"), F.first("idf").alias("idf"))
+    tf = known.groupBy(id_col, *keep, "term").agg(F.count(F.lit(1)).alias("tf"), F.first("idf").alias("idf"))
     raw = tf.withColumn("__w", F.col("tf") * F.col("idf"))
     norm = F.sqrt(F.sum(F.col("__w") * F.col("__w")).over(Window.partitionBy(id_col)))
-    return raw.select(id_col, "term", (F.col("__w") / norm).alias("weight"), "tf")
+    return raw.select(id_col, "term", (F.col("__w") / norm).alias("weight"), "tf", *keep)
 
 
 def hashed_features(df: DataFrame, tokens_col: str, buckets: int = 10000, id_col: str = "review_id"):

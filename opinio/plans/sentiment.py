@@ -55,7 +55,8 @@ class TextFeatures:
     def weighed(self) -> DataFrame:
         """Reviews are dealt out while they are still tokens, so that n-grams are counted and scaled where they are made."""
         parts = max(WEIGHT_PARTITIONS, -(-self.stored.count() // WEIGHT_ROWS))
-        return fe.tfidf(self._with_grams(self.stored.repartition(parts, "review_id")), self.vocab)
+        own = [c for c in ("label", "split") if c in self.stored.columns]
+        return fe.tfidf(self._with_grams(self.stored.repartition(parts, "review_id")), self.vocab, keep=own)
 
     @cached_property
     def weights(self) -> DataFrame:
@@ -63,8 +64,8 @@ class TextFeatures:
         return spark.read.parquet(write_table(self.weighed(), new_output_path(spark, "text_weights")))
 
     def train_weights(self):
-        ids = self.docs.where(F.col("split") == "train").select("review_id")
-        return self.weights.join(ids, "review_id", "left_semi")
+        """Weights say themselves which part their review is in, so that they aren't shuffled to find it."""
+        return self.weights.where(F.col("split") == "train")
 
 
 def _nb_fit(spark, root, stem=False, hi=3, alpha=1.0):

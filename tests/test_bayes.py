@@ -52,3 +52,15 @@ def test_vocabulary_ids_follow_term_order(spark):
     vocab = fe.term_vocabulary(d, "grams", 1).orderBy("term_id").collect()
     assert [r["term"] for r in vocab] == ["bad", "good", "room"]
     assert [r["term_id"] for r in vocab] == [0, 1, 2]
+
+
+def test_weights_are_not_shuffled_to_find_their_label(spark):
+    from opinio.plans.sentiment import TextFeatures
+    rows = [(i, i % 2, "test" if i % 5 == 0 else "train", ["good" if i % 2 else "bad", "room"]) for i in range(40)]
+    feats = TextFeatures(spark.createDataFrame(rows, "review_id long, label int, split string, tokens array<string>"))
+    train = feats.train_weights()
+    assert "Join" not in train._jdf.queryExecution().optimizedPlan().toString()
+    assert {(r.review_id, r.label) for r in train.collect()} == {(i, i % 2) for i in range(40) if i % 5}
+    labels = feats.docs.where("split = 'train'")
+    plain = bayes.fit(train.drop("label", "split"), labels, feats.vocab)
+    assert sorted(map(str, plain.collect())) == sorted(map(str, bayes.fit(train, labels, feats.vocab).collect()))
