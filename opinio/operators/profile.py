@@ -112,7 +112,8 @@ def numeric_summary(df: DataFrame, cols, by=None, all_label: str = "all", labels
     if by:
         # Groups with no non-null values still get a row, with null statistics.
         if labels is not None:
-            grid = df.sparkSession.createDataFrame([(all_label,)] + [(str(x),) for x in labels], "label string")
+            names = F.array(*[F.lit(str(x)) for x in [all_label, *labels]])
+            grid = df.sparkSession.range(1).select(F.explode(names).alias("label"))
         else:
             present = df.select(F.col(by).cast("string").alias("label")).distinct()
             grid = present.union(df.sparkSession.range(1).select(F.lit(all_label).alias("label")))

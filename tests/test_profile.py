@@ -50,3 +50,11 @@ def test_density_matches_direct_sum(spark):
         t = 1 + r["k"] * (10 - 1) / 4
         want = np.exp(-0.5 * ((t - v) / h) ** 2).sum() / (len(v) * h * math.sqrt(2 * math.pi))
         assert r["density"] == pytest.approx(want)
+
+
+def test_word_count_summary_starts_no_python_worker(spark):
+    from opinio.operators.profile import numeric_summary
+    rows = spark.range(6).selectExpr("cast(id % 2 as int) label", "id words")
+    found = numeric_summary(rows, ["words"], by="label", labels=[0, 1, 2])
+    assert "ExistingRDD" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {(r.label, r.min, r.max, r.median) for r in found.collect()} == {("all", 0, 5, 2.5), ("0", 0, 4, 2.0), ("1", 1, 5, 3.0), ("2", None, None, None)}
