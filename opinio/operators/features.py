@@ -6,7 +6,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,10 +32,19 @@ def ordered_index(df: DataFrame, order_col: str, index_col: str = "term_id") ->
             .drop("__pid", "__local", "__off"))
 
 
+def each_term(grams) -> Column:
+    """One row for each n-gram, and one without a term for a document that has none.
+
+    A plain ``explode`` makes Spark leave such documents out beforehand, for
+    which it makes all n-grams an extra time.
+    """
+    return F.explode_outer(grams).alias("term")
+
+
 def term_vocabulary(train: DataFrame, grams_col: str = "grams", min_df: int = 3,
                     with_ids: bool = True) -> DataFrame:
     """Terms in at least ``min_df`` training documents, with document counts."""
-    terms = train.select(F.explode(F.array_distinct(grams_col)).alias("term"))
+    terms = train.select(each_term(F.array_distinct(grams_col))).where(F.col("term").isNotNull())
     vocab = (terms.groupBy("term").agg(F.count(F.lit(1)).alias("doc_count"))
              .where(F.col("doc_count") >= min_df))
     if with_ids:
@@ -58,7 +67,7 @@ def tfidf(docs: DataFrame, vocab_idf: DataFrame, id_col: str = "review_id",
     have no rows. The vocabulary is broadcast when a count proves it small;
     otherwise the join shuffles and adaptive execution splits hot terms.
     """
-    occ = docs.select(id_col, *keep, F.explode(grams_col).alias("term"))
+    occ = docs.select(id_col, *keep, each_term(grams_col))
     known = join_dimension(occ, vocab_idf.select("term", "idf"), "term", "inner", BROADCAST_ROWS)
     tf = known.groupBy(id_col, *keep, "term").agg(F.count(F.lit(1)).alias("tf"), F.first("idf").alias("idf"))
     raw = tf.withColumn("__w", F.col("tf") * F.col("idf"))
@@ -118,7 +127,7 @@ def tfidf_vectors(df: DataFrame, vocab: DataFrame, grams_col: str = "grams", out
     spark = df.sparkSession
     size = vocab.count()
     rows = df.withColumn("__row", F.monotonically_increasing_id())
-    occ = rows.select("__row", F.explode(grams_col).alias("term"))
+    occ = rows.select("__row", each_term(grams_col))
     known = join_dimension(occ, vocab.select("term", "term_id", "idf"), "term", "inner", BROADCAST_ROWS)
     tf = known.groupBy("__row", "term_id").agg((F.count(F.lit(1)) * F.first("idf")).alias("w"))
     entries = tf.groupBy("__row").agg(F.sort_array(F.collect_list(F.struct("term_id", "w"))).alias("__entries"))

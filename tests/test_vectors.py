@@ -40,3 +40,13 @@ def test_n_grams_are_weighed_without_being_shuffled(spark):
     assert plan.count("Exchange hashpartitioning(review_id") == plan.count("Exchange hashpartitioning") == 1
     lengths = feats.weights.groupBy("review_id").agg({"weight": "count"}).collect()
     assert {r[0]: r[1] for r in lengths} == {i: {0: 9, 1: 6, 2: 3}[i % 3] for i in range(12)}
+
+
+def test_n_grams_are_made_once_for_each_pass(spark):
+    docs = spark.createDataFrame([(1, "train", ["good", "room"]), (2, "train", ["good"]), (3, "train", [])], "review_id long, split string, tokens array<string>")
+    feats = sentiment.TextFeatures(docs, min_df=1)
+    for made in (fe.term_vocabulary(feats.docs, min_df=1, with_ids=False), feats.weighed()):
+        plan = made._jdf.queryExecution().optimizedPlan().toString()
+        assert "Generate" in plan and not [line for line in plan.splitlines() if "Filter" in line and "size(" in line]
+    assert {(r.term, r.doc_count) for r in feats.vocab.collect()} == {("good", 2), ("room", 1), ("good room", 1)}
+    assert {(r.review_id, r.term) for r in feats.weights.collect()} == {(1, "good"), (1, "room"), (1, "good room"), (2, "good")}
