@@ -1,5 +1,6 @@
 """TF-IDF vectors built from a vocabulary table."""
 
+import time
 from types import SimpleNamespace
 
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
@@ -50,3 +51,13 @@ def test_n_grams_are_made_once_for_each_pass(spark):
         assert "Generate" in plan and not [line for line in plan.splitlines() if "Filter" in line and "size(" in line]
     assert {(r.term, r.doc_count) for r in feats.vocab.collect()} == {("good", 2), ("room", 1), ("good room", 1)}
     assert {(r.review_id, r.term) for r in feats.weights.collect()} == {(1, "good"), (1, "room"), (1, "good room"), (2, "good")}
+
+
+def test_long_texts_do_not_take_time_by_the_square_of_their_length(spark):
+    n = 40_000
+    vocab = spark.range(n).select(F.format_string("t%05d", "id").alias("term"), F.col("id").cast("int").alias("term_id"), F.lit(1.0).alias("idf"))
+    docs = spark.range(1).select("id", F.transform(F.sequence(F.lit(0), F.lit(n - 1)), lambda i: F.format_string("t%05d", i)).alias("grams"))
+    began = time.monotonic()
+    found = fe.tfidf_vectors(docs, vocab).first()["features"]
+    assert time.monotonic() - began < 20
+    assert len(found.indices) == n and abs(found.norm(2) - 1) < 1e-9
